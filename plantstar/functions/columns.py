@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from plantstar.config import MILL_MODES
 
-_TS_SHAPE = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2})$"
+_TS_SHAPE = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
 
 
 def _c(col: str | Column) -> Column:
@@ -28,9 +28,9 @@ def parse_ts(col: str | Column) -> Column:
     so the session time zone and daylight-saving gaps never shift it.
     """
     c = _c(col)
-    part = [F.regexp_extract(c, _TS_SHAPE, i).cast("int") for i in range(1, 7)]
-    shaped = c.rlike(_TS_SHAPE)
-    valid = shaped & (part[3] < 24) & (part[4] < 60) & (part[5] < 60)
+    # Once the shape is checked, every part sits at a fixed offset.
+    part = [F.substring(c, pos, size).cast("int") for pos, size in ((1, 4), (6, 2), (9, 2), (12, 2), (15, 2), (18, 2))]
+    valid = c.rlike(_TS_SHAPE) & (part[3] < 24) & (part[4] < 60) & (part[5] < 60)
     return F.when(valid, F.try_make_timestamp_ntz(*part))
 
 

@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 from plantstar.config import (CALENDAR_END, CALENDAR_START, COMPRESSOR_ANALOG, COMPRESSOR_DIGITAL,
                               DEFAULT_SENSOR_LIMIT, MILL_MACHINE_ID, MILL_MODES, PUMP_MEASURES, SYNTHETIC_START,
                               sensor_names)
-from plantstar.functions.columns import (clean_number, hour_key, natural_id, parse_ts, round_half_away,
-                                         synthetic_time, to_flag)
+from plantstar.functions.columns import (clean_number, hour_key, natural_id, ntz_literal, parse_ts,
+                                         round_half_away, synthetic_time, to_flag)
 from plantstar.operators.dimensions import hours_between, lookup_key
 from plantstar.operators.labels import attach_outcomes, vehicle_outcomes
 
@@ -83,12 +83,14 @@ def compressor_parsed(compressor: DataFrame, calendar_start: dt.datetime = CALEN
     calendar is a dense range of hours, so membership is a range predicate on
     ``time_key`` that needs no join.
     """
-    ts = parse_ts("reading_ts")
-    key = hour_key(ts)
-    lo, hi = int(calendar_start.strftime("%Y%m%d%H")), int(calendar_end.strftime("%Y%m%d%H"))
+    upper = calendar_end + dt.timedelta(hours=1)
+    # The parse is computed once and reused; the calendar test compares timestamps, so
+    # filters pushed below this projection stay small.
+    parsed = compressor.select("*", parse_ts("reading_ts").alias("event_ts"))
+    ts = F.col("event_ts")
     reason = (F.when(ts.isNull(), F.lit("bad_timestamp"))
-              .when(~key.between(lo, hi), F.lit("outside_calendar")))
-    return compressor.select("*", ts.alias("event_ts"), key.alias("time_key"), reason.alias("reject_reason"))
+              .when((ts < ntz_literal(calendar_start)) | (ts >= ntz_literal(upper)), F.lit("outside_calendar")))
+    return parsed.select("*", hour_key("event_ts").alias("time_key"), reason.alias("reject_reason"))
 
 
 def compressor_readings(compressor: DataFrame) -> DataFrame:
