@@ -275,3 +275,38 @@ def migrate_phase2(wh: Warehouse, retire: bool = False) -> DataFrame:
             for t in present.values():
                 wh.retire(t)
     return wh.row_counts()
+
+
+def reload_source(wh: Warehouse, raw: RawSources, source: str) -> DataFrame:
+    """Rerun one source's load so its fact holds exactly one load; other facts stay untouched.
+
+    Safe after a complete, partial or repeated load, and after a stop: the
+    dimension step adds only unseen assets and the fact is replaced whole.
+    """
+    keys = ensure_dimensions(wh, raw, SOURCE_ORDER)
+    load_source(wh, raw, source, keys, replace=True)
+    return wh.read(FACT_TABLES[source])
+
+
+def append_new_readings(wh: Warehouse, batch: DataFrame, keys: DataFrame) -> None:
+    """Append a batch of compressor readings, skipping readings the fact already holds.
+
+    ``batch`` is raw compressor rows with ``position``. Exact repeats inside
+    the batch collapse; a reading whose unit, time and values all equal a
+    loaded reading (NULL equal to NULL) is not added again, so re-delivered
+    files add nothing and a rerun is harmless. New rows get measurement ids
+    above the fact's largest.
+    """
+    table = FACT_TABLES["MetroPT3"]
+    value_cols = [c for c in loads.COMPRESSOR_FACT_COLUMNS if c not in ("metro_measurement_id", "equipment_key")]
+    rows = loads.compressor_fact(batch, keys).dropDuplicates(value_cols)
+    if wh.exists(table):
+        loaded = wh.read(table).select(*value_cols)
+        cond = None
+        for c in value_cols:
+            eq = rows[c].eqNullSafe(loaded[c])
+            cond = eq if cond is None else cond & eq
+        rows = rows.join(loaded, cond, "left_anti")
+        top = wh.read(table).agg(F.max("metro_measurement_id")).collect()[0][0] or 0
+        rows = rows.withColumn("metro_measurement_id", F.col("metro_measurement_id") + F.lit(top))
+    wh.append(table, cut_lineage(rows))
