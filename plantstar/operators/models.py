@@ -46,7 +46,8 @@ def _all_null_safe(df: DataFrame, cols: list[str]) -> DataFrame:
 def fit_and_score(train: DataFrame, score: DataFrame, numeric: list[str], categorical: list[str] | None = None,
                   keep: list[str] | None = None) -> DataFrame:
     """Fit on ``train`` (needs ``label``) and return ``keep`` columns plus ``probability`` for ``score``."""
-    train = _all_null_safe(train, numeric)
+    # Boosting rounds rescan the training rows: keep them cached instead of recomputing their lineage.
+    train = _all_null_safe(train, numeric).persist()
     model = _classifier(numeric, categorical).fit(train)
     scored = model.transform(score)
     return scored.select(*(keep or []), vector_to_array("probability")[1].alias("probability"))
@@ -99,7 +100,8 @@ def regime_clusters(points: DataFrame, features: list[str], k: int = 3, seed: in
     sits with its nearest centroid and each centroid is its points' mean; the
     reported centroids are recomputed exactly from the final assignment.
     """
-    vec = VectorAssembler(inputCols=features, outputCol="_f").transform(points)
+    # Lloyd iterations rescan the points many times: keep them cached instead of recomputing their lineage.
+    vec = VectorAssembler(inputCols=features, outputCol="_f").transform(points).persist()
     model = KMeans(k=k, seed=seed, tol=0.0, maxIter=300, featuresCol="_f", predictionCol="cluster").fit(vec)
     assigned = model.transform(vec).drop("_f").withColumn("cluster", F.col("cluster").cast("int"))
     centroids = assigned.groupBy("cluster").agg(*[F.avg(c).alias(f"centroid_{c}") for c in features])
