@@ -27,6 +27,9 @@ SOURCE_PRESETS = {
 # The milling-machine file comes from a single machine with this natural id.
 MILL_MACHINE_ID = "M001"
 
+# Placeholder assets the equipment dimension is seeded with: (source, natural id).
+SEED_EQUIPMENT = [("AI4I", "M001"), ("MetroPT3", "COMP_001")]
+
 # Failure-type lookup seed, in key order: code, name, category, severity.
 FAILURE_TYPES = [
     ("TWF", "Tool Wear Failure", "Mechanical", 2),

@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from plantstar.config import (CALENDAR_END, CALENDAR_START, FAILURE_TYPES, MILL_MACHINE_ID, SOURCE_ORDER,
-                              SOURCE_PRESETS)
+from plantstar.config import (CALENDAR_END, CALENDAR_START, FAILURE_TYPES, MILL_MACHINE_ID, SEED_EQUIPMENT,
+                              SOURCE_ORDER, SOURCE_PRESETS)
 from plantstar.functions.columns import calendar_parts, hour_key, natural_id, ntz_literal, shift
 from plantstar.operators.ordering import with_sequence
 
@@ -190,3 +190,19 @@ def asset_sightings(mill: DataFrame, fleet: DataFrame, compressor: DataFrame, pu
             .unionByName(sightings(fleet, "SCANIA", natural_id("vehicle_id")))
             .unionByName(sightings(compressor, "MetroPT3", F.trim(F.col("unit_id"))))
             .unionByName(sightings(pump, "Pump", natural_id("pump_id"))))
+
+
+def seed_equipment(registry: DataFrame) -> DataFrame:
+    """Register the placeholder assets (one machine, one compressor) unless already present."""
+    spark = registry.sparkSession
+    seen = spark.createDataFrame([(src, nid, i) for i, (src, nid) in enumerate(SEED_EQUIPMENT)],
+                                 "source_system string, natural_id string, first_position long")
+    return register_equipment(registry, seen)
+
+
+def calendar_coverage(dim_time: DataFrame) -> DataFrame:
+    """Hours in the calendar and its first and last year, key and timestamp (one row)."""
+    return dim_time.agg(F.count(F.lit(1)).alias("total_hours"), F.min("year").alias("earliest_year"),
+                        F.max("year").alias("latest_year"), F.min("time_key").alias("min_key"),
+                        F.max("time_key").alias("max_key"), F.min("full_timestamp").alias("earliest"),
+                        F.max("full_timestamp").alias("latest"))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from plantstar.config import (CALENDAR_END, CALENDAR_START, FLEET_COUNTERS, MILL_MEASURES, PUMP_MEASURES,
                               SOURCE_ORDER, SYNTHETIC_START)
 from plantstar.functions.columns import clean_number, natural_id, trimmed_upper
-from plantstar.operators import analytics, labels, models, profiling, quality, sequences, sketches
+from plantstar.operators import analytics, dimensions, labels, models, profiling, quality, sequences, sketches
 from plantstar.operators.dimensions import (calendar_for_ranges, find_equipment as find_rows, register_equipment as
                                             register, registry_keys, sightings)
 from plantstar.plans import loads
@@ -139,6 +139,13 @@ def warehouse_inventory(spark: SparkSession, root: str) -> DataFrame:
     return wh.inventory()
 
 
+def calendar_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Coverage of the calendar a whole load writes: the fixed range plus every synthetic hour."""
+    wh = Warehouse.fresh(spark)
+    ensure_dimensions(wh, RawSources(spark, root), SOURCE_ORDER)
+    return dimensions.calendar_coverage(wh.read("dim_time"))
+
+
 # ---------------------------------------------------------------------------
 # Unified-table analytics
 # ---------------------------------------------------------------------------

@@ -88,6 +88,11 @@ class Warehouse:
         if not self.exists(name):
             df.limit(0).write.mode("overwrite").parquet(self.path(name))
 
+    def truncate(self, name: str) -> None:
+        """Empty ``name`` but keep its columns."""
+        if self.exists(name):
+            self.overwrite(name, self.read(name).limit(0))
+
     def append(self, name: str, df: DataFrame) -> None:
         df.write.mode("append").parquet(self.path(name))
 
