@@ -13,20 +13,29 @@ def _union(parts: list[DataFrame]) -> DataFrame:
     return out
 
 
+# Columns per aggregate: parquet is columnar, so narrower scans read the same
+# bytes as one wide scan while each generated aggregate stays small.
+COLUMNS_PER_PASS = 24
+
+
 def profile_table(name: str, df: DataFrame) -> DataFrame:
     """One row per column: name, 1-based position, type, table rows, column count, nulls.
 
-    The counts come from one aggregation over the table; the schema facts are
-    literals, so an empty table still lists its columns.
+    The counts come from aggregations over groups of columns; the schema
+    facts are literals, so an empty table still lists its columns.
     """
     fields = df.schema.fields
-    aggs = [F.count(F.lit(1)).alias("_rows")] + [F.count_if(F.col(f"`{f.name}`").isNull()).alias(f"_n{i}")
-                                                 for i, f in enumerate(fields)]
-    rows = F.array(*[F.struct(F.lit(name).alias("table_name"), F.lit(f.name).alias("column_name"),
-                              F.lit(i + 1).alias("position"), F.lit(f.dataType.simpleString()).alias("data_type"),
-                              F.col("_rows").alias("row_count"), F.lit(len(fields)).alias("column_count"),
-                              F.col(f"_n{i}").alias("null_count")) for i, f in enumerate(fields)])
-    return df.agg(*aggs).select(F.inline(rows))
+    parts = []
+    for start in range(0, len(fields), COLUMNS_PER_PASS):
+        group = list(enumerate(fields))[start:start + COLUMNS_PER_PASS]
+        aggs = [F.count(F.lit(1)).alias("_rows")] + [F.count_if(F.col(f"`{f.name}`").isNull()).alias(f"_n{i}")
+                                                     for i, f in group]
+        rows = F.array(*[F.struct(F.lit(name).alias("table_name"), F.lit(f.name).alias("column_name"),
+                                  F.lit(i + 1).alias("position"), F.lit(f.dataType.simpleString()).alias("data_type"),
+                                  F.col("_rows").alias("row_count"), F.lit(len(fields)).alias("column_count"),
+                                  F.col(f"_n{i}").alias("null_count")) for i, f in group])
+        parts.append(df.agg(*aggs).select(F.inline(rows)))
+    return _union(parts)
 
 
 def profile_tables(tables: dict[str, DataFrame]) -> DataFrame:

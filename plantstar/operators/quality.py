@@ -109,17 +109,38 @@ def value_class(col: Column, is_text: bool) -> Column:
             .when(t.rlike(_PLAIN_DECIMAL), "parsed").otherwise("unparseable"))
 
 
+# Columns per aggregate in the wide one-pass summaries. Parquet is columnar, so
+# several narrower scans read the same bytes as one wide scan, while each
+# generated aggregate stays small enough to compile quickly.
+COLUMNS_PER_PASS = 16
+
+
 def sensor_text_rejects(readouts: DataFrame) -> DataFrame:
-    """Per truck sensor column: null, NaN, unparseable and parsed value counts, in one pass."""
+    """Per truck sensor column: null, NaN, unparseable and parsed value counts.
+
+    Sensors are counted in groups of columns, one aggregate (and one
+    column-pruned scan) per group.
+    """
     types = {f.name: f.dataType.simpleString() for f in readouts.schema.fields}
-    aggs, names = [], sensor_names()
-    for i, s in enumerate(names):
-        cls = value_class(F.col(f"sensor_{s}"), types[f"sensor_{s}"] == "string")
-        aggs += [F.count_if(cls == k).alias(f"{k}{i}") for k in ("null", "nan", "unparseable", "parsed")]
-    rows = F.array(*[F.struct(F.lit(s).alias("sensor"), F.col(f"null{i}").alias("null_values"),
-                              F.col(f"nan{i}").alias("nan_values"), F.col(f"unparseable{i}").alias("unparseable"),
-                              F.col(f"parsed{i}").alias("parsed")) for i, s in enumerate(names)])
-    return readouts.agg(*aggs).select(F.inline(rows))
+    names = sensor_names()
+    parts = []
+    for start in range(0, len(names), COLUMNS_PER_PASS):
+        group = names[start:start + COLUMNS_PER_PASS]
+        aggs = []
+        for i, s in enumerate(group):
+            c = F.col(f"sensor_{s}")
+            if types[f"sensor_{s}"] == "string":
+                cls = value_class(c, True)
+                aggs += [F.count_if(cls == k).alias(f"{k}{i}") for k in ("null", "nan", "unparseable", "parsed")]
+            else:
+                aggs += [F.count_if(c.isNull()).alias(f"null{i}"), F.count_if(F.isnan(c)).alias(f"nan{i}"),
+                         F.lit(0).cast("long").alias(f"unparseable{i}"),
+                         F.count_if(c.isNotNull() & ~F.isnan(c)).alias(f"parsed{i}")]
+        rows = F.array(*[F.struct(F.lit(s).alias("sensor"), F.col(f"null{i}").alias("null_values"),
+                                  F.col(f"nan{i}").alias("nan_values"), F.col(f"unparseable{i}").alias("unparseable"),
+                                  F.col(f"parsed{i}").alias("parsed")) for i, s in enumerate(group)])
+        parts.append(readouts.agg(*aggs).select(F.inline(rows)))
+    return _union(parts)
 
 
 def dedupe(df: DataFrame) -> DataFrame:
