@@ -44,11 +44,11 @@ def _all_null_safe(df: DataFrame, cols: list[str]) -> DataFrame:
 
 
 def fit_and_score(train: DataFrame, score: DataFrame, numeric: list[str], categorical: list[str] | None = None,
-                  keep: list[str] | None = None) -> DataFrame:
+                  keep: list[str] | None = None, depth: int = 4, rounds: int = 60) -> DataFrame:
     """Fit on ``train`` (needs ``label``) and return ``keep`` columns plus ``probability`` for ``score``."""
     # Boosting rounds rescan the training rows: keep them cached instead of recomputing their lineage.
     train = _all_null_safe(train, numeric).persist()
-    model = _classifier(numeric, categorical).fit(train)
+    model = _classifier(numeric, categorical, depth, rounds).fit(train)
     scored = model.transform(score)
     return scored.select(*(keep or []), vector_to_array("probability")[1].alias("probability"))
 

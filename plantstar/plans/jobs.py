@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plantstar.config import (CALENDAR_END, CALENDAR_START, FLEET_COUNTERS, MILL_MEASURES, PUMP_MEASURES,
-                              SOURCE_ORDER, SYNTHETIC_START)
+                              SOURCE_ORDER, SYNTHETIC_START, sensor_names)
 from plantstar.functions.columns import clean_number, natural_id, trimmed_upper
 from plantstar.operators import analytics, dimensions, labels, models, profiling, quality, sequences, sketches
 from plantstar.operators.dimensions import (calendar_for_ranges, find_equipment as find_rows, register_equipment as
@@ -577,23 +577,35 @@ def pump_failure_classifier(spark: SparkSession, root: str) -> DataFrame:
 
 
 def fleet_repair_classifier(spark: SparkSession, root: str) -> DataFrame:
-    """Truck repair classifier from each vehicle's latest readout, readout history and specifications."""
+    """Truck repair classifier from each vehicle's readout history and specifications.
+
+    Per vehicle: the mean of every sensor over its readouts, the growth rate
+    of each counter at its latest readout, its readout count and latest time
+    step, and its specification values. Trained on training vehicles, scored
+    on every validation vehicle with readouts.
+    """
     readouts = read_raw(spark, root, "fleet_readouts")
     counters = [f"sensor_{c}" for c in FLEET_COUNTERS]
+    means = [f"mean_{s}" for s in sensor_names()]
+    history = readouts.groupBy("vehicle_id", "split").agg(
+        F.count(F.lit(1)).cast("double").alias("readouts"),
+        *[F.avg(clean_number(f"sensor_{s}")).alias(f"mean_{s}") for s in sensor_names()])
     last = sequences.latest(readouts.select("vehicle_id", "split", "time_step",
                                             *[clean_number(c).alias(c) for c in counters]),
                             ["vehicle_id", "split"], "time_step", counters)
-    history = readouts.groupBy("vehicle_id", "split").agg(F.count(F.lit(1)).alias("readouts"))
+    # Counters accumulate with use, so their growth rate (latest value per time step) describes how hard
+    # a truck works independently of how long it has been observed.
+    rates = [F.try_divide(F.col(c), F.col("time_step")).alias(f"{c}_rate") for c in counters]
     specs = read_raw(spark, root, "fleet_specs").select(
         "vehicle_id", "split", *[F.lower(F.trim(F.col(f"spec_{i}"))).alias(f"spec_{i}") for i in range(8)])
-    rows = last.join(history, ["vehicle_id", "split"]).join(specs, ["vehicle_id", "split"], "left").withColumn(
-        "readouts", F.col("readouts").cast("double"))
+    rows = (last.select("vehicle_id", "split", "time_step", *rates).join(history, ["vehicle_id", "split"])
+            .join(specs, ["vehicle_id", "split"], "left"))
     tte = read_raw(spark, root, "fleet_tte").select("vehicle_id", F.lit("train").alias("split"),
                                                     (F.col("in_study_repair") != 0).cast("double").alias("label"))
     train = rows.join(tte, ["vehicle_id", "split"])
-    numeric = ["time_step", "readouts", *counters]
+    numeric = ["time_step", "readouts", *[f"{c}_rate" for c in counters], *means]
     return models.fit_and_score(train, rows.where(F.col("split") == "validation"), numeric,
-                                [f"spec_{i}" for i in range(8)], ["vehicle_id"])
+                                [f"spec_{i}" for i in range(8)], ["vehicle_id"], depth=3, rounds=40)
 
 
 _ANALOG_FACT = ["tp2_pressure_bar", "tp3_pressure_bar", "h1_pressure_bar", "dv_pressure_bar",
