@@ -41,7 +41,8 @@ def _registered_keys(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _compressor(spark: SparkSession, root: str) -> DataFrame:
-    return loads.compressor_readings(read_positioned(spark, root, "compressor_readings"))
+    """Loaded compressor readings for analytics: no measurement ids, so no file-order pass."""
+    return loads.compressor_readings(read_raw(spark, root, "compressor_readings"))
 
 
 def _pump(spark: SparkSession, root: str) -> DataFrame:
@@ -56,7 +57,7 @@ def _unified(spark: SparkSession, root: str) -> DataFrame:
     """The unified table over the three facts; equipment keys are not needed by its readers."""
     no_keys = _no_keys(spark)
     return unify(loads.mill_fact(read_positioned(spark, root, "mill_readings"), no_keys),
-                 loads.compressor_fact(read_positioned(spark, root, "compressor_readings"), no_keys),
+                 loads.compressor_fact(read_raw(spark, root, "compressor_readings"), no_keys),
                  loads.pump_fact(read_positioned(spark, root, "pump_readings"), no_keys))
 
 

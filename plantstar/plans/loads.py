@@ -94,8 +94,14 @@ def compressor_parsed(compressor: DataFrame, calendar_start: dt.datetime = CALEN
 
 
 def compressor_readings(compressor: DataFrame) -> DataFrame:
-    """Kept compressor readings in fact shape, without the equipment key."""
+    """Kept compressor readings in fact shape, without the equipment key.
+
+    Without a ``position`` column (analytics that need no measurement id)
+    the id and position are NULL, and no file-order pass is made.
+    """
     parsed = compressor_parsed(compressor).where(F.col("reject_reason").isNull())
+    if "position" not in parsed.columns:
+        parsed = parsed.withColumn("position", F.lit(None).cast("long"))
     return parsed.select(
         (F.col("position") + 1).alias("metro_measurement_id"),
         F.trim(F.col("unit_id")).alias("unit_id"), "time_key", "event_ts",
