@@ -112,17 +112,33 @@ def registry_keys(registry: DataFrame) -> DataFrame:
             .groupBy("source_system", "natural_id").agg(F.min("equipment_key").alias("equipment_key")))
 
 
-def sightings_mill(mill: DataFrame) -> DataFrame:
+def file_order() -> Column:
+    """A row's place in file order, (file path, row index), for a frame read straight from parquet.
+
+    Comparing these pairs orders rows exactly as their global positions
+    would, without the pass that turns them into numbers.
+    """
+    return F.struct(F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row"))
+
+
+def sightings_mill(mill: DataFrame, order: Column | None = None) -> DataFrame:
     """The one machine of the milling file, seen at its first row."""
-    return (mill.groupBy(F.lit("AI4I").alias("source_system"), F.lit(MILL_MACHINE_ID).alias("natural_id"))
-            .agg(F.min("position").alias("first_position")))
+    order = F.col("position") if order is None else order
+    return (mill.select(order.alias("_order"))
+            .groupBy(F.lit("AI4I").alias("source_system"), F.lit(MILL_MACHINE_ID).alias("natural_id"))
+            .agg(F.min("_order").alias("first_position")))
+
 
+def sightings(df: DataFrame, source: str, id_col: Column, order: Column | None = None) -> DataFrame:
+    """Distinct natural ids of one source with their first place in file order.
 
-def sightings(df: DataFrame, source: str, id_col: Column) -> DataFrame:
-    """Distinct natural ids of one source with the position of their first row."""
-    return (df.select(F.lit(source).alias("source_system"), id_col.alias("natural_id"), "position")
+    ``order`` defaults to the ``position`` column; ``file_order()`` works on a
+    frame read straight from parquet.
+    """
+    order = F.col("position") if order is None else order
+    return (df.select(F.lit(source).alias("source_system"), id_col.alias("natural_id"), order.alias("_order"))
             .where(F.col("natural_id").isNotNull())
-            .groupBy("source_system", "natural_id").agg(F.min("position").alias("first_position")))
+            .groupBy("source_system", "natural_id").agg(F.min("_order").alias("first_position")))
 
 
 def register_equipment(registry: DataFrame, seen: DataFrame, now: Column | None = None) -> DataFrame:
@@ -182,14 +198,16 @@ def find_equipment(registry: DataFrame, source: str, natural: str) -> DataFrame:
 
 
 def asset_sightings(mill: DataFrame, fleet: DataFrame, compressor: DataFrame, pump: DataFrame) -> DataFrame:
-    """Every natural id of the four sources with its first position, as the loads register them.
+    """Every natural id of the four sources with its first place in file order, as the loads register them.
 
-    Each input must carry ``position`` (file order).
+    The inputs are frames read straight from parquet; first appearance is the
+    smallest (file path, row index).
     """
-    return (sightings_mill(mill)
-            .unionByName(sightings(fleet, "SCANIA", natural_id("vehicle_id")))
-            .unionByName(sightings(compressor, "MetroPT3", F.trim(F.col("unit_id"))))
-            .unionByName(sightings(pump, "Pump", natural_id("pump_id"))))
+    o = file_order
+    return (sightings_mill(mill, o())
+            .unionByName(sightings(fleet, "SCANIA", natural_id("vehicle_id"), o()))
+            .unionByName(sightings(compressor, "MetroPT3", F.trim(F.col("unit_id")), o()))
+            .unionByName(sightings(pump, "Pump", natural_id("pump_id"), o())))
 
 
 def seed_equipment(registry: DataFrame) -> DataFrame:

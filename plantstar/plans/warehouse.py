@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plantstar.config import CALENDAR_END, CALENDAR_START, SOURCE_ORDER, SYNTHETIC_START
-from plantstar.operators.dimensions import (asset_sightings, build_dim_time, failure_types, register_equipment,
-                                            registry_keys)
+from plantstar.operators.dimensions import (asset_sightings, build_dim_time, calendar_for_ranges, failure_types,
+                                            register_equipment, registry_keys)
 from plantstar.plans import loads
 from plantstar.plans.unify import migration_audit, unify
 from plantstar.session import cut_lineage, fresh_dir
@@ -154,10 +154,19 @@ class RawSources:
         self.tte = read_raw(s, r, "fleet_tte")
         self.registry = read_raw(s, r, "asset_registry")
 
+    def mill_rows(self) -> int:
+        return read_raw(self.spark, self.root, "mill_readings").count()
+
+    def pump_rows(self) -> int:
+        return read_raw(self.spark, self.root, "pump_readings").count()
+
 
 def sightings_of(raw: RawSources, sources: list[str]) -> DataFrame:
-    """Asset sightings limited to ``sources``."""
-    return asset_sightings(raw.mill, raw.fleet, raw.compressor, raw.pump).where(F.col("source_system").isin(sources))
+    """Asset sightings limited to ``sources``, read from the plain scans."""
+    s, r = raw.spark, raw.root
+    return asset_sightings(read_raw(s, r, "mill_readings"), read_raw(s, r, "fleet_readouts"),
+                           read_raw(s, r, "compressor_readings"),
+                           read_raw(s, r, "pump_readings")).where(F.col("source_system").isin(sources))
 
 
 def ensure_dimensions(wh: Warehouse, raw: RawSources, sources: list[str]) -> DataFrame:
@@ -172,18 +181,17 @@ def ensure_dimensions(wh: Warehouse, raw: RawSources, sources: list[str]) -> Dat
     extended = register_equipment(base, sightings_of(raw, sources))
     wh.overwrite("dim_equipment", extended)
     ranges = [(CALENDAR_START, CALENDAR_END)]
-    counts = {}
-    if "AI4I" in sources or "Pump" in sources:
-        got = (raw.mill.agg(F.count(F.lit(1))).collect()[0][0], raw.pump.agg(F.count(F.lit(1))).collect()[0][0])
-        counts = {"AI4I": got[0], "Pump": got[1]}
+    # Row counts come from the plain scans (parquet footers), not from the position-annotated frames.
     if "AI4I" in sources:
-        ranges.append(loads.synthetic_range(SYNTHETIC_START, "HOUR", counts["AI4I"]))
+        ranges.append(loads.synthetic_range(SYNTHETIC_START, "HOUR", raw.mill_rows()))
     if "Pump" in sources:
-        ranges.append(loads.synthetic_range(SYNTHETIC_START, "MINUTE", counts["Pump"]))
-    existing = wh.read("dim_time") if wh.exists("dim_time") else None
-    calendar = existing
-    for start, end in ranges:
-        calendar = build_dim_time(spark, start, end, calendar)
+        ranges.append(loads.synthetic_range(SYNTHETIC_START, "MINUTE", raw.pump_rows()))
+    if wh.exists("dim_time"):
+        calendar = wh.read("dim_time")
+        for start, end in ranges:
+            calendar = build_dim_time(spark, start, end, calendar)
+    else:
+        calendar = calendar_for_ranges(spark, ranges)
     wh.overwrite("dim_time", calendar)
     if not wh.exists("dim_failure_type"):
         wh.overwrite("dim_failure_type", failure_types(spark))
