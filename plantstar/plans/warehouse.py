@@ -97,10 +97,20 @@ class Warehouse:
         df.write.mode("append").parquet(self.path(name))
 
     def overwrite(self, name: str, df: DataFrame) -> None:
-        """Replace ``name`` with ``df``; ``df`` may be derived from ``name`` itself."""
-        if self.exists(name):
-            df = cut_lineage(df)
-        df.write.mode("overwrite").parquet(self.path(name))
+        """Replace ``name`` with ``df``; ``df`` may be derived from ``name`` itself.
+
+        The new content is written beside the table first and swapped in by
+        renames, so the table is written once and never read while it is
+        being replaced. The previous version is kept under ``_retired``.
+        """
+        if not self.exists(name):
+            df.write.mode("overwrite").parquet(self.path(name))
+            return
+        staging = f"{self.root}/_staging/{name}-{uuid.uuid4().hex[:8]}"
+        df.write.parquet(staging)
+        self.retire(name)
+        fs, jvm = self._fs()
+        fs.rename(jvm.org.apache.hadoop.fs.Path(staging), jvm.org.apache.hadoop.fs.Path(self.path(name)))
 
     def overwrite_partitions(self, name: str, df: DataFrame, by: str) -> None:
         """Replace only the partitions of ``name`` (by column ``by``) that ``df`` holds."""
