@@ -125,3 +125,20 @@ def latest(df: DataFrame, keys: list[str], order: str, cols: list[str]) -> DataF
     return df.groupBy(*keys).agg(best.alias("_best")).select(*keys, *[F.col(f"_best.{c}").alias(c)
                                                                      for c in [order, *cols]])
 
+
+
+def next_flagged(df: DataFrame, keys: list[str], order: str, flag: str, name: str = "next_flagged") -> DataFrame:
+    """Add ``name``: the smallest ``order`` at or after each row (same key) among rows where ``flag`` is true.
+
+    A suffix minimum: taken within blocks, and carried from later blocks with
+    a window per key over the per-block minima.
+    """
+    blocked = with_blocks(df, keys, [order])
+    marked = F.when(F.col(flag), F.col(order))
+    w = _block_window(keys, [order]).rowsBetween(Window.currentRow, Window.unboundedFollowing)
+    local = blocked.withColumn("_own", F.min(marked).over(w))
+    block_min = blocked.groupBy(*keys, BLOCK).agg(F.min(marked).alias("_bmin"))
+    after = block_min.select(*keys, BLOCK, F.min("_bmin").over(
+        Window.partitionBy(*keys).orderBy(BLOCK).rowsBetween(1, Window.unboundedFollowing)).alias("_later"))
+    return (local.join(after, [*keys, BLOCK], "left")
+            .withColumn(name, F.coalesce("_own", "_later")).drop("_own", "_later", BLOCK))

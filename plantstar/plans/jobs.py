@@ -627,3 +627,16 @@ def operating_regime_clusters(spark: SparkSession, root: str) -> DataFrame:
     return out.select("unit_id", "event_ts", "cluster", F.col("centroid_tp2_pressure_bar").alias("centroid_tp2"),
                       F.col("centroid_oil_temperature_celsius").alias("centroid_oil_temperature"),
                       F.col("centroid_motor_current_amps").alias("centroid_motor_current"))
+
+
+def pump_minutes_to_failure(spark: SparkSession, root: str) -> DataFrame:
+    """Per pump reading: the next failing reading of the same pump and the minutes until it.
+
+    A remaining-useful-life label for failure prediction; 0 on a failing
+    reading, NULL when the pump never fails again.
+    """
+    rows = _pump(spark, root).select("pump_id", "event_ts", F.coalesce("is_failing", F.lit(False)).alias("_fail"))
+    nxt = sequences.next_flagged(rows, ["pump_id"], "event_ts", "_fail", "next_failure_ts")
+    return nxt.select("pump_id", "event_ts", "next_failure_ts",
+                      F.timestamp_diff("MINUTE", F.col("event_ts"), F.col("next_failure_ts")).alias(
+                          "minutes_to_failure"))

@@ -64,3 +64,14 @@ def test_late_rows(spark):
     df = spark.createDataFrame(data, "k long, pos long, ts long")
     got = sorted((r["pos"], r["_ahead"]) for r in S.late_rows(df, ["k"], "pos", "ts").collect())
     assert got == [(2, 20), (5, 25), (6, 5)]
+
+
+def test_next_flagged_suffix_min(spark):
+    rows, df = _frame(spark)
+    df = df.fillna({"f": False})
+    got = {r["t"]: r["nf"] for r in S.next_flagged(df, ["k"], "t", "f", "nf").collect()}
+    for k in {r[0] for r in rows}:
+        mine = sorted((t, bool(f)) for kk, t, f, _ in rows if kk == k)
+        for i, (t, _) in enumerate(mine):
+            later = [u for u, f in mine[i:] if f]
+            assert got[t] == (later[0] if later else None)
