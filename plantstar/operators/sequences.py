@@ -101,22 +101,33 @@ def rolling_mean(df: DataFrame, keys: list[str], order: str, value: str, rows: i
             .where(~F.col("_ctx")).drop("_chunk", "_ctx", "_rank"))
 
 
-def late_rows(df: DataFrame, keys: list[str], order: str, ts: str) -> DataFrame:
-    """Rows whose ``ts`` is below the greatest ``ts`` of an earlier row (in ``order``) of the same key.
+def prefix_max(df: DataFrame, keys: list[str], order: str, value: str | F.Column, name: str,
+               include_current: bool = True) -> DataFrame:
+    """Add ``name``: the greatest ``value`` over the key's rows up to this one in ``order``.
 
-    Adds ``_ahead``: that greatest earlier ``ts``. The running maximum is
-    taken within blocks and carried across blocks with a window per key over
-    the per-block maxima.
+    With ``include_current`` false only strictly earlier rows count. Taken
+    within blocks and carried across blocks with a window per key over the
+    per-block maxima.
     """
-    blocked = with_blocks(df, keys, [order])
-    w = _block_window(keys, [order]).rowsBetween(Window.unboundedPreceding, -1)
-    local = blocked.withColumn("_run", F.max(ts).over(w))
-    block_max = blocked.groupBy(*keys, BLOCK).agg(F.max(ts).alias("_bmax"))
+    v = F.col(value) if isinstance(value, str) else value
+    blocked = with_blocks(df.withColumn("_v", v), keys, [order])
+    upper = Window.currentRow if include_current else -1
+    w = _block_window(keys, [order]).rowsBetween(Window.unboundedPreceding, upper)
+    local = blocked.withColumn("_run", F.max("_v").over(w))
+    block_max = blocked.groupBy(*keys, BLOCK).agg(F.max("_v").alias("_bmax"))
     before = block_max.select(*keys, BLOCK, F.max("_bmax").over(
         Window.partitionBy(*keys).orderBy(BLOCK).rowsBetween(Window.unboundedPreceding, -1)).alias("_prior"))
     return (local.join(before, [*keys, BLOCK], "left")
-            .withColumn("_ahead", F.greatest("_run", "_prior"))
-            .where(F.col("_ahead") > F.col(ts)).drop("_run", "_prior", BLOCK))
+            .withColumn(name, F.greatest("_run", "_prior")).drop("_run", "_prior", "_v", BLOCK))
+
+
+def late_rows(df: DataFrame, keys: list[str], order: str, ts: str) -> DataFrame:
+    """Rows whose ``ts`` is below the greatest ``ts`` of an earlier row (in ``order``) of the same key.
+
+    Adds ``_ahead``: that greatest earlier ``ts``.
+    """
+    ahead = prefix_max(df, keys, order, ts, "_ahead", include_current=False)
+    return ahead.where(F.col("_ahead") > F.col(ts))
 
 
 def latest(df: DataFrame, keys: list[str], order: str, cols: list[str]) -> DataFrame:

@@ -18,6 +18,7 @@ from plantstar.functions.columns import clean_number, natural_id, trimmed_upper
 from plantstar.operators import analytics, dimensions, labels, models, profiling, quality, sequences, sketches
 from plantstar.operators.dimensions import (calendar_for_ranges, find_equipment as find_rows, register_equipment as
                                             register, registry_keys, sightings)
+from plantstar.operators.ordering import with_sequence
 from plantstar.plans import loads
 from plantstar.plans.unify import failure_type_counts as type_counts_of, migration_audit as audit_of, unify
 from plantstar.plans.warehouse import (FACT_TABLES, QUARANTINE_TABLE, RawSources, Warehouse, ensure_dimensions,
@@ -640,3 +641,29 @@ def pump_minutes_to_failure(spark: SparkSession, root: str) -> DataFrame:
     return nxt.select("pump_id", "event_ts", "next_failure_ts",
                       F.timestamp_diff("MINUTE", F.col("event_ts"), F.col("next_failure_ts")).alias(
                           "minutes_to_failure"))
+
+
+def mill_tool_life(spark: SparkSession, root: str) -> DataFrame:
+    """Tool lives of the milling machine: cycles between tool changes, their wear and failures.
+
+    Cycles are taken once per udi, in file order; a new tool starts where
+    tool wear drops below the previous cycle's. One row per tool, numbered
+    from 1 in order of use. The whole file is one machine, so the ordered
+    scans run on the block-split operators rather than one window.
+    """
+    mill = read_positioned(spark, root, "mill_readings")
+    cycles = (mill.groupBy("udi").agg(F.min_by(F.struct("position", "tool_wear_min", "machine_failure"),
+                                               F.col("position")).alias("_c"))
+              .select("udi", "_c.*", F.lit(1).alias("_machine")))
+    prev = sequences.with_previous(sequences.with_blocks(cycles, ["_machine"], ["position"]), ["_machine"],
+                                   "position", ["tool_wear_min"])
+    starts = prev.withColumn("_start", F.col("prev_position").isNull()
+                             | (F.col("tool_wear_min") < F.col("prev_tool_wear_min")))
+    tools = sequences.prefix_max(starts.drop("prev_position", "prev_tool_wear_min"), ["_machine"], "position",
+                                 F.when(F.col("_start"), F.col("position")), "_tool")
+    per_tool = tools.groupBy("_tool").agg(
+        F.min_by("udi", "position").alias("first_udi"), F.max_by("udi", "position").alias("last_udi"),
+        F.count(F.lit(1)).alias("cycles"), F.max("tool_wear_min").alias("max_wear"),
+        F.count_if(F.col("machine_failure") == 1).alias("failures"))
+    numbered = with_sequence(per_tool, ["_tool"], "tool_no", start=1)
+    return numbered.select("tool_no", "first_udi", "last_udi", "cycles", "max_wear", "failures")

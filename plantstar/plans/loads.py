@@ -54,9 +54,14 @@ def mill_readings(mill: DataFrame, start: dt.datetime = SYNTHETIC_START) -> Data
 
 
 def mill_fact(mill: DataFrame, keys: DataFrame, start: dt.datetime = SYNTHETIC_START) -> DataFrame:
-    """The machine fact: one row per cycle with the machine's equipment key."""
-    rows = lookup_key(mill_readings(mill, start), keys, "AI4I", F.lit(MILL_MACHINE_ID))
-    return rows.select(*MILL_FACT_COLUMNS)
+    """The machine fact: one row per cycle with the machine's equipment key.
+
+    The whole file is one machine, so its key is a scalar subquery rather
+    than a join on a constant.
+    """
+    key = (keys.where((F.col("source_system") == "AI4I") & (F.col("natural_id") == MILL_MACHINE_ID))
+           .select(F.min("equipment_key")).scalar())
+    return mill_readings(mill, start).withColumn("equipment_key", key).select(*MILL_FACT_COLUMNS)
 
 
 def pump_readings(pump: DataFrame, start: dt.datetime = SYNTHETIC_START) -> DataFrame:
