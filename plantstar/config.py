@@ -84,9 +84,6 @@ PUMP_MEASURES = ["temperature", "vibration", "pressure", "flow_rate", "rpm", "op
 MILL_MEASURES = ["air_temperature_k", "process_temperature_k", "rotational_speed_rpm", "torque_nm",
                  "tool_wear_min"]
 
-# Timestamp text format of the compressor export.
-READING_TS_FORMAT = "yyyy-MM-dd HH:mm:ss"
-
 
 def sensor_names() -> list[str]:
     """All 105 truck sensor names (``<family>_<bin>``) in file order."""

@@ -13,8 +13,6 @@ from plantstar.config import (CALENDAR_END, CALENDAR_START, FAILURE_TYPES, MILL_
 from plantstar.functions.columns import calendar_parts, hour_key, natural_id, ntz_literal, shift
 from plantstar.operators.ordering import with_sequence
 
-# A calendar row is a handful of ints, a timestamp, a date and a short string.
-CALENDAR_ROW_BYTES = 64
 # Calendars up to this many hours are broadcast (about 100 years of hours).
 CALENDAR_BROADCAST_HOURS = 1_000_000
 
@@ -71,14 +69,6 @@ def in_calendar(df: DataFrame, calendar: DataFrame, calendar_hours: int) -> Data
     return df.join(cal, "time_key", "left_semi")
 
 
-def not_in_calendar(df: DataFrame, calendar: DataFrame, calendar_hours: int) -> DataFrame:
-    """Rows of ``df`` whose ``time_key`` is missing from the calendar (left anti join)."""
-    cal = calendar.select("time_key")
-    if calendar_hours <= CALENDAR_BROADCAST_HOURS:
-        cal = F.broadcast(cal)
-    return df.join(cal, "time_key", "left_anti")
-
-
 def failure_types(spark: SparkSession) -> DataFrame:
     """The failure-type lookup with keys 1..7 in seed order."""
     schema = T.StructType([

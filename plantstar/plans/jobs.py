@@ -20,7 +20,8 @@ from plantstar.operators.dimensions import (calendar_for_ranges, find_equipment
                                             register, registry_keys, sightings)
 from plantstar.operators.ordering import with_sequence
 from plantstar.plans import loads
-from plantstar.plans.unify import failure_type_counts as type_counts_of, migration_audit as audit_of, unify
+from plantstar.plans.unify import (UNIFIED_COLUMNS, failure_type_counts as type_counts_of, migration_audit as audit_of,
+                                   unify)
 from plantstar.plans.warehouse import (FACT_TABLES, QUARANTINE_TABLE, RawSources, Warehouse, ensure_dimensions,
                                        load_all, load_source, migrate_phase2, sightings_of)
 from plantstar.sources.raw import RAW_TABLES, read_positioned, read_raw
@@ -50,10 +51,6 @@ def _pump(spark: SparkSession, root: str) -> DataFrame:
     return loads.pump_readings(read_positioned(spark, root, "pump_readings"))
 
 
-def _mill(spark: SparkSession, root: str) -> DataFrame:
-    return loads.mill_readings(read_positioned(spark, root, "mill_readings"))
-
-
 def _unified(spark: SparkSession, root: str) -> DataFrame:
     """The unified table over the three facts; equipment keys are not needed by its readers."""
     no_keys = _no_keys(spark)
@@ -113,11 +110,18 @@ def register_equipment(spark: SparkSession, root: str) -> DataFrame:
 
 
 def unify_sensor_readings(spark: SparkSession, root: str) -> DataFrame:
-    """Load the three facts, then write and return the unified feature table."""
+    """Register assets, then write and return the unified feature table built from the three facts.
+
+    The facts are built as their loads define them and stacked in one plan,
+    so each raw table is read once and only the unified table is written.
+    """
     wh = Warehouse.fresh(spark)
-    load_all(wh, RawSources(spark, root), ["AI4I", "MetroPT3", "Pump"])
-    migrate_phase2(wh, retire=False)
-    return wh.read("fact_sensor_readings")
+    raw = RawSources(spark, root)
+    keys = ensure_dimensions(wh, raw, SOURCE_ORDER)
+    unified = unify(loads.mill_fact(raw.mill, keys), loads.compressor_fact(raw.compressor, keys),
+                    loads.pump_fact(raw.pump, keys))
+    wh.overwrite_partitions("fact_sensor_readings", unified, "source_system")
+    return wh.read("fact_sensor_readings").select(*UNIFIED_COLUMNS)
 
 
 def warehouse_load(spark: SparkSession, root: str) -> DataFrame:

@@ -20,6 +20,7 @@ from plantstar.functions.columns import (clean_number, hour_key, natural_id, ntz
                                          round_half_away, synthetic_time, to_flag)
 from plantstar.operators.dimensions import hours_between, lookup_key
 from plantstar.operators.labels import attach_outcomes, vehicle_outcomes
+from plantstar.operators.transforms import project, with_constants
 
 # Fact columns in warehouse order.
 MILL_FACT_COLUMNS = ["ai4i_measurement_id", "equipment_key", "time_key", "event_ts", "udi", "air_temperature_k",
@@ -107,12 +108,11 @@ def compressor_readings(compressor: DataFrame) -> DataFrame:
     parsed = compressor_parsed(compressor).where(F.col("reject_reason").isNull())
     if "position" not in parsed.columns:
         parsed = parsed.withColumn("position", F.lit(None).cast("long"))
-    return parsed.select(
-        (F.col("position") + 1).alias("metro_measurement_id"),
-        F.trim(F.col("unit_id")).alias("unit_id"), "time_key", "event_ts",
-        *[F.col(raw).alias(name) for raw, name in COMPRESSOR_ANALOG.items()],
-        *[to_flag(raw).alias(name) for raw, name in COMPRESSOR_DIGITAL.items()],
-        F.lit("unknown").alias("label_status"), "position")
+    mapping = {"metro_measurement_id": F.col("position") + 1, "unit_id": F.trim(F.col("unit_id")),
+               "time_key": "time_key", "event_ts": "event_ts", **{name: raw for raw, name in COMPRESSOR_ANALOG.items()},
+               **{name: to_flag(raw) for raw, name in COMPRESSOR_DIGITAL.items()}, "position": "position"}
+    # Readings arrive unlabelled; incident labelling may set 'failure' later.
+    return with_constants(project(parsed, mapping), {"label_status": "unknown"})
 
 
 def compressor_fact(compressor: DataFrame, keys: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plantstar.functions.columns import kelvin_to_celsius, mill_failure_type, status_label, to_label
+from plantstar.operators.transforms import union_sparse
 
 UNIFIED_COLUMNS = ["measurement_id", "equipment_key", "time_key", "source_system", "temperature_celsius",
                    "pressure_bar", "rpm", "vibration", "current_amps", "torque_nm", "tool_wear_min", "label_binary",
@@ -56,10 +57,7 @@ def unify(mill: DataFrame, compressor: DataFrame, pump: DataFrame) -> DataFrame:
             "label_binary": to_label("is_failing"),
             "failure_type": F.when(F.col("is_failing"), F.lit("Pump_Failure"))}),
     ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return union_sparse(parts)
 
 
 def migration_audit(unified: DataFrame) -> DataFrame:

@@ -5,6 +5,8 @@ import os
 import pytest
 from pyspark.sql import SparkSession
 
+from plantstar.session import ensure_checkpoint_dir
+
 
 @pytest.fixture(scope="session")
 def data_dir() -> str:
@@ -17,7 +19,5 @@ def spark(tmp_path_factory) -> SparkSession:
     session = (SparkSession.builder.master("local[4]").config("spark.sql.shuffle.partitions", "4")
                .config("spark.ui.enabled", "false").getOrCreate())
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", str(tmp_path_factory.mktemp("checkpoints")))
-    session.sparkContext.setCheckpointDir(session.conf.get("spark.checkpoint.dir"))
+    ensure_checkpoint_dir(session, str(tmp_path_factory.mktemp("checkpoints")))
     return session
