@@ -90,5 +90,8 @@ def with_position(df: DataFrame, name: str = "position") -> DataFrame:
         "_file",
         F.coalesce(F.sum("_rows").over(Window.orderBy("_file").rowsBetween(Window.unboundedPreceding, -1)),
                    F.lit(0)).alias("_offset"))
-    return (tagged.join(F.broadcast(offsets), "_file")
+    # Every file has an offsets row, so a left join keeps exactly the inner join's rows; being a
+    # left join on a unique key, the optimizer drops it (and the counting pass) when a query never
+    # uses the position.
+    return (tagged.join(F.broadcast(offsets), "_file", "left")
             .select(*df.columns, (F.col("_offset") + F.col("_row")).alias(name)))
