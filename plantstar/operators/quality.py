@@ -115,14 +115,14 @@ def value_class(col: Column, is_text: bool) -> Column:
 COLUMNS_PER_PASS = 16
 
 
-def sensor_text_rejects(readouts: DataFrame) -> DataFrame:
-    """Per truck sensor column: null, NaN, unparseable and parsed value counts.
+def sensor_text_rejects(readouts: DataFrame, sensors: list[str] | None = None) -> DataFrame:
+    """Per truck sensor column (all, or ``sensors``): null, NaN, unparseable and parsed value counts.
 
     Sensors are counted in groups of columns, one aggregate (and one
     column-pruned scan) per group.
     """
     types = {f.name: f.dataType.simpleString() for f in readouts.schema.fields}
-    names = sensor_names()
+    names = sensors or sensor_names()
     parts = []
     for start in range(0, len(names), COLUMNS_PER_PASS):
         group = names[start:start + COLUMNS_PER_PASS]

@@ -22,8 +22,8 @@ from plantstar.operators.ordering import with_sequence
 from plantstar.plans import loads
 from plantstar.plans.unify import (UNIFIED_COLUMNS, failure_type_counts as type_counts_of, migration_audit as audit_of,
                                    unify)
-from plantstar.plans.warehouse import (FACT_TABLES, QUARANTINE_TABLE, RawSources, Warehouse, ensure_dimensions,
-                                       load_all, load_source, migrate_phase2, sightings_of)
+from plantstar.plans.warehouse import (FACT_TABLES, QUARANTINE_TABLE, LoadFailed, RawSources, Warehouse,
+                                       ensure_dimensions, load_all, load_source, migrate_phase2, sightings_of)
 from plantstar.sources.raw import RAW_TABLES, read_positioned, read_raw
 
 
@@ -71,7 +71,7 @@ def _load_one(spark: SparkSession, root: str, source: str) -> DataFrame:
     wh = Warehouse.fresh(spark)
     raw = RawSources(spark, root)
     keys = ensure_dimensions(wh, raw, SOURCE_ORDER)
-    load_source(wh, raw, source, keys)
+    load_source(wh, raw, source, keys, replace=False)
     return wh.read(FACT_TABLES[source])
 
 
@@ -121,6 +121,12 @@ def unify_sensor_readings(spark: SparkSession, root: str) -> DataFrame:
     unified = unify(loads.mill_fact(raw.mill, keys), loads.compressor_fact(raw.compressor, keys),
                     loads.pump_fact(raw.pump, keys))
     wh.overwrite_partitions("fact_sensor_readings", unified, "source_system")
+    written = {r[0]: r[1] for r in wh.read("fact_sensor_readings").groupBy("source_system").count().collect()}
+    expected = {"AI4I": raw.mill_rows(), "Pump": raw.pump_rows(),
+                "MetroPT3": loads.compressor_parsed(read_raw(spark, root, "compressor_readings"))
+                .where(F.col("reject_reason").isNull()).count()}
+    if any(written.get(s, 0) != n for s, n in expected.items()):
+        raise LoadFailed(f"unified rows {written} do not equal the facts' rows {expected}")
     return wh.read("fact_sensor_readings").select(*UNIFIED_COLUMNS)
 
 

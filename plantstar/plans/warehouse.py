@@ -14,9 +14,11 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plantstar.config import CALENDAR_END, CALENDAR_START, SOURCE_ORDER, SYNTHETIC_START
+from plantstar.config import (CALENDAR_END, CALENDAR_START, DEFAULT_SENSOR_LIMIT, SOURCE_ORDER, SYNTHETIC_START,
+                              sensor_names)
 from plantstar.operators.dimensions import (asset_sightings, build_dim_time, calendar_for_ranges, failure_types,
                                             register_equipment, registry_keys)
+from plantstar.operators.quality import sensor_text_rejects
 from plantstar.plans import loads
 from plantstar.plans.unify import migration_audit, unify
 from plantstar.session import cut_lineage, fresh_dir
@@ -27,6 +29,7 @@ FACT_TABLES = {"AI4I": "fact_ai4i", "SCANIA": "fact_fleet_events", "MetroPT3": "
 LEGACY_FLEET_TABLE = "fact_scania"
 UNIFIED_TABLE = "fact_sensor_readings"
 QUARANTINE_TABLE = "quarantine_metropt3"
+SENSOR_REJECTS_TABLE = "fleet_sensor_rejects"
 DIMENSIONS = ["dim_equipment", "dim_time", "dim_failure_type"]
 
 
@@ -226,12 +229,26 @@ def load_source(wh: Warehouse, raw: RawSources, source: str, keys: DataFrame, re
     """
     fact = source_fact(raw, keys, source)
     table = FACT_TABLES[source]
+    before = wh.read(table).count() if wh.exists(table) and not replace else 0
     if replace:
         wh.overwrite(table, fact)
     else:
         wh.append(table, fact)
     if source == "MetroPT3":
         wh.overwrite(QUARANTINE_TABLE, loads.compressor_rejects(raw.compressor))
+        reconcile_compressor(wh, raw, before)
+    if source == "SCANIA":
+        loaded = sensor_names()[:DEFAULT_SENSOR_LIMIT]
+        wh.overwrite(SENSOR_REJECTS_TABLE, sensor_text_rejects(read_raw(raw.spark, raw.root, "fleet_readouts"), loaded))
+
+
+def reconcile_compressor(wh: Warehouse, raw: RawSources, fact_rows_before: int = 0) -> None:
+    """Fail unless every raw compressor row was either loaded or quarantined, exactly once."""
+    rows_in = read_raw(raw.spark, raw.root, "compressor_readings").count()
+    kept = wh.read(FACT_TABLES["MetroPT3"]).count() - fact_rows_before
+    rejected = wh.read(QUARANTINE_TABLE).count()
+    if kept + rejected != rows_in:
+        raise LoadFailed(f"compressor rows do not reconcile: {rows_in} in, {kept} loaded, {rejected} rejected")
 
 
 class LoadFailed(RuntimeError):
