@@ -71,12 +71,13 @@ MILL_NUMERIC = ["air_temperature_k", "process_temperature_k", "rpm", "torque_nm"
 
 
 def anomaly_scores(readings: DataFrame, unit: str, signals: list[str]) -> DataFrame:
-    """Unsupervised per-reading score: mean robust z-score of the signals against the unit's own levels.
+    """Unsupervised per-reading score: root-mean-square robust z-score against the unit's own levels.
 
     For each unit and signal the median and interquartile range come from a
     quantile sketch (a map-side combined aggregate, so a hot unit does not
-    concentrate); a reading's score is the mean of |x - median| / IQR over
-    its present signals, 0 when none is present.
+    concentrate); z = (x - median) / IQR, and a reading's score is the root
+    mean square of z over its present signals (a robust distance with a
+    diagonal covariance), 0 when none is present.
     """
     stats = readings.groupBy(unit).agg(*[
         F.percentile_approx(F.when(~F.isnan(F.col(s)), F.col(s)), [0.25, 0.5, 0.75], 1000).alias(f"_q_{s}")
@@ -87,9 +88,9 @@ def anomaly_scores(readings: DataFrame, unit: str, signals: list[str]) -> DataFr
         q = F.col(f"_q_{s}")
         spread = F.greatest(q[2] - q[0], F.lit(1e-9))
         zs.append(F.abs(F.col(s) - q[1]) / spread)
-    total = sum((F.coalesce(z, F.lit(0.0)) for z in zs), F.lit(0.0))
+    total = sum((F.coalesce(z * z, F.lit(0.0)) for z in zs), F.lit(0.0))
     present = sum((F.when(z.isNotNull(), 1).otherwise(0) for z in zs), F.lit(0))
-    score = F.coalesce(F.try_divide(total, present.cast("double")), F.lit(0.0))
+    score = F.coalesce(F.sqrt(F.try_divide(total, present.cast("double"))), F.lit(0.0))
     return joined.withColumn("score", score).drop(*[f"_q_{s}" for s in signals])
 
 
