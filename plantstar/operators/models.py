@@ -8,9 +8,9 @@ the fitted model parameters.
 from __future__ import annotations
 
 from pyspark.ml import Pipeline
-from pyspark.ml.classification import GBTClassifier
+from pyspark.ml.classification import GBTClassifier, LogisticRegression
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import Imputer, OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.feature import Imputer, OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,8 +19,13 @@ SEED = 17
 
 
 def _classifier(numeric: list[str], categorical: list[str] | None = None, depth: int = 4,
-                rounds: int = 60) -> Pipeline:
-    """Median imputation, one-hot categories and gradient-boosted trees."""
+                rounds: int = 60, kind: str = "gbt") -> Pipeline:
+    """Median imputation, one-hot categories, then gradient-boosted trees or a logistic regression.
+
+    Trees suit thresholds and interactions (the machine's failure modes);
+    the logistic model, on standardised features, suits signals that shift
+    smoothly with failure and generalises better from few examples.
+    """
     categorical = categorical or []
     imputed = [f"{c}__i" for c in numeric]
     stages = [Imputer(inputCols=numeric, outputCols=imputed, strategy="median")]
@@ -29,8 +34,13 @@ def _classifier(numeric: list[str], categorical: list[str] | None = None, depth:
         stages += [StringIndexer(inputCol=c, outputCol=f"{c}__x", handleInvalid="keep"),
                    OneHotEncoder(inputCol=f"{c}__x", outputCol=f"{c}__v", handleInvalid="keep")]
         encoded.append(f"{c}__v")
-    stages += [VectorAssembler(inputCols=imputed + encoded, outputCol="features", handleInvalid="keep"),
-               GBTClassifier(labelCol="label", featuresCol="features", maxDepth=depth, maxIter=rounds, seed=SEED)]
+    stages.append(VectorAssembler(inputCols=imputed + encoded, outputCol="raw_features", handleInvalid="keep"))
+    if kind == "logistic":
+        stages += [StandardScaler(inputCol="raw_features", outputCol="features", withMean=True),
+                   LogisticRegression(labelCol="label", featuresCol="features", regParam=0.01)]
+    else:
+        stages.append(GBTClassifier(labelCol="label", featuresCol="raw_features", maxDepth=depth, maxIter=rounds,
+                                    seed=SEED))
     return Pipeline(stages=stages)
 
 
@@ -44,11 +54,11 @@ def _all_null_safe(df: DataFrame, cols: list[str]) -> DataFrame:
 
 
 def fit_and_score(train: DataFrame, score: DataFrame, numeric: list[str], categorical: list[str] | None = None,
-                  keep: list[str] | None = None, depth: int = 4, rounds: int = 60) -> DataFrame:
+                  keep: list[str] | None = None, depth: int = 4, rounds: int = 60, kind: str = "gbt") -> DataFrame:
     """Fit on ``train`` (needs ``label``) and return ``keep`` columns plus ``probability`` for ``score``."""
     # Boosting rounds rescan the training rows: keep them cached instead of recomputing their lineage.
     train = _all_null_safe(train, numeric).persist()
-    model = _classifier(numeric, categorical, depth, rounds).fit(train)
+    model = _classifier(numeric, categorical, depth, rounds, kind).fit(train)
     scored = model.transform(score)
     return scored.select(*(keep or []), vector_to_array("probability")[1].alias("probability"))
 

@@ -585,7 +585,8 @@ def pump_failure_classifier(spark: SparkSession, root: str) -> DataFrame:
     rows = read_positioned(spark, root, "pump_readings").where(F.col("maintenance_flag").isNotNull()).withColumn(
         "label", F.col("maintenance_flag").cast("double"))
     held_out = (F.col("position") % 5) == 0
-    return models.fit_and_score(rows.where(~held_out), rows.where(held_out), PUMP_MEASURES, None, ["position"])
+    return models.fit_and_score(rows.where(~held_out), rows.where(held_out), PUMP_MEASURES, None, ["position"],
+                                kind="logistic")
 
 
 def fleet_repair_classifier(spark: SparkSession, root: str) -> DataFrame:
