@@ -3,6 +3,7 @@
 import random
 
 import pandas as pd
+from pyspark.sql import functions as F
 
 from plantstar.operators import sequences as S
 
@@ -75,3 +76,15 @@ def test_next_flagged_suffix_min(spark):
         for i, (t, _) in enumerate(mine):
             later = [u for u, f in mine[i:] if f]
             assert got[t] == (later[0] if later else None)
+
+
+def test_hot_key_spreads_over_blocks(spark):
+    # One key holds 80% of the rows; its rows must not land in a single block.
+    df = spark.range(20000).select(F.when(F.col("id") % 5 == 0, F.col("id") % 7).otherwise(F.lit(1)).alias("k"),
+                                   F.col("id").alias("t"))
+    blocked = S.with_blocks(df, ["k"], ["t"], blocks=8)
+    sizes = [r["count"] for r in blocked.where(F.col("k") == 1).groupBy(S.BLOCK).count().collect()]
+    assert len(sizes) >= 6 and max(sizes) < 0.25 * 20000
+    ranked = S.with_rank(blocked, ["k"], ["t"])
+    hot = df.where(F.col("k") == 1).count()
+    assert ranked.where(F.col("k") == 1).agg(F.max("_rank"), F.count_distinct("_rank")).collect()[0][:] == (hot - 1, hot)
