@@ -96,11 +96,19 @@ def advance_episodes(wh: Warehouse, batch: DataFrame, batch_id: int) -> None:
     still_open.write.mode("overwrite").parquet(f"{wh.path('episode_state')}/batch={batch_id}")
 
 
-def episode_stream(spark: SparkSession, folder: str, wh: Warehouse, checkpoint: str, files_per_batch: int = 1) -> None:
-    """Run the episode tracker over every pump file available in ``folder``."""
+def episode_stream(spark: SparkSession, folder: str, wh: Warehouse, checkpoint: str, files_per_batch: int = 1,
+                   trigger: dict | None = None):
+    """Run the episode tracker over the pump files arriving in ``folder``.
+
+    By default it processes everything available and stops; pass e.g.
+    ``{"processingTime": "1 minute"}`` to keep it running.
+    """
     stream = read_stream(spark, folder, "pump_readings", files_per_batch)
-    (stream.writeStream.foreachBatch(lambda df, bid: advance_episodes(wh, df, bid))
-     .option("checkpointLocation", checkpoint).trigger(availableNow=True).start().awaitTermination())
+    query = (stream.writeStream.foreachBatch(lambda df, bid: advance_episodes(wh, df, bid))
+             .option("checkpointLocation", checkpoint).trigger(**(trigger or {"availableNow": True})).start())
+    if trigger is None:
+        query.awaitTermination()
+    return query
 
 
 def current_episodes(wh: Warehouse) -> DataFrame:
