@@ -126,3 +126,13 @@ def ntz_literal(value: dt.datetime) -> Column:
 def trimmed_upper(col: str | Column) -> Column:
     """Key form used to match unit ids written in different case or padding."""
     return F.upper(F.trim(_c(col)))
+
+
+def has_sensor(name: str, bag: str | Column = "sensor_readings") -> Column:
+    """True when the sensor map holds ``name`` with a value (a NULL value does not count)."""
+    return F.try_element_at(_c(bag), F.lit(name)).isNotNull()
+
+
+def sensor_value(name: str, bag: str | Column = "sensor_readings") -> Column:
+    """The value of sensor ``name`` in the sensor map (NULL when absent or missing)."""
+    return F.try_element_at(_c(bag), F.lit(name))

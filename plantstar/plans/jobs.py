@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from plantstar.config import (CALENDAR_END, CALENDAR_START, FLEET_COUNTERS, MILL_MEASURES, PUMP_MEASURES,
                               SOURCE_ORDER, SYNTHETIC_START, sensor_names)
-from plantstar.functions.columns import clean_number, natural_id, trimmed_upper
+from plantstar.functions.columns import clean_number, has_sensor, natural_id, sensor_value, trimmed_upper
 from plantstar.operators import analytics, dimensions, labels, models, profiling, quality, sequences, sketches
 from plantstar.operators.dimensions import (calendar_for_ranges, find_equipment as find_rows, register_equipment as
                                             register, registry_keys, sightings)
@@ -514,9 +514,8 @@ def _fleet_readings(spark: SparkSession, root: str, limit: int | None) -> DataFr
 
 def sensor_bag_lookup(spark: SparkSession, root: str, sensor: str = "459_8") -> DataFrame:
     """Truck readouts whose full sensor map holds ``sensor`` with a value, and that value."""
-    value = F.try_element_at(F.col("sensor_readings"), F.lit(sensor))
-    return (_fleet_readings(spark, root, None).select("vehicle_id", "time_step_raw", value.alias("value"))
-            .where(F.col("value").isNotNull()))
+    return (_fleet_readings(spark, root, None).where(has_sensor(sensor))
+            .select("vehicle_id", "time_step_raw", sensor_value(sensor).alias("value")))
 
 
 def export_sensor_bags_json(spark: SparkSession, root: str) -> DataFrame:
