@@ -9,7 +9,7 @@ rerun so that a source's fact always holds exactly one load.
 from __future__ import annotations
 
 import uuid
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -39,7 +39,6 @@ class Warehouse:
 
     spark: SparkSession
     root: str
-    _hadoop: object = field(default=None, repr=False)
 
     @classmethod
     def fresh(cls, spark: SparkSession, label: str = "warehouse") -> "Warehouse":

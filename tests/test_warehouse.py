@@ -65,3 +65,19 @@ def test_registering_twice_adds_nothing(spark, data_dir, tmp_path):
     keys = [r[0] for r in wh.read("dim_equipment").select("equipment_key").collect()]
     assert len(keys) == len(set(keys))
     assert wh.read("dim_equipment").where(F.col("equipment_key").isNull()).count() == 0
+
+
+def test_table_lifecycle(spark, tmp_path):
+    wh = Warehouse(spark, str(tmp_path / "wh"))
+    df = spark.createDataFrame([(1, "a"), (2, "b")], "k long, v string")
+    wh.create_empty("fact_x", df)
+    assert wh.read("fact_x").count() == 0 and wh.read("fact_x").columns == ["k", "v"]
+    wh.append("fact_x", df)
+    wh.overwrite("fact_x", wh.read("fact_x").where(F.col("k") > 1))
+    assert [r["k"] for r in wh.read("fact_x").collect()] == [2]
+    wh.rename("fact_x", "fact_y")
+    assert wh.tables() == ["fact_y"]
+    wh.truncate("fact_y")
+    assert wh.read("fact_y").count() == 0 and wh.read("fact_y").columns == ["k", "v"]
+    wh.retire("fact_y")
+    assert wh.tables() == []
