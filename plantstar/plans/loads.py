@@ -81,7 +81,7 @@ def pump_fact(pump: DataFrame, keys: DataFrame, start: dt.datetime = SYNTHETIC_S
 
 def compressor_parsed(compressor: DataFrame, calendar_start: dt.datetime = CALENDAR_START,
                       calendar_end: dt.datetime = CALENDAR_END) -> DataFrame:
-    """Every compressor reading with its parsed time and a load verdict.
+    """Every compressor reading with its parsed time and the load's decision.
 
     ``reject_reason`` is NULL for readings the load keeps, ``'bad_timestamp'``
     when the text is missing or not a valid ``yyyy-MM-dd HH:mm:ss`` time, and
