@@ -27,3 +27,12 @@ def test_plan_has_no_slow_operators(spark, data_dir, name):
 def test_scans_are_pruned(spark, data_dir):
     plan = jobs.fleet_vehicle_summary(spark, f"{data_dir}/sf0.001")._jdf.queryExecution().executedPlan().toString()
     assert "sensor_171_0" not in plan
+
+
+def test_unused_position_costs_nothing(spark, data_dir):
+    from plantstar.sources.raw import read_positioned
+    df = read_positioned(spark, f"{data_dir}/sf0.001", "pump_readings")
+    unused = df.select("pump_id", "vibration")._jdf.queryExecution().executedPlan().toString()
+    used = df.select("pump_id", "position")._jdf.queryExecution().executedPlan().toString()
+    assert "Join" not in unused and "Aggregate" not in unused
+    assert "BroadcastHashJoin" in used
