@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plantstar.functions.columns import trimmed_upper
+from plantstar.operators.sequences import prefix_max
 
 
 def vehicle_outcomes(labels: DataFrame, tte: DataFrame) -> DataFrame:
@@ -101,23 +102,19 @@ def incident_coverage(readings: DataFrame, intervals: DataFrame) -> DataFrame:
 def merge_intervals(intervals: DataFrame) -> DataFrame:
     """Merge overlapping or touching intervals per unit into maximal periods.
 
-    Sort each unit's intervals by start; a new period begins where the start
+    Order each unit's intervals by start; a new period begins where the start
     lies after the greatest end seen so far (an open interval never ends).
-    Incident reports are few per unit, so a window per unit stays small.
+    Both running maxima use the block-split scan, so a unit with a great many
+    reports still spreads over many tasks.
     """
-    from pyspark.sql import Window
-    w = Window.partitionBy("unit_key").orderBy("interval_start", "incident_id")
-    prior = w.rowsBetween(Window.unboundedPreceding, -1)
     far = F.lit("9999-12-31 23:59:59").cast("timestamp_ntz")
-    end_or_open = F.coalesce(F.col("interval_end"), far)
-    marked = (intervals
-              .withColumn("_reach", F.max(end_or_open).over(prior))
-              .withColumn("_new", F.when(F.col("_reach").isNull() | (F.col("interval_start") > F.col("_reach")), 1)
-                          .otherwise(0))
-              .withColumn("_period", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0))))
+    rows = (intervals.withColumn("_o", F.struct("interval_start", "incident_id"))
+            .withColumn("_end", F.coalesce(F.col("interval_end"), far)))
+    reach = prefix_max(rows, ["unit_key"], "_o", "_end", "_reach", include_current=False)
+    starts = reach.withColumn("_new", F.col("_reach").isNull() | (F.col("interval_start") > F.col("_reach")))
+    marked = prefix_max(starts, ["unit_key"], "_o", F.when(F.col("_new"), F.col("_o")), "_period")
     merged = marked.groupBy("unit_key", "_period").agg(
-        F.min("interval_start").alias("period_start"),
-        F.max(end_or_open).alias("_end"),
+        F.min("interval_start").alias("period_start"), F.max("_end").alias("_last"),
         F.count(F.lit(1)).alias("incidents"))
     return merged.select(F.col("unit_key").alias("unit_id"), "period_start",
-                         F.when(F.col("_end") != far, F.col("_end")).alias("period_end"), "incidents")
+                         F.when(F.col("_last") != far, F.col("_last")).alias("period_end"), "incidents")
