@@ -576,7 +576,7 @@ def mill_failure_classifier(spark: SparkSession, root: str) -> DataFrame:
     rows = models.mill_features(read_raw(spark, root, "mill_readings").distinct())
     held_out = (F.col("udi") % 5) == 0
     return models.fit_and_score(rows.where(~held_out & F.col("label").isNotNull()), rows.where(held_out),
-                                models.MILL_NUMERIC, ["ptype"], ["udi"])
+                                models.MILL_NUMERIC, ["ptype"], ["udi"], depth=4, rounds=40)
 
 
 def pump_failure_classifier(spark: SparkSession, root: str) -> DataFrame:
