@@ -81,3 +81,27 @@ def test_sensor_json_round_trip(spark, data_dir):
     direct = sorted(json.dumps(dict(r["sensor_readings"]), sort_keys=True) for r in maps)
     assert parsed == direct
     assert all(len(json.loads(r["sensor_json"])) == 14 for r in exported)
+
+
+def test_heavy_units_rules(spark, data_dir):
+    root = f"{data_dir}/sf0.1"
+    got = {r["unit_id"]: r["approx_share"] for r in jobs.approx_heavy_units(spark, root).collect()}
+    units = read_raw(spark, root, "compressor_readings").select(F.trim("unit_id").alias("u"))
+    total = units.count()
+    exact = {r["u"]: r["count"] / total for r in units.groupBy("u").count().collect()}
+    assert all(u in got for u, s in exact.items() if s >= 0.05)
+    assert all(exact[u] >= 0.045 and abs(got[u] - exact[u]) <= 0.005 for u in got)
+
+
+def test_vehicle_sample_laws(spark, data_dir):
+    root = f"{data_dir}/sf0.1"
+    readouts = read_raw(spark, root, "fleet_readouts")
+    sample = jobs.sample_fleet_vehicles(spark, root)
+    chosen = sample.groupBy("vehicle_id").count()
+    full = readouts.groupBy("vehicle_id").count().withColumnRenamed("count", "all_rows")
+    assert chosen.join(full, "vehicle_id").where(F.col("count") != F.col("all_rows")).count() == 0
+    vehicles = full.count()
+    picked = chosen.count()
+    assert abs(picked - 0.1 * vehicles) <= 3 * (vehicles * 0.1 * 0.9) ** 0.5 + 1
+    again = {r[0] for r in jobs.sample_fleet_vehicles(spark, root).select("vehicle_id").distinct().collect()}
+    assert again == {r[0] for r in chosen.select("vehicle_id").collect()}
