@@ -21,6 +21,8 @@ INVERSE = pow(BASE, -1, 1 << 64)
 SPACES = b"\x20\x09\x0a\x0b\x0c\x0d"
 IS_SPACE = np.zeros(256, bool)
 IS_SPACE[list(SPACES)] = True
+SMALL_LETTERS = np.arange(256, dtype=np.uint8)
+SMALL_LETTERS[65:91] += 32
 
 _powers = {BASE: np.ones(1, np.uint64), INVERSE: np.ones(1, np.uint64)}
 
@@ -84,8 +86,10 @@ def _text_buffers(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 class TextBlock:
     """The texts of one slice as one run of UTF-8 bytes, ``offsets`` marking where rows start."""
 
-    def __init__(self, texts: pa.Array):
+    def __init__(self, texts: pa.Array, small_letters: bool = False):
         self.data, self.offsets = _text_buffers(texts)
+        if small_letters:
+            self.data = SMALL_LETTERS[self.data]
         self.rows = len(self.offsets) - 1
 
     @cached_property

@@ -28,7 +28,7 @@ ACCEPT = 0.3
 
 BYTE_KINDS = [np.isin(np.arange(256), list(kind)) for kind in (
     b"#*$%&|<>", b"!?", range(65, 91), range(48, 58), b".,;:", [*range(97, 123), *range(0xC3, 0xF5)], b"{}[]()=/\\_@~^+")]
-OWN = len(BYTE_KINDS) + 4
+OWN = len(BYTE_KINDS) + 5
 FEATURES = 3 * OWN + 1
 
 
@@ -61,13 +61,17 @@ def line_features(block: TextBlock) -> Chains:
     columns = []
     for kind in BYTE_KINDS:
         total = np.concatenate(([0], np.cumsum(kind[block.data])))
-        columns.append((total[end] - total[start]) / size)
+        columns.append(np.sqrt((total[end] - total[start]) / size))
     first, shingle_rows, hashes = windows(block.word_hashes, word_rows, 3)
     again = np.zeros(len(word_rows) + 1, np.int64)
     for k in range(3):
         again[first[repeated(shingle_rows, hashes)[0]] + k + 1] = 1
     again = np.cumsum(again)
+    doubled = np.zeros(len(word_rows) + 1, np.int64)
+    doubled[2:] = block.word_hashes[1:] == block.word_hashes[:-1]
+    doubled = np.cumsum(doubled)
     columns += [(again[words_until[1]] - again[words_until[0]]) / n_words,
+                (doubled[words_until[1]] - doubled[words_until[0]]) / n_words,
                 repeated(rows, block.line_hashes(start, end))[0], np.log1p(n_words) / 5, size / n_words / 10]
     own = np.column_stack(columns) if len(size) else np.zeros((0, OWN))
     lengths = block.tally(rows)
@@ -105,7 +109,7 @@ def forward_backward(model: LineModel, chains: Chains) -> tuple[np.ndarray, np.n
     return both[:, 1] / both.sum(1), pairs
 
 
-def fit_chains(chains: Chains, good: np.ndarray, rounds: int = 300, decay: float = 1e-3) -> LineModel:
+def fit_chains(chains: Chains, good: np.ndarray, rounds: int = 400, decay: float = 1e-5) -> LineModel:
     """Maximum-likelihood weights for lines labelled ``good`` (0 or 1), by gradient ascent with momentum."""
     n = max(1, len(good))
     inner = np.ones(len(good), bool)

@@ -25,11 +25,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plantstar.llm.blocks import TextBlock, text_slices
+from plantstar.llm.blocks import SMALL_LETTERS, TextBlock, text_slices
 
 MOST_STRINGS = 32
-LOWER = np.arange(256, dtype=np.uint8)
-LOWER[65:91] += 32
 
 SPANS = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())]))
 
@@ -143,7 +141,7 @@ class TrigramIndex:
     """Inverted index of a block of texts: the sorted rows that hold each wanted trigram, letters in lower case."""
 
     def __init__(self, block: TextBlock, wanted: np.ndarray):
-        low = LOWER[block.data].astype(np.uint32)
+        low = SMALL_LETTERS[block.data].astype(np.uint32)
         grams = (low[:-2] << 16) | (low[1:-1] << 8) | low[2:]
         at = np.flatnonzero(wanted[grams])
         posting = np.unique((grams[at].astype(np.uint64) << np.uint64(32)) | block.row_of(at).astype(np.uint64))
