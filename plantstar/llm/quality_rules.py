@@ -11,11 +11,13 @@ A null text counts as an empty one, and an empty text fails ``few_words``.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from plantstar.llm.blocks import TextBlock, repeated, text_slices, windows
 
@@ -31,12 +33,14 @@ POLICIES: dict[str, tuple[str, ...]] = {
 CURRENT = "v2"
 
 
-def rules() -> dict[str, Column]:
-    """The condition under which a document fails each rule.
+def rules(measured: str) -> dict[str, Column]:
+    """The condition under which a document fails each rule, given the column that holds its measurements.
 
     A rule's place here is its bit in stored ledgers: add new rules at the end.
     """
-    c = F.col
+    def c(name: str) -> Column:
+        return F.col(f"{measured}.{name}")
+
     return {
         "few_words": c("n_words") < 50,
         "repeated_words": 100 * c("n_repeat_words") > 50 * c("n_words"),
@@ -48,18 +52,22 @@ def rules() -> dict[str, Column]:
     }
 
 
-def measure(docs: DataFrame) -> DataFrame:
-    """``doc_id`` and the measurements of every document.
+def measured_rows(docs: DataFrame) -> tuple[DataFrame, str]:
+    """The documents with all their columns and their measurements in one more, whose name comes second.
 
     ``n_dup_lines`` counts lines with a word that equal an earlier line of the
     text, ``n_repeat_words`` the words inside any three-word sequence that the
     text holds at least twice.
     """
-    schema = "doc_id long, " + ", ".join(f"{m} long" for m in MEASURES)
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(_measure_batches, schema)
+    name = "measured"
+    while name in docs.columns:
+        name += "_"
+    measures = T.StructType([T.StructField(m, T.LongType()) for m in MEASURES])
+    schema = T.StructType([*docs.schema.fields, T.StructField(name, measures)])
+    return docs.mapInArrow(lambda batches: _measure_batches(batches, name), schema), name
 
 
-def _measure_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _measure_batches(batches: Iterable[pa.RecordBatch], name: str) -> Iterator[pa.RecordBatch]:
     for batch in text_slices(batches):
         block = TextBlock(batch.column("text"))
         _, _, word_rows = block.words
@@ -77,28 +85,30 @@ def _measure_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBat
         columns = [block.tally(word_rows), block.count(in_word & ((block.data & 0xC0) != 0x80)),
                    block.count(SYMBOLS[block.data]), block.tally(line_rows[later]), block.tally(word_rows[covered]),
                    block.tally(line_rows), block.count(LETTERS[block.data]), block.count(CAPITALS[block.data])]
-        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *(pa.array(x, pa.int64()) for x in columns)],
-                                         ["doc_id", *MEASURES])
+        yield batch.append_column(name, pa.StructArray.from_arrays([pa.array(x, pa.int64()) for x in columns], MEASURES))
+
+
+def failures(measured: str) -> Column:
+    """A long with one bit for each rule that the document fails."""
+    bits = [F.when(failed, F.lit(1 << k)).otherwise(F.lit(0)) for k, failed in enumerate(rules(measured).values())]
+    return reduce(Column.bitwiseOR, bits).cast("long")
 
 
 def ledger(docs: DataFrame) -> DataFrame:
-    """Measurements and ``failures``, a long with one bit for each rule that the document fails."""
-    bits = [F.when(failed, F.lit(1 << k)).otherwise(F.lit(0)) for k, failed in enumerate(rules().values())]
-    failures = bits[0]
-    for bit in bits[1:]:
-        failures = failures.bitwiseOR(bit)
-    return measure(docs).withColumn("failures", failures.cast("long"))
+    """``doc_id``, the measurements, and the bits of the failed rules as ``failures``."""
+    rows, measured = measured_rows(docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")))
+    return rows.select("doc_id", f"{measured}.*", failures(measured).alias("failures"))
 
 
 def mask(names: tuple[str, ...]) -> int:
     """The bits of the named rules."""
-    order = list(rules())
+    order = list(rules("measured"))
     return sum(1 << order.index(name) for name in names)
 
 
-def passes(policy: str) -> Column:
-    """Whether a row of the ledger fails none of the policy's rules."""
-    return F.col("failures").bitwiseAND(F.lit(mask(POLICIES[policy]))) == 0
+def passes(policy: str, failed: Column) -> Column:
+    """Whether none of the failed rules belongs to the policy."""
+    return failed.bitwiseAND(F.lit(mask(POLICIES[policy]))) == 0
 
 
 def ablation(entries: DataFrame, policy: str) -> DataFrame:
@@ -119,13 +129,13 @@ def ablation(entries: DataFrame, policy: str) -> DataFrame:
 
 def keep_good(docs: DataFrame, policy: str = CURRENT) -> DataFrame:
     """The documents that pass a policy, with all their columns."""
-    good = ledger(docs).where(passes(policy)).select("doc_id").distinct()
-    return docs.join(good, "doc_id", "left_semi")
+    rows, measured = measured_rows(docs)
+    return rows.where(passes(policy, failures(measured))).select(docs.columns)
 
 
 def judged_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document of the corpus with its measurements and the current policy's verdict."""
-    base = F.col("failures").bitwiseAND(F.lit(mask(POLICIES["v1"]))) != 0
+    base = ~passes("v1", F.col("failures"))
     return ledger(spark.read.parquet(f"{folder}/documents.parquet")).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
-        base.alias("base_failed"), (~base & passes(CURRENT)).alias("kept"), "failures")
+        base.alias("base_failed"), (~base & passes(CURRENT, F.col("failures"))).alias("kept"), "failures")
