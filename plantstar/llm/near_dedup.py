@@ -9,8 +9,9 @@ point, so two texts agree in a register as often as their multisets overlap
 each process early.
 
 Texts with equal multisets form one class before anything is compared. Classes
-that agree in a whole band of registers are candidates, and the texts of every
-candidate pair are compared exactly. Linked classes form a group.
+that agree in a whole band of registers share a bucket. There they are compared
+with its most typical members, by the exact overlap of their texts, and linked
+classes form a group.
 
 Texts of fewer than ``WORDS`` words have one run, the whole text. Texts without
 words (null, empty or white space) are never duplicates. Rows that share a
@@ -119,13 +120,8 @@ def overlap(a: TextBlock, b: TextBlock) -> np.ndarray:
     return shared / np.maximum(sizes[0] + sizes[1] - shared, 1)
 
 
-def similar_pairs(docs: DataFrame, pairs: DataFrame) -> DataFrame:
+def similar_pairs(texts: DataFrame, pairs: DataFrame) -> DataFrame:
     """Those (a, b) of ``pairs`` whose texts are similar."""
-    spark = docs.sparkSession
-    ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    table = fresh_dir(spark, "candidate-texts")
-    docs.select(F.col("doc_id").cast("long"), "text").join(ids, "doc_id", "left_semi").write.parquet(table)
-    texts = spark.read.parquet(table)
     both = (pairs.join(texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a")
             .join(texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b"))
 
@@ -143,11 +139,9 @@ def connected(edges: DataFrame) -> DataFrame:
     Every round ties each node's larger neighbours to its smallest one, then
     its smaller neighbours, until nothing changes; long chains shorten quickly.
     """
-    spark, state = edges.sparkSession, None
+    state = None
     while True:
-        table = fresh_dir(spark, "links")
-        edges.write.parquet(table)
-        edges = spark.read.parquet(table)
+        edges = _written(edges, "links")
         before, state = state, edges.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b"))).first()
         if state == before:
             return edges.select(F.col("a").alias("node"), F.col("b").alias("component"))
@@ -159,42 +153,64 @@ def connected(edges: DataFrame) -> DataFrame:
                  .where("a > b").distinct())
 
 
+def _written(frame: DataFrame, label: str) -> DataFrame:
+    table = fresh_dir(frame.sparkSession, label)
+    frame.write.parquet(table)
+    return frame.sparkSession.read.parquet(table)
+
+
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """``doc_id`` and ``group_id``, the smallest ``doc_id`` of its group of near duplicates (its own if it has none)."""
-    spark = docs.sparkSession
-    table = fresh_dir(spark, "text-sketches")
-    sketch(docs).write.parquet(table)
-    sketches = spark.read.parquet(table)
+    sketches = _written(sketch(docs), "text-sketches")
     classes = sketches.where("bag is not null").groupBy("bag").agg(F.min("doc_id").alias("class_id"))
-    buckets = (sketches.join(classes, (sketches.bag == classes.bag) & (sketches.doc_id == classes.class_id))
-               .select("class_id", F.explode("bands").alias("key")))
-    links = similar_pairs(docs, _neighbours(buckets))
-    # Most members of a bucket are linked by now; only those of different groups still need a comparison.
-    others = similar_pairs(docs, _between_groups(buckets, connected(links)))
-    groups = connected(links.unionByName(others))
+    buckets = _shared_buckets(sketches.join(classes, (sketches.bag == classes.bag) & (sketches.doc_id == classes.class_id)))
+    ids = buckets.select(F.col("class_id").alias("doc_id")).distinct()
+    texts = _written(docs.select(F.col("doc_id").cast("long"), "text").join(ids, "doc_id", "left_semi"), "shared-texts")
+    groups = _linked_classes(texts, buckets)
     return (sketches.select("doc_id", "bag").join(classes, "bag", "left")
             .join(groups, F.col("class_id") == F.col("node"), "left")
             .select("doc_id", F.coalesce("component", "class_id", "doc_id").alias("group_id")))
 
 
-def _neighbours(buckets: DataFrame) -> DataFrame:
-    """Each class of a bucket with the bucket's first class and with the one before it."""
-    ordered = Window.partitionBy("key").orderBy("class_id")
-    near = buckets.select(F.col("class_id").alias("b"), F.lag("class_id").over(ordered).alias("before"),
-                          F.first("class_id").over(ordered).alias("first"))
-    return (near.where("before is not null and before < b")
-            .select("b", F.explode(F.array("before", "first")).alias("a")).select("a", "b").distinct())
-
-
-def _between_groups(buckets: DataFrame, groups: DataFrame) -> DataFrame:
-    """Pairs of classes that share a bucket but not a group."""
-    members = buckets.join(groups, F.col("class_id") == F.col("node"), "left").select(
-        "key", "class_id", F.coalesce("component", "class_id").alias("group_id"))
-    mixed = members.groupBy("key").agg(F.min("group_id").alias("low"), F.max("group_id").alias("high")).where("low < high")
-    members = members.join(mixed.select("key"), "key")
-    a = members.select("key", F.col("class_id").alias("a"), F.col("group_id").alias("group_a"))
-    b = members.select("key", F.col("class_id").alias("b"), F.col("group_id").alias("group_b"))
-    return a.join(b, "key").where("a < b and group_a <> group_b").select("a", "b").distinct()
+def _shared_buckets(classes: DataFrame) -> DataFrame:
+    """``key``, ``class_id`` and ``weight`` of the buckets with several classes.
+
+    The weight is how many neighbours a class has over all its buckets. It is
+    largest for the text from which the others were made.
+    """
+    sized = classes.select("class_id", F.explode("bands").alias("key")).withColumn(
+        "size", F.count("*").over(Window.partitionBy("key")))
+    shared = _written(sized.where("size > 1"), "shared-buckets")
+    return shared.select("key", "class_id").join(shared.groupBy("class_id").agg(F.sum("size").alias("weight")), "class_id")
+
+
+def _linked_classes(texts: DataFrame, buckets: DataFrame) -> DataFrame:
+    """``node`` and ``component`` of all classes that are linked to others.
+
+    In every round each class is compared with its buckets' weightiest class
+    and with the next weightier one, where those are not in its group yet. So
+    a round costs two comparisons per class and bucket however large the
+    buckets are. The search ends when a round finds no link.
+    """
+    spark = texts.sparkSession
+    links = compared = spark.createDataFrame([], "a long, b long")
+    groups = spark.createDataFrame([], "node long, component long")
+    ordered = Window.partitionBy("key").orderBy(F.desc("weight"), "class_id")
+    while True:
+        members = buckets.join(groups, F.col("class_id") == F.col("node"), "left").select(
+            "key", "weight", "class_id", F.struct(F.col("class_id").alias("a"),
+                                                  F.coalesce("component", "class_id").alias("group_id")).alias("member"))
+        near = members.select("member", F.first("member").over(ordered).alias("first"),
+                              F.lag("member").over(ordered).alias("before"))
+        pairs = (near.select("member", F.explode(F.array("first", "before")).alias("other"))
+                 .where("member.group_id <> other.group_id")
+                 .select(F.least("member.a", "other.a").alias("a"), F.greatest("member.a", "other.a").alias("b")).distinct())
+        pairs = _written(pairs.join(compared, ["a", "b"], "left_anti"), "candidate-pairs")
+        found = _written(similar_pairs(texts, pairs), "links")
+        if found.isEmpty():
+            return groups
+        links, compared = links.unionByName(found), compared.unionByName(pairs)
+        groups = connected(links)
 
 
 def keep_one_of_each(docs: DataFrame) -> DataFrame:
