@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections import Counter
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -43,15 +45,19 @@ def profile_tables(tables: dict[str, DataFrame]) -> DataFrame:
     return _union([profile_table(n, df) for n, df in tables.items()])
 
 
-def type_counts(spark: SparkSession, tables: dict[str, DataFrame]) -> DataFrame:
-    """Columns per (table, Spark type), from the declared schemas."""
-    rows = {}
+def _with_facts(df: DataFrame, facts: list[Column]) -> DataFrame:
+    """One row per struct of facts about the table's columns, also for an empty table."""
+    return df.agg(F.count(F.lit(1)).alias("rows")).select(F.inline(F.array(*facts)))
+
+
+def type_counts(tables: dict[str, DataFrame]) -> DataFrame:
+    """Columns per (table, Spark type) of the given tables."""
+    parts = []
     for name, df in tables.items():
-        for f in df.schema.fields:
-            key = (name, f.dataType.simpleString())
-            rows[key] = rows.get(key, 0) + 1
-    return spark.createDataFrame([(t, d, n) for (t, d), n in rows.items()],
-                                 "table_name string, data_type string, column_count int")
+        types = Counter(f.dataType.simpleString() for f in df.schema)
+        parts.append(_with_facts(df, [F.struct(F.lit(name).alias("table_name"), F.lit(t).alias("data_type"),
+                                               F.lit(n).alias("column_count")) for t, n in types.items()]))
+    return _union(parts)
 
 
 def split_files(files: dict[str, DataFrame]) -> DataFrame:
@@ -87,4 +93,7 @@ def sensor_columns(df: DataFrame, limit: int | None, prefix: str = "sensor_") ->
     """(position, sensor): the first ``limit`` sensor columns (all when None) in stored order."""
     names = [c[len(prefix):] for c in df.columns if c.startswith(prefix)]
     names = names if limit is None else names[:limit]
-    return df.sparkSession.createDataFrame([(i + 1, n) for i, n in enumerate(names)], "position int, sensor string")
+    if not names:
+        return df.sparkSession.createDataFrame([], "position int, sensor string")
+    return _with_facts(df, [F.struct(F.lit(i + 1).alias("position"), F.lit(n).alias("sensor"))
+                            for i, n in enumerate(names)])

@@ -24,7 +24,7 @@ from plantstar.plans.unify import (UNIFIED_COLUMNS, failure_type_counts as type_
                                    unify)
 from plantstar.plans.warehouse import (FACT_TABLES, QUARANTINE_TABLE, LoadFailed, RawSources, Warehouse,
                                        ensure_dimensions, load_all, load_source, migrate_phase2, sightings_of)
-from plantstar.sources.raw import RAW_TABLES, read_positioned, read_raw
+from plantstar.sources.raw import RAW_TABLES, read_positioned, read_raw, read_stored
 
 
 # ---------------------------------------------------------------------------
@@ -340,20 +340,20 @@ def _raw_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
 
 def profile_raw_tables(spark: SparkSession, root: str) -> DataFrame:
     """Every raw table's columns with position, type, table rows, column count and nulls."""
-    return profiling.profile_tables(_raw_tables(spark, root))
+    return profiling.profile_tables({t: read_stored(spark, root, t) for t in RAW_TABLES})
 
 
 def profile_type_counts(spark: SparkSession, root: str) -> DataFrame:
     """Columns of each raw table per data type."""
-    return profiling.type_counts(spark, _raw_tables(spark, root))
+    return profiling.type_counts({t: read_stored(spark, root, t) for t in RAW_TABLES})
 
 
 def profile_split_files(spark: SparkSession, root: str) -> DataFrame:
     """Per truck source file: rows, vehicles, column count and first column names."""
-    return profiling.split_files({"operational_readouts": read_raw(spark, root, "fleet_readouts"),
-                                  "specifications": read_raw(spark, root, "fleet_specs"),
-                                  "labels": read_raw(spark, root, "fleet_labels"),
-                                  "train_tte": read_raw(spark, root, "fleet_tte")})
+    return profiling.split_files({"operational_readouts": read_stored(spark, root, "fleet_readouts"),
+                                  "specifications": read_stored(spark, root, "fleet_specs"),
+                                  "labels": read_stored(spark, root, "fleet_labels"),
+                                  "train_tte": read_stored(spark, root, "fleet_tte")})
 
 
 def table_row_counts(spark: SparkSession, root: str) -> DataFrame:
@@ -401,7 +401,7 @@ def find_equipment(spark: SparkSession, root: str, source: str = "Pump", natural
 
 def select_sensor_columns(spark: SparkSession, root: str, n: int | None = 14) -> DataFrame:
     """The first ``n`` truck sensor columns in stored order, the cut the fleet load keeps."""
-    return profiling.sensor_columns(read_raw(spark, root, "fleet_readouts"), n)
+    return profiling.sensor_columns(read_stored(spark, root, "fleet_readouts"), n)
 
 
 # ---------------------------------------------------------------------------

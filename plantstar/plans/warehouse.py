@@ -331,8 +331,8 @@ def append_new_readings(wh: Warehouse, batch: DataFrame, keys: DataFrame) -> Non
     """Append a batch of compressor readings, skipping readings the fact already holds.
 
     ``batch`` is raw compressor rows with ``position``. Exact repeats inside
-    the batch collapse; a reading whose unit, time and values all equal a
-    loaded reading (NULL equal to NULL) is not added again, so re-delivered
+    the batch collapse; a reading whose unit, time and signals all equal a
+    loaded reading, whatever its failure status has become (NULL equal to NULL) is not added again, so re-delivered
     files add nothing and a rerun is harmless. New rows get measurement ids
     above the fact's largest.
     """
@@ -340,9 +340,11 @@ def append_new_readings(wh: Warehouse, batch: DataFrame, keys: DataFrame) -> Non
     value_cols = [c for c in loads.COMPRESSOR_FACT_COLUMNS if c not in ("metro_measurement_id", "equipment_key")]
     rows = loads.compressor_fact(batch, keys).dropDuplicates(value_cols)
     if wh.exists(table):
-        loaded = wh.read(table).select(*value_cols)
+        # The status of a loaded reading changes when incidents are labelled, so it says nothing about identity.
+        measured = [c for c in value_cols if c != "label_status"]
+        loaded = wh.read(table).select(*measured)
         cond = None
-        for c in value_cols:
+        for c in measured:
             eq = rows[c].eqNullSafe(loaded[c])
             cond = eq if cond is None else cond & eq
         rows = rows.join(loaded, cond, "left_anti")

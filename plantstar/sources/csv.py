@@ -9,6 +9,8 @@ readouts are only ever paired with labels of their own split.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -23,22 +25,36 @@ def _without(schema: T.StructType, drop: str) -> T.StructType:
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None,
              encoding: str = "UTF-8") -> DataFrame:
-    """Read headed CSV; with ``schema`` the types are declared, otherwise inferred (profiling only)."""
+    """Read headed CSV files that share one header.
+
+    With ``schema``, columns are found by their name in the header, in any
+    order, and text that does not fit the declared type is NULL; a missing
+    column raises ``ValueError``. Without it types are inferred (profiling only).
+    """
     reader = spark.read.option("header", True).option("encoding", encoding).option("mode", "PERMISSIVE")
-    reader = reader.schema(schema) if schema is not None else reader.option("inferSchema", True)
-    return reader.csv(path)
+    if schema is None:
+        return reader.option("inferSchema", True).csv(path)
+    rows = reader.csv(path)
+    missing = [f.name for f in schema if f.name not in rows.columns]
+    if missing:
+        raise ValueError(f"{path} has no column {', '.join(missing)}")
+    return rows.select(*(F.col(f"`{f.name}`").try_cast(f.dataType).alias(f.name) for f in schema))
 
 
 def read_family(spark: SparkSession, folder: str, fragment: str, schema: T.StructType) -> DataFrame:
     """Rows of every ``*.csv`` file in ``folder`` whose name contains ``fragment`` (any case).
 
-    Adds ``split``: the file name up to its first underscore. The name test
-    runs on the scan's file metadata, so other files contribute no rows.
+    Adds ``split``: the file name up to its first underscore. Each file is
+    read by its own header.
     """
-    df = read_csv(spark, f"{folder.rstrip('/')}/*.csv", schema)
-    name = F.lower(F.col("_metadata.file_name"))
-    return (df.where(name.contains(fragment.lower()))
-            .withColumn("split", F.substring_index(name, "_", 1)))
+    name = F.substring_index("path", "/", -1)
+    files = (spark.read.format("binaryFile").load(f"{folder.rstrip('/')}/*.csv")
+             .where(F.lower(name).contains(fragment.lower()))
+             .select("path", F.substring_index(F.lower(name), "_", 1)).orderBy("path").collect())
+    if not files:
+        raise ValueError(f"{folder} has no file named *{fragment}*.csv")
+    parts = [read_csv(spark, path, schema).withColumn("split", F.lit(split)) for path, split in files]
+    return reduce(DataFrame.unionByName, parts)
 
 
 def read_split_folder(spark: SparkSession, folder: str) -> dict[str, DataFrame]:

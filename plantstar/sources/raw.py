@@ -64,8 +64,22 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
+def read_stored(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """Table ``name`` with the columns and types that its files hold, for profiling."""
+    return spark.read.parquet(table_path(root, name))
+
+
 def read_raw(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read raw table ``name`` from ``root`` with its declared schema."""
+    """Read raw table ``name`` from ``root`` with its declared schema.
+
+    Raises ``ValueError`` if the files lack a declared column or store it with
+    another type. Columns that are not declared are left out.
+    """
+    stored = {f.name: f.dataType for f in read_stored(spark, root, name).schema}
+    drifted = [f"{f.name} ({stored[f.name].simpleString() if f.name in stored else 'missing'} for "
+               f"{f.dataType.simpleString()})" for f in RAW_SCHEMAS[name] if stored.get(f.name) != f.dataType]
+    if drifted:
+        raise ValueError(f"{name} differs from its declared schema: {', '.join(drifted)}")
     return spark.read.schema(RAW_SCHEMAS[name]).parquet(table_path(root, name))
 
 
