@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -187,17 +189,16 @@ def find_equipment(registry: DataFrame, source: str, natural: str) -> DataFrame:
         "equipment_key", "source_system", F.col(id_col).alias("natural_id"), "equipment_type", "manufacturer")
 
 
-def asset_sightings(mill: DataFrame, fleet: DataFrame, compressor: DataFrame, pump: DataFrame) -> DataFrame:
-    """Every natural id of the four sources with its first place in file order, as the loads register them.
+def asset_sightings(readings: dict[str, DataFrame]) -> DataFrame:
+    """Every natural id with its first place in file order, from the readings of one or more source systems.
 
     The inputs are frames read straight from parquet; first appearance is the
     smallest (file path, row index).
     """
-    o = file_order
-    return (sightings_mill(mill, o())
-            .unionByName(sightings(fleet, "SCANIA", natural_id("vehicle_id"), o()))
-            .unionByName(sightings(compressor, "MetroPT3", F.trim(F.col("unit_id")), o()))
-            .unionByName(sightings(pump, "Pump", natural_id("pump_id"), o())))
+    ids = {"SCANIA": natural_id("vehicle_id"), "MetroPT3": F.trim(F.col("unit_id")), "Pump": natural_id("pump_id")}
+    return reduce(DataFrame.unionByName, [
+        sightings_mill(df, file_order()) if source == "AI4I" else sightings(df, source, ids[source], file_order())
+        for source, df in readings.items()])
 
 
 def seed_equipment(registry: DataFrame) -> DataFrame:

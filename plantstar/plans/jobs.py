@@ -22,7 +22,7 @@ from plantstar.operators.ordering import with_sequence
 from plantstar.plans import loads
 from plantstar.plans.unify import (UNIFIED_COLUMNS, failure_type_counts as type_counts_of, migration_audit as audit_of,
                                    unify)
-from plantstar.plans.warehouse import (FACT_TABLES, QUARANTINE_TABLE, LoadFailed, RawSources, Warehouse,
+from plantstar.plans.warehouse import (FACT_TABLES, QUARANTINE_TABLE, LoadFailed, RawSources, Warehouse, check_source,
                                        ensure_dimensions, load_all, load_source, migrate_phase2, sightings_of)
 from plantstar.sources.raw import RAW_TABLES, read_positioned, read_raw, read_stored
 
@@ -70,7 +70,8 @@ def _outcomes(spark: SparkSession, root: str) -> DataFrame:
 def _load_one(spark: SparkSession, root: str, source: str) -> DataFrame:
     wh = Warehouse.fresh(spark)
     raw = RawSources(spark, root)
-    keys = ensure_dimensions(wh, raw, SOURCE_ORDER)
+    check_source(raw, source)
+    keys = ensure_dimensions(wh, raw, [source])
     load_source(wh, raw, source, keys, replace=False)
     return wh.read(FACT_TABLES[source])
 

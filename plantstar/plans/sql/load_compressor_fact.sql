@@ -5,17 +5,8 @@ WITH reg_ids AS (
               WHEN 'MetroPT3' THEN metropt3_compressor_id WHEN 'Pump' THEN pump_id END AS natural_id
   FROM asset_registry
 ), seen AS (
-  SELECT 1 AS src_rank, 'AI4I' AS source_system, 'M001' AS natural_id, 0 AS first_position FROM mill_readings
-  HAVING count(*) > 0
-  UNION ALL
-  SELECT 2, 'SCANIA', CAST(vehicle_id AS VARCHAR), min(pos)
-  FROM (SELECT row_number() OVER () - 1 AS pos, vehicle_id FROM fleet_readouts) WHERE vehicle_id IS NOT NULL GROUP BY vehicle_id
-  UNION ALL
-  SELECT 3, 'MetroPT3', trim(unit_id), min(pos)
+  SELECT 3 AS src_rank, 'MetroPT3' AS source_system, trim(unit_id) AS natural_id, min(pos) AS first_position
   FROM (SELECT row_number() OVER () - 1 AS pos, unit_id FROM compressor_readings) WHERE unit_id IS NOT NULL GROUP BY trim(unit_id)
-  UNION ALL
-  SELECT 4, 'Pump', CAST(pump_id AS VARCHAR), min(pos)
-  FROM (SELECT row_number() OVER () - 1 AS pos, pump_id FROM pump_readings) WHERE pump_id IS NOT NULL GROUP BY pump_id
 ), fresh AS (
   SELECT s.* FROM seen s
   WHERE NOT EXISTS (SELECT 1 FROM reg_ids r WHERE r.source_system = s.source_system AND r.natural_id = s.natural_id)

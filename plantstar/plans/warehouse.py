@@ -8,8 +8,10 @@ rerun so that a source's fact always holds exactly one load.
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,6 +31,8 @@ FACT_TABLES = {"AI4I": "fact_ai4i", "SCANIA": "fact_fleet_events", "MetroPT3": "
 LEGACY_FLEET_TABLE = "fact_scania"
 UNIFIED_TABLE = "fact_sensor_readings"
 QUARANTINE_TABLE = "quarantine_metropt3"
+# YYYYMMDDHH keys are 32-bit integers, so this is the last hour that has one.
+LAST_HOUR_KEY_TIME = dt.datetime(2147, 12, 31, 23)
 SENSOR_REJECTS_TABLE = "fleet_sensor_rejects"
 DIMENSIONS = ["dim_equipment", "dim_time", "dim_failure_type"]
 
@@ -149,22 +153,43 @@ def _by_name():
 # Raw inputs of one warehouse load
 # ---------------------------------------------------------------------------
 
+READINGS = {"AI4I": "mill_readings", "SCANIA": "fleet_readouts", "MetroPT3": "compressor_readings", "Pump": "pump_readings"}
+
+
 @dataclass
 class RawSources:
-    """The raw tables of one load, with file positions on the ordered sources."""
+    """The raw tables of one load, each opened when it is first used, with file positions on the ordered sources."""
 
     spark: SparkSession
     root: str
 
-    def __post_init__(self):
-        s, r = self.spark, self.root
-        self.mill = read_positioned(s, r, "mill_readings")
-        self.fleet = read_positioned(s, r, "fleet_readouts")
-        self.compressor = read_positioned(s, r, "compressor_readings")
-        self.pump = read_positioned(s, r, "pump_readings")
-        self.labels = read_raw(s, r, "fleet_labels")
-        self.tte = read_raw(s, r, "fleet_tte")
-        self.registry = read_raw(s, r, "asset_registry")
+    @cached_property
+    def mill(self) -> DataFrame:
+        return read_positioned(self.spark, self.root, "mill_readings")
+
+    @cached_property
+    def fleet(self) -> DataFrame:
+        return read_positioned(self.spark, self.root, "fleet_readouts")
+
+    @cached_property
+    def compressor(self) -> DataFrame:
+        return read_positioned(self.spark, self.root, "compressor_readings")
+
+    @cached_property
+    def pump(self) -> DataFrame:
+        return read_positioned(self.spark, self.root, "pump_readings")
+
+    @cached_property
+    def labels(self) -> DataFrame:
+        return read_raw(self.spark, self.root, "fleet_labels")
+
+    @cached_property
+    def tte(self) -> DataFrame:
+        return read_raw(self.spark, self.root, "fleet_tte")
+
+    @cached_property
+    def registry(self) -> DataFrame:
+        return read_raw(self.spark, self.root, "asset_registry")
 
     def mill_rows(self) -> int:
         return read_raw(self.spark, self.root, "mill_readings").count()
@@ -173,12 +198,20 @@ class RawSources:
         return read_raw(self.spark, self.root, "pump_readings").count()
 
 
+def check_source(raw: RawSources, source: str) -> None:
+    """Raise if a source's files cannot be opened, have drifted, or hold more rows than hour keys can number."""
+    read_raw(raw.spark, raw.root, READINGS[source])
+    if source in ("AI4I", "Pump"):
+        unit, rows = ("HOUR", raw.mill_rows()) if source == "AI4I" else ("MINUTE", raw.pump_rows())
+        room = (LAST_HOUR_KEY_TIME - SYNTHETIC_START) // dt.timedelta(**{f"{unit.lower()}s": 1}) + 1
+        if rows > room:
+            raise ValueError(f"{READINGS[source]} has {rows} rows; one per {unit.lower()} from SYNTHETIC_START "
+                             f"({SYNTHETIC_START}), hour keys last for {room}")
+
+
 def sightings_of(raw: RawSources, sources: list[str]) -> DataFrame:
-    """Asset sightings limited to ``sources``, read from the plain scans."""
-    s, r = raw.spark, raw.root
-    return asset_sightings(read_raw(s, r, "mill_readings"), read_raw(s, r, "fleet_readouts"),
-                           read_raw(s, r, "compressor_readings"),
-                           read_raw(s, r, "pump_readings")).where(F.col("source_system").isin(sources))
+    """Asset sightings of ``sources``; no other source is read."""
+    return asset_sightings({s: read_raw(raw.spark, raw.root, READINGS[s]) for s in SOURCE_ORDER if s in sources})
 
 
 def ensure_dimensions(wh: Warehouse, raw: RawSources, sources: list[str]) -> DataFrame:
@@ -265,8 +298,14 @@ def load_all(wh: Warehouse, raw: RawSources, sources: list[str] | None = None,
     ``'error'``).
     """
     sources = sources or SOURCE_ORDER
-    keys = ensure_dimensions(wh, raw, sources)
     errors = {}
+    for source in sources:
+        try:
+            check_source(raw, source)
+        except Exception as exc:  # a source that cannot be read must not keep the others out
+            errors[source] = exc
+    sources = [s for s in sources if s not in errors]
+    keys = ensure_dimensions(wh, raw, sources) if sources else None
     for source in sources:
         try:
             load_source(wh, raw, source, keys)

@@ -1,9 +1,11 @@
 """Warehouse lifecycle: reruns replace, registration is idempotent, migration reconciles."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from plantstar.config import SOURCE_ORDER
-from plantstar.plans.warehouse import (FACT_TABLES, RawSources, Warehouse, append_new_readings, ensure_dimensions,
+from plantstar.plans.jobs import load_pump_fact
+from plantstar.plans.warehouse import (FACT_TABLES, LoadFailed, RawSources, Warehouse, append_new_readings, ensure_dimensions,
                                        load_all, load_source, migrate_phase2, reload_source)
 from plantstar.sources.raw import read_positioned, read_raw
 
@@ -81,3 +83,44 @@ def test_table_lifecycle(spark, tmp_path):
     assert wh.read("fact_y").count() == 0 and wh.read("fact_y").columns == ["k", "v"]
     wh.retire("fact_y")
     assert wh.tables() == []
+
+
+def _copy_tables(spark, root, folder, names):
+    for name in names:
+        read_raw(spark, root, name).write.parquet(f"{folder}/{name}.parquet")
+
+
+def test_absent_and_oversized_sources_leave_the_others_loaded(spark, data_dir, tmp_path):
+    """No pump file, and a machine file of more hours than hour keys can number."""
+    root, folder = f"{data_dir}/sf0.001", str(tmp_path / "raw")
+    _copy_tables(spark, root, folder, ["fleet_readouts", "fleet_labels", "fleet_tte", "compressor_readings",
+                                       "asset_registry"])
+    mill = read_raw(spark, root, "mill_readings")
+    cycle = mill.limit(1).drop("udi")
+    spark.range(1_100_000).withColumnRenamed("id", "udi").crossJoin(cycle).select(mill.columns).write.parquet(
+        f"{folder}/mill_readings.parquet")
+    wh = Warehouse(spark, str(tmp_path / "wh"))
+    with pytest.raises(LoadFailed, match="AI4I.*Pump"):
+        load_all(wh, RawSources(spark, folder))
+    assert wh.read(FACT_TABLES["SCANIA"]).count() == read_raw(spark, root, "fleet_readouts").count()
+    assert wh.read(FACT_TABLES["MetroPT3"]).count() > 0
+    assert not wh.exists(FACT_TABLES["AI4I"]) and not wh.exists(FACT_TABLES["Pump"])
+
+
+def test_one_load_reads_no_other_source(spark, data_dir, tmp_path):
+    folder = str(tmp_path / "raw")
+    _copy_tables(spark, f"{data_dir}/sf0.001", folder, ["pump_readings", "asset_registry"])
+    assert load_pump_fact(spark, folder).count() == read_raw(spark, folder, "pump_readings").count()
+
+
+def test_redelivered_readings_add_nothing_after_labelling(spark, data_dir, tmp_path):
+    root = f"{data_dir}/sf0.001"
+    wh = Warehouse(spark, str(tmp_path / "wh"))
+    keys = ensure_dimensions(wh, RawSources(spark, root), ["MetroPT3"])
+    batch = read_positioned(spark, root, "compressor_readings")
+    append_new_readings(wh, batch, keys)
+    table = FACT_TABLES["MetroPT3"]
+    before = wh.read(table).count()
+    wh.overwrite(table, wh.read(table).withColumn("label_status", F.lit("failure")))
+    append_new_readings(wh, batch, keys)
+    assert wh.read(table).count() == before
