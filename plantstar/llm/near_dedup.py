@@ -9,9 +9,12 @@ point, so two texts agree in a register as often as their multisets overlap
 each process early.
 
 Texts with equal multisets form one class before anything is compared. Classes
-that agree in a whole band of registers share a bucket. There they are compared
-with its most typical members, by the exact overlap of their texts, and linked
-classes form a group.
+that agree in a whole band of registers share a bucket, and buckets that share
+classes form a neighbourhood. Within a neighbourhood every class is compared
+with every other by the exact overlap of their texts, and linked classes form a
+group. A large neighbourhood is dealt into tiles of bounded size; one task
+compares two tiles as a product of matrices and returns only as many links as
+tie its groups together.
 
 Texts of fewer than ``WORDS`` words have one run, the whole text. Texts without
 words (null, empty or white space) are never duplicates. Rows that share a
@@ -35,6 +38,9 @@ SIMILAR = 0.8
 BANDS = 25
 BAND_REGISTERS = 5
 REGISTERS = BANDS * BAND_REGISTERS
+TILE_BYTES = 8 << 20
+ROW_BYTES = 4 << 10  # What a row of a tile costs besides its text.
+MATRIX_COLUMNS = 4 << 10
 
 
 def word_runs(block: TextBlock) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -107,30 +113,59 @@ def sketch(docs: DataFrame) -> DataFrame:
     return texts.mapInArrow(run, "doc_id long, bag binary, bands array<long>")
 
 
-def overlap(a: TextBlock, b: TextBlock) -> np.ndarray:
-    """Weighted Jaccard similarity of the runs of words of each pair of rows."""
-    keys, sizes = [], []
-    for block in (a, b):
-        row, run, count = word_runs(block)
-        each = np.repeat(np.arange(len(row)), count)
-        nth = np.arange(len(each)) - np.repeat(np.cumsum(count) - count, count)
-        keys.append((mix(mix(run[each] + nth.astype(np.uint64), 9) + row[each].astype(np.uint64), 10), row[each]))
-        sizes.append(block.tally(row[each]))
-    shared = a.tally(keys[0][1][np.isin(keys[0][0], keys[1][0])])
-    return shared / np.maximum(sizes[0] + sizes[1] - shared, 1)
-
-
-def similar_pairs(texts: DataFrame, pairs: DataFrame) -> DataFrame:
-    """Those (a, b) of ``pairs`` whose texts are similar."""
-    both = (pairs.join(texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a")
-            .join(texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b"))
-
-    def check(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(text_slices(batches, "text_a"), "text_b"):
-            same = overlap(TextBlock(batch.column("text_a")), TextBlock(batch.column("text_b"))) >= SIMILAR
-            yield batch.filter(pa.array(same)).select(["a", "b"])
-
-    return both.mapInArrow(check, "b long, a long").select("a", "b")
+def overlaps(block: TextBlock, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Weighted Jaccard similarity of the runs of words, for each row of ``left`` with each row of ``right``."""
+    row, run, count = word_runs(block)
+    each = np.repeat(np.arange(len(row)), count)
+    nth = np.arange(len(each)) - np.repeat(np.cumsum(count) - count, count)
+    row = row[each]
+    size = block.tally(row)
+    _, first, item, times = np.unique(mix(run[each] + mix(nth.astype(np.uint64), 9), 10), return_index=True,
+                                      return_inverse=True, return_counts=True)
+    # Columns are the items of several rows. Those of one text lie together, so a slice of them touches few rows.
+    column = np.cumsum((times > 1)[np.argsort(first)]) - 1
+    column = column[np.argsort(np.argsort(first))][item]
+    common = times[item] > 1
+    row, column = row[common], column[common]
+    order = np.argsort(column, kind="stable")
+    row, column = row[order], column[order]
+    shared = np.zeros((len(left), len(right)), np.float32)
+    for at in range(0, int(column[-1]) + 1 if len(column) else 0, MATRIX_COLUMNS):
+        here = slice(*np.searchsorted(column, (at, at + MATRIX_COLUMNS)))
+        matrix = np.zeros((block.rows, MATRIX_COLUMNS), np.float32)
+        matrix[row[here], column[here] - at] = 1
+        used = block.tally(row[here]) > 0
+        a, b = np.flatnonzero(used[left]), np.flatnonzero(used[right])
+        shared[np.ix_(a, b)] += matrix[left[a]] @ matrix[right[b]].T
+    return shared / np.maximum(size[left][:, None] + size[right] - shared.astype(float), 1)
+
+
+def spanning_links(similar: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """One row of each group of linked rows, with each other row of that group, from a symmetric matrix."""
+    waiting = similar.any(1)
+    roots, others = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+    while waiting.any():
+        root = int(np.argmax(waiting))
+        waiting[root] = False
+        front = np.array([root])
+        while len(front):
+            front = np.flatnonzero(similar[front].any(0) & waiting)
+            waiting[front] = False
+            roots.append(np.full(len(front), root))
+            others.append(front)
+    return np.concatenate(roots), np.concatenate(others)
+
+
+def tile_links(table: pa.Table) -> pa.Table:
+    """Links (a, b) between the similar texts of two tiles, or of one with itself."""
+    tile, low, high = (table.column(c).to_numpy() for c in ("tile", "low", "high"))
+    left, right = np.flatnonzero(tile == low), np.flatnonzero(tile == high)
+    similar = np.zeros((len(tile), len(tile)), bool)
+    similar[np.ix_(left, right)] = overlaps(TextBlock(table.column("text")), left, right) >= SIMILAR
+    np.fill_diagonal(similar, False)
+    ids = table.column("class_id").to_numpy()
+    a, b = (ids[x] for x in spanning_links(similar | similar.T))
+    return pa.table({"a": np.maximum(a, b), "b": np.minimum(a, b)}).filter(pa.array(a != b))
 
 
 def connected(edges: DataFrame) -> DataFrame:
@@ -163,54 +198,32 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     """``doc_id`` and ``group_id``, the smallest ``doc_id`` of its group of near duplicates (its own if it has none)."""
     sketches = _written(sketch(docs), "text-sketches")
     classes = sketches.where("bag is not null").groupBy("bag").agg(F.min("doc_id").alias("class_id"))
-    buckets = _shared_buckets(sketches.join(classes, (sketches.bag == classes.bag) & (sketches.doc_id == classes.class_id)))
-    ids = buckets.select(F.col("class_id").alias("doc_id")).distinct()
-    texts = _written(docs.select(F.col("doc_id").cast("long"), "text").join(ids, "doc_id", "left_semi"), "shared-texts")
-    groups = _linked_classes(texts, buckets)
+    firsts = sketches.join(classes, (sketches.bag == classes.bag) & (sketches.doc_id == classes.class_id))
+    groups = connected(_links(docs, _neighbourhoods(firsts.select("class_id", F.explode("bands").alias("key")))))
     return (sketches.select("doc_id", "bag").join(classes, "bag", "left")
             .join(groups, F.col("class_id") == F.col("node"), "left")
             .select("doc_id", F.coalesce("component", "class_id", "doc_id").alias("group_id")))
 
 
-def _shared_buckets(classes: DataFrame) -> DataFrame:
-    """``key``, ``class_id`` and ``weight`` of the buckets with several classes.
-
-    The weight is how many neighbours a class has over all its buckets. It is
-    largest for the text from which the others were made.
-    """
-    sized = classes.select("class_id", F.explode("bands").alias("key")).withColumn(
-        "size", F.count("*").over(Window.partitionBy("key")))
-    shared = _written(sized.where("size > 1"), "shared-buckets")
-    return shared.select("key", "class_id").join(shared.groupBy("class_id").agg(F.sum("size").alias("weight")), "class_id")
-
-
-def _linked_classes(texts: DataFrame, buckets: DataFrame) -> DataFrame:
-    """``node`` and ``component`` of all classes that are linked to others.
-
-    In every round each class is compared with its buckets' weightiest class
-    and with the next weightier one, where those are not in its group yet. So
-    a round costs two comparisons per class and bucket however large the
-    buckets are. The search ends when a round finds no link.
-    """
-    spark = texts.sparkSession
-    links = compared = spark.createDataFrame([], "a long, b long")
-    groups = spark.createDataFrame([], "node long, component long")
-    ordered = Window.partitionBy("key").orderBy(F.desc("weight"), "class_id")
-    while True:
-        members = buckets.join(groups, F.col("class_id") == F.col("node"), "left").select(
-            "key", "weight", "class_id", F.struct(F.col("class_id").alias("a"),
-                                                  F.coalesce("component", "class_id").alias("group_id")).alias("member"))
-        near = members.select("member", F.first("member").over(ordered).alias("first"),
-                              F.lag("member").over(ordered).alias("before"))
-        pairs = (near.select("member", F.explode(F.array("first", "before")).alias("other"))
-                 .where("member.group_id <> other.group_id")
-                 .select(F.least("member.a", "other.a").alias("a"), F.greatest("member.a", "other.a").alias("b")).distinct())
-        pairs = _written(pairs.join(compared, ["a", "b"], "left_anti"), "candidate-pairs")
-        found = _written(similar_pairs(texts, pairs), "links")
-        if found.isEmpty():
-            return groups
-        links, compared = links.unionByName(found), compared.unionByName(pairs)
-        groups = connected(links)
+def _neighbourhoods(buckets: DataFrame) -> DataFrame:
+    """``class_id`` and ``area`` of the classes that are tied to others by shared buckets."""
+    shared = buckets.groupBy("key").agg(F.min("class_id").alias("b"), F.count("*").alias("n")).where("n > 1")
+    tied = connected(buckets.join(shared, "key").where("class_id > b").select(F.col("class_id").alias("a"), "b").distinct())
+    return (tied.select(F.explode(F.array("node", "component")).alias("class_id"), F.col("component").alias("area"))
+            .distinct())
+
+
+def _links(docs: DataFrame, areas: DataFrame) -> DataFrame:
+    """Links (a, b) that tie together the similar texts of each neighbourhood."""
+    texts = _written(docs.select(F.col("doc_id").cast("long").alias("class_id"), F.col("text").cast("string"))
+                     .join(areas, "class_id"), "shared-texts")
+    weight = F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + ROW_BYTES)
+    large = texts.groupBy("area").agg(F.ceil(weight / TILE_BYTES).alias("tiles")).where("tiles > 1")
+    dealt = texts.join(large, "area", "left").withColumn("tiles", F.coalesce("tiles", F.lit(1)))
+    dealt = dealt.withColumn("tile", F.pmod(F.xxhash64("class_id"), "tiles"))
+    met = dealt.select("*", F.explode(F.sequence(F.lit(0).cast("long"), F.col("tiles") - 1)).alias("other")).select(
+        "area", F.least("tile", "other").alias("low"), F.greatest("tile", "other").alias("high"), "tile", "class_id", "text")
+    return met.groupBy("area", "low", "high").applyInArrow(tile_links, "a long, b long")
 
 
 def keep_one_of_each(docs: DataFrame) -> DataFrame:
