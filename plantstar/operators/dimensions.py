@@ -15,9 +15,6 @@ from plantstar.config import (CALENDAR_END, CALENDAR_START, FAILURE_TYPES, MILL_
 from plantstar.functions.columns import calendar_parts, hour_key, natural_id, ntz_literal, shift
 from plantstar.operators.ordering import with_sequence
 
-# Calendars up to this many hours are broadcast (about 100 years of hours).
-CALENDAR_BROADCAST_HOURS = 1_000_000
-
 
 def hours_between(start: dt.datetime, end: dt.datetime) -> int:
     """Number of whole hours from ``start`` to ``end``, both ends included."""
@@ -58,17 +55,9 @@ def calendar_for_ranges(spark: SparkSession, ranges: list[tuple[dt.datetime, dt.
     return out.dropDuplicates(["time_key"])
 
 
-def in_calendar(df: DataFrame, calendar: DataFrame, calendar_hours: int) -> DataFrame:
-    """Rows of ``df`` whose ``time_key`` is in the calendar (left semi join).
-
-    A calendar has one row per hour of its range, so its size is known from
-    its range; it is broadcast when that bound is small, and shuffled
-    otherwise.
-    """
-    cal = calendar.select("time_key")
-    if calendar_hours <= CALENDAR_BROADCAST_HOURS:
-        cal = F.broadcast(cal)
-    return df.join(cal, "time_key", "left_semi")
+def in_calendar(df: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Rows of ``df`` whose ``time_key`` is in the calendar."""
+    return df.join(calendar.select("time_key"), "time_key", "left_semi")
 
 
 def failure_types(spark: SparkSession) -> DataFrame:

@@ -113,7 +113,11 @@ def regime_clusters(points: DataFrame, features: list[str], k: int = 3, seed: in
     """
     # Lloyd iterations rescan the points many times: keep them cached instead of recomputing their lineage.
     vec = VectorAssembler(inputCols=features, outputCol="_f").transform(points).persist()
-    model = KMeans(k=k, seed=seed, tol=0.0, maxIter=300, featuresCol="_f", predictionCol="cluster").fit(vec)
+    kmeans, iterations = KMeans(k=k, seed=seed, tol=0.0, featuresCol="_f", predictionCol="cluster"), 300
+    model = kmeans.setMaxIter(iterations).fit(vec)
+    while model.summary.numIter == iterations:  # Not at rest yet: the same seed takes the same path, further.
+        iterations *= 2
+        model = kmeans.setMaxIter(iterations).fit(vec)
     assigned = model.transform(vec).drop("_f").withColumn("cluster", F.col("cluster").cast("int"))
     centroids = assigned.groupBy("cluster").agg(*[F.avg(c).alias(f"centroid_{c}") for c in features])
     # One row per cluster: k rows.

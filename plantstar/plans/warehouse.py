@@ -1,9 +1,9 @@
 """The warehouse: parquet tables under one root folder, and the jobs that fill it.
 
-Table ``name`` lives in ``<root>/<name>``. Dimensions are rewritten whole
-(after their new content is materialised, so a table is never overwritten
-while it is being read); facts are appended, or overwritten per source on a
-rerun so that a source's fact always holds exactly one load.
+Table ``name`` lives in ``<root>/<name>``; streams add a folder ``batch=<id>``
+for every batch, which is read together with what loads wrote. The equipment
+dimension only grows, so a key never changes. Facts are appended, or replaced
+per source on a rerun so that a source's fact always holds exactly one load.
 """
 
 from __future__ import annotations
@@ -16,8 +16,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plantstar.config import (CALENDAR_END, CALENDAR_START, DEFAULT_SENSOR_LIMIT, SOURCE_ORDER, SYNTHETIC_START,
-                              sensor_names)
+from plantstar.config import CALENDAR_END, CALENDAR_START, SOURCE_ORDER, SYNTHETIC_START
 from plantstar.operators.dimensions import (asset_sightings, build_dim_time, calendar_for_ranges, failure_types,
                                             register_equipment, registry_keys)
 from plantstar.operators.quality import sensor_text_rejects
@@ -58,41 +57,66 @@ class Warehouse:
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
+    def _folders(self, name: str = "") -> list[str]:
+        """Names of the folders below ``name``, without hidden ones."""
+        fs, jvm = self._fs()
+        path = jvm.org.apache.hadoop.fs.Path(self.path(name) if name else self.root)
+        if not fs.exists(path):
+            return []
+        names = [s.getPath().getName() for s in fs.listStatus(path) if s.isDirectory()]
+        return [n for n in names if not n.startswith(("_", "."))]
+
+    def _move(self, source: str, target: str) -> None:
+        fs, jvm = self._fs()
+        target_path = jvm.org.apache.hadoop.fs.Path(target)
+        fs.mkdirs(target_path.getParent())
+        if not fs.rename(jvm.org.apache.hadoop.fs.Path(source), target_path):
+            raise OSError(f"cannot move {source} to {target}")
+
+    def _settle(self, name: str) -> None:
+        """Put a complete new version of ``name`` in place; goes on where a stopped run left off."""
+        fs, jvm = self._fs()
+        P = jvm.org.apache.hadoop.fs.Path
+        if fs.exists(P(self.path(f"_next/{name}"))):
+            if fs.exists(P(self.path(name))):
+                self._move(self.path(name), self.path(f"_retired/{name}-{uuid.uuid4().hex[:8]}"))
+            self._move(self.path(f"_next/{name}"), self.path(name))
+
     def exists(self, name: str) -> bool:
+        self._settle(name)
         fs, jvm = self._fs()
         return fs.exists(jvm.org.apache.hadoop.fs.Path(self.path(name)))
 
     def tables(self) -> list[str]:
         """Names of the tables in the warehouse, sorted."""
-        fs, jvm = self._fs()
-        root = jvm.org.apache.hadoop.fs.Path(self.root)
-        if not fs.exists(root):
-            return []
-        names = [s.getPath().getName() for s in fs.listStatus(root) if s.isDirectory()]
-        return sorted(n for n in names if not n.startswith(("_", ".")))
+        for name in self._folders("_next"):
+            self._settle(name)
+        return sorted(self._folders())
 
     def rename(self, old: str, new: str) -> None:
-        fs, jvm = self._fs()
-        P = jvm.org.apache.hadoop.fs.Path
-        if fs.exists(P(self.path(old))) and not fs.exists(P(self.path(new))):
-            fs.rename(P(self.path(old)), P(self.path(new)))
+        if self.exists(old) and not self.exists(new):
+            self._move(self.path(old), self.path(new))
 
     def retire(self, name: str) -> None:
         """Take ``name`` out of the warehouse namespace, keeping its files under ``_retired``."""
-        fs, jvm = self._fs()
-        P = jvm.org.apache.hadoop.fs.Path
-        target = P(f"{self.root}/_retired/{name}-{uuid.uuid4().hex[:8]}")
-        fs.mkdirs(target.getParent())
-        fs.rename(P(self.path(name)), target)
+        self._settle(name)
+        self._move(self.path(name), self.path(f"_retired/{name}-{uuid.uuid4().hex[:8]}"))
 
     # -- reads and writes --
     def read(self, name: str) -> DataFrame:
+        """All rows of ``name``, whether loads or streams wrote them."""
+        self._settle(name)
+        streamed = any(n.startswith("batch=") for n in self._folders(name))
+        return self.spark.read.option("recursiveFileLookup", streamed).parquet(self.path(name))
+
+    def read_batches(self, name: str) -> DataFrame:
+        """Rows that streams wrote to ``name``, with the number of their ``batch``."""
         return self.spark.read.parquet(self.path(name))
 
     def create_empty(self, name: str, df: DataFrame) -> None:
         """Create ``name`` with ``df``'s columns and no rows, unless it exists."""
         if not self.exists(name):
-            df.limit(0).write.mode("overwrite").parquet(self.path(name))
+            self.overwrite(name, df.limit(0))
 
     def truncate(self, name: str) -> None:
         """Empty ``name`` but keep its columns."""
@@ -100,23 +124,22 @@ class Warehouse:
             self.overwrite(name, self.read(name).limit(0))
 
     def append(self, name: str, df: DataFrame) -> None:
+        self._settle(name)
         df.write.mode("append").parquet(self.path(name))
 
     def overwrite(self, name: str, df: DataFrame) -> None:
         """Replace ``name`` with ``df``; ``df`` may be derived from ``name`` itself.
 
-        The new content is written beside the table first and swapped in by
-        renames, so the table is written once and never read while it is
-        being replaced. The previous version is kept under ``_retired``.
+        The new content is written beside the table. One rename to ``_next``
+        makes it count: after a stop before it the old version stays, after a
+        stop behind it the next access puts the new one in place. The previous
+        version is kept under ``_retired``.
         """
-        if not self.exists(name):
-            df.write.mode("overwrite").parquet(self.path(name))
-            return
-        staging = f"{self.root}/_staging/{name}-{uuid.uuid4().hex[:8]}"
+        self._settle(name)
+        staging = self.path(f"_staging/{name}-{uuid.uuid4().hex[:8]}")
         df.write.parquet(staging)
-        self.retire(name)
-        fs, jvm = self._fs()
-        fs.rename(jvm.org.apache.hadoop.fs.Path(staging), jvm.org.apache.hadoop.fs.Path(self.path(name)))
+        self._move(staging, self.path(f"_next/{name}"))
+        self._settle(name)
 
     def overwrite_partitions(self, name: str, df: DataFrame, by: str) -> None:
         """Replace only the partitions of ``name`` (by column ``by``) that ``df`` holds."""
@@ -214,6 +237,15 @@ def sightings_of(raw: RawSources, sources: list[str]) -> DataFrame:
     return asset_sightings({s: read_raw(raw.spark, raw.root, READINGS[s]) for s in SOURCE_ORDER if s in sources})
 
 
+def add_equipment(wh: Warehouse, seen: DataFrame) -> None:
+    """Append the assets of ``seen`` that the equipment dimension lacks; rows it holds are never rewritten."""
+    known = wh.read("dim_equipment")
+    new = register_equipment(known, seen).join(known.select("equipment_key"), "equipment_key", "left_anti")
+    new = cut_lineage(new)
+    if not new.isEmpty():
+        wh.append("dim_equipment", new)
+
+
 def ensure_dimensions(wh: Warehouse, raw: RawSources, sources: list[str]) -> DataFrame:
     """Write the registry extended with ``sources``' assets, the calendar and the lookup.
 
@@ -222,9 +254,11 @@ def ensure_dimensions(wh: Warehouse, raw: RawSources, sources: list[str]) -> Dat
     the machine and pump files.
     """
     spark = wh.spark
-    base = wh.read("dim_equipment") if wh.exists("dim_equipment") else raw.registry
-    extended = register_equipment(base, sightings_of(raw, sources))
-    wh.overwrite("dim_equipment", extended)
+    seen = sightings_of(raw, sources)
+    if wh.exists("dim_equipment"):
+        add_equipment(wh, seen)
+    else:
+        wh.overwrite("dim_equipment", register_equipment(raw.registry, seen))
     ranges = [(CALENDAR_START, CALENDAR_END)]
     # Row counts come from the plain scans (parquet footers), not from the position-annotated frames.
     if "AI4I" in sources:
@@ -270,8 +304,7 @@ def load_source(wh: Warehouse, raw: RawSources, source: str, keys: DataFrame, re
         wh.overwrite(QUARANTINE_TABLE, loads.compressor_rejects(raw.compressor))
         reconcile_compressor(wh, raw, before)
     if source == "SCANIA":
-        loaded = sensor_names()[:DEFAULT_SENSOR_LIMIT]
-        wh.overwrite(SENSOR_REJECTS_TABLE, sensor_text_rejects(read_raw(raw.spark, raw.root, "fleet_readouts"), loaded))
+        wh.overwrite(SENSOR_REJECTS_TABLE, sensor_text_rejects(read_raw(raw.spark, raw.root, "fleet_readouts")))
 
 
 def reconcile_compressor(wh: Warehouse, raw: RawSources, fact_rows_before: int = 0) -> None:
@@ -336,7 +369,8 @@ def migrate_phase2(wh: Warehouse, retire: bool = False) -> DataFrame:
     The unified table is partitioned by source and rewritten per source, so a
     second run replaces rather than duplicates. Old facts are dropped only
     when ``retire`` is set and the audit's per-source counts equal the source
-    facts' counts. Returns the final inventory (table_name, row_count).
+    facts' counts; a run that was stopped while dropping them is finished by
+    the next one. Returns the final inventory (table_name, row_count).
     """
     spark = wh.spark
     wh.rename(LEGACY_FLEET_TABLE, FACT_TABLES["SCANIA"])
@@ -346,10 +380,10 @@ def migrate_phase2(wh: Warehouse, retire: bool = False) -> DataFrame:
     if len(present) == 3:
         unified = unify(wh.read(present["AI4I"]), wh.read(present["MetroPT3"]), wh.read(present["Pump"]))
         wh.overwrite_partitions(UNIFIED_TABLE, unified, "source_system")
+    if retire and present and wh.exists(UNIFIED_TABLE):
         audit = {r["source_system"]: r["row_count"] for r in migration_audit(wh.read(UNIFIED_TABLE)).collect()}
         facts = {s: wh.read(t).count() for s, t in present.items()}
-        reconciled = all(audit.get(s) == n for s, n in facts.items())
-        if retire and reconciled:
+        if all(audit.get(s, 0) == n for s, n in facts.items()):
             for t in present.values():
                 wh.retire(t)
     return wh.row_counts()

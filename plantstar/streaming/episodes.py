@@ -36,7 +36,7 @@ EPISODE_COLUMNS = ["pump_id", "start_ts", "end_ts", "readings"]
 def _batches(wh: Warehouse, table: str, before: int) -> DataFrame | None:
     if not wh.exists(table):
         return None
-    df = wh.read(table)
+    df = wh.read_batches(table)
     return df.where(F.col("batch") < before)
 
 
@@ -115,7 +115,7 @@ def current_episodes(wh: Warehouse) -> DataFrame:
     """Closed episodes plus the ones still open after the latest batch."""
     if not wh.exists("stream_rows"):
         return wh.spark.createDataFrame([], EPISODE_SCHEMA)
-    last = wh.read("stream_rows").agg(F.max("batch")).collect()[0][0]
+    last = wh.read_batches("stream_rows").agg(F.max("batch")).collect()[0][0]
     closed = wh.spark.read.schema(EPISODE_SCHEMA + ", batch int").parquet(wh.path("pump_episodes"))
     state = _state_of(wh, last)
     closed = closed.select(*EPISODE_COLUMNS)

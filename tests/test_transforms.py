@@ -44,7 +44,7 @@ def test_head_and_drop_unmapped(spark):
 def test_in_calendar_and_coverage(spark):
     cal = D.build_dim_time(spark, dt.datetime(2024, 1, 1), dt.datetime(2024, 1, 2, 23))
     df = spark.createDataFrame([(2024010105,), (2024010300,), (None,)], "time_key int")
-    assert [r[0] for r in D.in_calendar(df, cal, 48).collect()] == [2024010105]
+    assert [r[0] for r in D.in_calendar(df, cal).collect()] == [2024010105]
     cov = D.calendar_coverage(cal).collect()[0]
     assert (cov["total_hours"], cov["min_key"], cov["max_key"]) == (48, 2024010100, 2024010223)
 

@@ -7,7 +7,9 @@ from plantstar.config import SOURCE_ORDER
 from plantstar.plans.jobs import load_pump_fact
 from plantstar.plans.warehouse import (FACT_TABLES, LoadFailed, RawSources, Warehouse, append_new_readings, ensure_dimensions,
                                        load_all, load_source, migrate_phase2, reload_source)
+from plantstar.session import fresh_dir
 from plantstar.sources.raw import read_positioned, read_raw
+from plantstar.streaming.loads import compressor_load_stream
 
 
 def _bag(df, drop):
@@ -124,3 +126,48 @@ def test_redelivered_readings_add_nothing_after_labelling(spark, data_dir, tmp_p
     wh.overwrite(table, wh.read(table).withColumn("label_status", F.lit("failure")))
     append_new_readings(wh, batch, keys)
     assert wh.read(table).count() == before
+
+
+def test_a_stream_adds_to_a_loaded_fact(spark, data_dir):
+    root = f"{data_dir}/sf0.001"
+    wh = Warehouse.fresh(spark)
+    raw = RawSources(spark, root)
+    load_source(wh, raw, "MetroPT3", ensure_dimensions(wh, raw, ["MetroPT3"]))
+    loaded, columns = wh.read(FACT_TABLES["MetroPT3"]).count(), wh.read(FACT_TABLES["MetroPT3"]).columns
+    compressor_load_stream(spark, root, wh, fresh_dir(spark, "stream"))
+    both = wh.read(FACT_TABLES["MetroPT3"])
+    assert both.count() == 2 * loaded > 0 and both.columns == columns
+
+
+def test_a_replacement_survives_a_stop_at_any_rename(spark, monkeypatch):
+    """The table is whole after every stop, and nothing is registered anew."""
+    move = Warehouse._move
+    for stop in range(4):
+        wh = Warehouse.fresh(spark)
+        wh.overwrite("t", spark.range(2))
+        left = [stop]
+
+        def stopping(self, source, target, left=left):
+            if not left[0]:
+                raise KeyboardInterrupt
+            left[0] -= 1
+            move(self, source, target)
+
+        monkeypatch.setattr(Warehouse, "_move", stopping)
+        try:
+            wh.overwrite("t", spark.range(5))
+        except KeyboardInterrupt:
+            assert stop < 3
+        monkeypatch.setattr(Warehouse, "_move", move)
+        assert wh.tables() == ["t"] and wh.read("t").count() == (5 if stop else 2)
+
+
+def test_a_stopped_retirement_is_finished(spark, data_dir):
+    wh = Warehouse.fresh(spark)
+    load_all(wh, RawSources(spark, f"{data_dir}/sf0.001"))
+    migrate_phase2(wh)
+    assert wh.exists(FACT_TABLES["Pump"])
+    wh.retire(FACT_TABLES["AI4I"])
+    migrate_phase2(wh, retire=True)
+    left = wh.tables()
+    assert "fact_sensor_readings" in left and not {FACT_TABLES[s] for s in ("AI4I", "MetroPT3", "Pump")} & set(left)
