@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from plantstar.config import CALENDAR_END, CALENDAR_START
 from plantstar.functions.columns import trimmed_upper
 from plantstar.operators.sequences import prefix_max
 
@@ -58,34 +59,45 @@ def incident_intervals(incidents: DataFrame) -> DataFrame:
                             lo.alias("interval_start"), hi.alias("interval_end"), "failure_kind")
 
 
-def _covers(readings_ts: str = "event_ts") -> F.Column:
-    ts = F.col(readings_ts)
-    return (ts >= F.col("interval_start")) & (F.col("interval_end").isNull() | (ts <= F.col("interval_end")))
+def _by_day(intervals: DataFrame) -> DataFrame:
+    """Each interval once per day (``_day``) of the warehouse calendar that it touches."""
+    first, last = F.lit(CALENDAR_START.date()), F.lit(CALENDAR_END.date())
+    start = F.greatest(F.to_date("interval_start"), first)
+    end = F.least(F.coalesce(F.to_date("interval_end"), last), last)
+    return intervals.withColumn("_day", F.explode(F.when(start <= end, F.sequence(start, end))))
 
 
-def readings_in_incidents(readings: DataFrame, intervals: DataFrame) -> DataFrame:
-    """Pairs (reading, incident) where the reading lies inside an interval of its unit.
+def _inside(readings: DataFrame, intervals: DataFrame, how: str) -> DataFrame:
+    """Join readings to the intervals of their unit that they lie in.
 
-    Readings need ``unit_key`` and ``event_ts``. The join is an equi-join on
-    the unit plus a range condition. Incident reports are few per unit, so
-    each reading meets only its own unit's incidents; the incident side is
-    left to the planner's measured-size broadcast.
+    Readings need ``unit_key`` and an ``event_ts`` within the warehouse
+    calendar, as every loaded reading has. Unit and day are the join keys, so a
+    reading meets only the reports of its own day and a unit with a great many
+    readings spreads over many tasks.
     """
-    return readings.join(intervals.withColumnRenamed("unit_key", "_ikey"),
-                         (F.col("unit_key") == F.col("_ikey")) & _covers(), "inner").drop("_ikey")
+    ts = F.col("event_ts")
+    days = _by_day(intervals).withColumnRenamed("unit_key", "_unit")
+    inside = (ts >= F.col("interval_start")) & (F.col("interval_end").isNull() | (ts <= F.col("interval_end")))
+    return readings.join(days, (F.col("unit_key") == F.col("_unit")) & (F.to_date(ts) == F.col("_day")) & inside,
+                         how).drop("_unit", "_day")
+
+
+def readings_in_incidents(readings: DataFrame, intervals: DataFrame) -> DataFrame:
+    """Pairs (reading, incident) where the reading lies inside an interval of its unit."""
+    return _inside(readings, intervals, "inner")
 
 
 def label_incidents(readings: DataFrame, intervals: DataFrame, status_col: str = "label_status") -> DataFrame:
     """Set ``label_status`` to ``'failure'`` for readings inside any incident of their unit.
 
-    A semi-join marks each reading at most once, so overlapping incidents
-    never multiply rows. Readings need a unique ``_rid`` and ``unit_key``.
+    Incidents are merged into disjoint periods first, so a reading meets one
+    at most and rows never multiply.
     """
-    hits = readings_in_incidents(readings.select("_rid", "unit_key", "event_ts"), intervals).select("_rid")
-    flagged = hits.distinct().withColumn("_hit", F.lit(True))
-    return (readings.join(flagged, "_rid", "left")
-            .withColumn(status_col, F.when(F.col("_hit"), F.lit("failure")).otherwise(F.col(status_col)))
-            .drop("_hit"))
+    periods = merge_intervals(intervals).select(
+        F.col("unit_id").alias("unit_key"), F.col("period_start").alias("interval_start"),
+        F.col("period_end").alias("interval_end"))
+    status = F.when(F.col("interval_start").isNotNull(), F.lit("failure")).otherwise(F.col(status_col))
+    return _inside(readings, periods, "left").withColumn(status_col, status).drop("interval_start", "interval_end")
 
 
 def incident_coverage(readings: DataFrame, intervals: DataFrame) -> DataFrame:
@@ -107,14 +119,14 @@ def merge_intervals(intervals: DataFrame) -> DataFrame:
     Both running maxima use the block-split scan, so a unit with a great many
     reports still spreads over many tasks.
     """
-    far = F.lit("9999-12-31 23:59:59").cast("timestamp_ntz")
-    rows = (intervals.withColumn("_o", F.struct("interval_start", "incident_id"))
-            .withColumn("_end", F.coalesce(F.col("interval_end"), far)))
+    end = F.struct(F.col("interval_end").isNull().alias("open"), F.col("interval_end").alias("at"))
+    rows = intervals.withColumn("_o", F.struct("interval_start", "incident_id")).withColumn("_end", end)
     reach = prefix_max(rows, ["unit_key"], "_o", "_end", "_reach", include_current=False)
-    starts = reach.withColumn("_new", F.col("_reach").isNull() | (F.col("interval_start") > F.col("_reach")))
+    starts = reach.withColumn("_new", F.col("_reach").isNull()
+                              | (~F.col("_reach.open") & (F.col("interval_start") > F.col("_reach.at"))))
     marked = prefix_max(starts, ["unit_key"], "_o", F.when(F.col("_new"), F.col("_o")), "_period")
     merged = marked.groupBy("unit_key", "_period").agg(
         F.min("interval_start").alias("period_start"), F.max("_end").alias("_last"),
         F.count(F.lit(1)).alias("incidents"))
     return merged.select(F.col("unit_key").alias("unit_id"), "period_start",
-                         F.when(F.col("_last") != far, F.col("_last")).alias("period_end"), "incidents")
+                         F.when(~F.col("_last.open"), F.col("_last.at")).alias("period_end"), "incidents")

@@ -7,6 +7,8 @@ it. Every check is one aggregation or anti join per table, run in parallel.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -60,20 +62,37 @@ def registry_natural_keys(registry: DataFrame) -> list[tuple[str, DataFrame, lis
     return out
 
 
-def check_foreign_keys(checks: list[tuple[str, DataFrame, str, DataFrame, str]]) -> DataFrame:
+@dataclass(frozen=True)
+class Reference:
+    """Every value of ``child.column`` must be one of ``parent.parent_column``.
+
+    ``shown`` is what names a missing value to a reader, such as an asset's own
+    id in place of a generated key; the value itself by default.
+    """
+
+    name: str
+    child: DataFrame
+    column: str
+    parent: DataFrame
+    parent_column: str
+    shown: Column | None = None
+
+
+def check_foreign_keys(references: list[Reference]) -> DataFrame:
     """(check_name, orphan_value, orphan_rows) for child values missing from their parent.
 
-    Each check is (name, child, child column, parent, parent column). Child
-    values are counted per value first, so the anti join sees one row per
-    distinct value rather than one per child row.
+    Child values are counted per value first, so the anti join sees one row
+    per distinct value rather than one per child row. NULLs are not orphans.
     """
     parts = []
-    for name, child, ccol, parent, pcol in checks:
-        counted = (child.where(F.col(ccol).isNotNull()).groupBy(F.col(ccol).alias("_v"))
+    for ref in references:
+        value = F.col(ref.column)
+        shown = value if ref.shown is None else ref.shown
+        counted = (ref.child.where(value.isNotNull()).groupBy(value.alias("_v"), shown.cast("string").alias("orphan_value"))
                    .agg(F.count(F.lit(1)).alias("orphan_rows")))
-        keys = parent.select(F.col(pcol).alias("_v")).where(F.col("_v").isNotNull()).distinct()
+        keys = ref.parent.select(F.col(ref.parent_column).alias("_v")).where(F.col("_v").isNotNull()).distinct()
         parts.append(counted.join(keys, "_v", "left_anti").select(
-            F.lit(name).alias("check_name"), F.col("_v").cast("string").alias("orphan_value"), "orphan_rows"))
+            F.lit(ref.name).alias("check_name"), "orphan_value", "orphan_rows"))
     return _union(parts)
 
 

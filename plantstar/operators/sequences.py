@@ -12,6 +12,8 @@ block), which is itself processed with a window per asset over its blocks.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -101,24 +103,38 @@ def rolling_mean(df: DataFrame, keys: list[str], order: str, value: str, rows: i
             .where(~F.col("_ctx")).drop("_chunk", "_ctx", "_rank"))
 
 
-def prefix_max(df: DataFrame, keys: list[str], order: str, value: str | F.Column, name: str,
-               include_current: bool = True) -> DataFrame:
-    """Add ``name``: the greatest ``value`` over the key's rows up to this one in ``order``.
+def _prefix(df: DataFrame, keys: list[str], order: str, value: str | F.Column, name: str, include_current: bool,
+            fold: Callable[[str], F.Column], join: Callable[[str, str], F.Column]) -> DataFrame:
+    """Add ``name``: ``fold`` of ``value`` over the key's rows up to each row in ``order``.
 
-    With ``include_current`` false only strictly earlier rows count. Taken
-    within blocks and carried across blocks with a window per key over the
-    per-block maxima.
+    Taken within blocks and carried across blocks with a window per key over
+    the per-block results; ``join`` puts the two together.
     """
     v = F.col(value) if isinstance(value, str) else value
     blocked = with_blocks(df.withColumn("_v", v), keys, [order])
     upper = Window.currentRow if include_current else -1
     w = _block_window(keys, [order]).rowsBetween(Window.unboundedPreceding, upper)
-    local = blocked.withColumn("_run", F.max("_v").over(w))
-    block_max = blocked.groupBy(*keys, BLOCK).agg(F.max("_v").alias("_bmax"))
-    before = block_max.select(*keys, BLOCK, F.max("_bmax").over(
+    local = blocked.withColumn("_run", fold("_v").over(w))
+    per_block = blocked.groupBy(*keys, BLOCK).agg(fold("_v").alias("_all"))
+    before = per_block.select(*keys, BLOCK, fold("_all").over(
         Window.partitionBy(*keys).orderBy(BLOCK).rowsBetween(Window.unboundedPreceding, -1)).alias("_prior"))
     return (local.join(before, [*keys, BLOCK], "left")
-            .withColumn(name, F.greatest("_run", "_prior")).drop("_run", "_prior", "_v", BLOCK))
+            .withColumn(name, join("_run", "_prior")).drop("_run", "_prior", "_v", BLOCK))
+
+
+def prefix_max(df: DataFrame, keys: list[str], order: str, value: str | F.Column, name: str,
+               include_current: bool = True) -> DataFrame:
+    """Add ``name``: the greatest ``value`` over the key's rows up to this one in ``order``.
+
+    With ``include_current`` false only strictly earlier rows count.
+    """
+    return _prefix(df, keys, order, value, name, include_current, F.max, F.greatest)
+
+
+def prefix_sum(df: DataFrame, keys: list[str], order: str, value: str | F.Column, name: str) -> DataFrame:
+    """Add ``name``: the sum of ``value`` over the key's rows up to and including this one in ``order``."""
+    return _prefix(df, keys, order, value, name, True, F.sum,
+                   lambda run, prior: F.coalesce(run, F.lit(0)) + F.coalesce(prior, F.lit(0)))
 
 
 def late_rows(df: DataFrame, keys: list[str], order: str, ts: str) -> DataFrame:

@@ -20,6 +20,7 @@ from plantstar.operators.dimensions import (calendar_for_ranges, find_equipment
                                             register, registry_keys, sightings)
 from plantstar.operators.ordering import with_sequence
 from plantstar.plans import loads
+from plantstar.plans.integrity import fact_references
 from plantstar.plans.unify import (UNIFIED_COLUMNS, failure_type_counts as type_counts_of, migration_audit as audit_of,
                                    unify)
 from plantstar.plans.warehouse import (FACT_TABLES, QUARANTINE_TABLE, LoadFailed, RawSources, Warehouse, check_source,
@@ -274,22 +275,15 @@ def check_unique_keys(spark: SparkSession, root: str) -> DataFrame:
     ])
 
 
-def check_foreign_keys(spark: SparkSession, root: str) -> DataFrame:
-    """Fact rows without an equipment or hour row, and labels of vehicles without readouts."""
-    raw = RawSources(spark, root)
-    registry = register(raw.registry, sightings_of(raw, SOURCE_ORDER))
-    keys = registry_keys(registry)
-    mill = loads.mill_fact(read_positioned(spark, root, "mill_readings"), keys)
-    pump = loads.pump_fact(read_positioned(spark, root, "pump_readings"), keys)
-    calendar = calendar_for_ranges(spark, [(CALENDAR_START, CALENDAR_END)])
+def missing_parents(spark: SparkSession, root: str, wh: Warehouse, equipment: DataFrame,
+                    calendar: DataFrame) -> DataFrame:
+    """Machine and pump fact rows whose equipment or hour is missing, and labels of vehicles without readouts."""
+    facts = {t: wh.read(t) for t in (FACT_TABLES["AI4I"], FACT_TABLES["Pump"])}
     readouts = read_raw(spark, root, "fleet_readouts")
     return quality.check_foreign_keys([
-        ("fact_ai4i.equipment_key", mill, "equipment_key", registry, "equipment_key"),
-        ("fact_ai4i.time_key", mill, "time_key", calendar, "time_key"),
-        ("fact_pump.equipment_key", pump, "equipment_key", registry, "equipment_key"),
-        ("fact_pump.time_key", pump, "time_key", calendar, "time_key"),
-        ("fleet_labels.vehicle_id", read_raw(spark, root, "fleet_labels"), "vehicle_id", readouts, "vehicle_id"),
-        ("fleet_tte.vehicle_id", read_raw(spark, root, "fleet_tte"), "vehicle_id", readouts, "vehicle_id"),
+        *fact_references(facts, equipment, calendar),
+        *(quality.Reference(f"{t}.vehicle_id", read_raw(spark, root, t), "vehicle_id", readouts, "vehicle_id")
+          for t in ("fleet_labels", "fleet_tte")),
     ])
 
 
@@ -417,12 +411,10 @@ def incident_labels(spark: SparkSession, root: str) -> DataFrame:
     """Load the compressor fact, then mark readings inside an incident of their unit as failures."""
     wh = Warehouse.fresh(spark)
     raw = RawSources(spark, root)
-    keys = ensure_dimensions(wh, raw, SOURCE_ORDER)
-    load_source(wh, raw, "MetroPT3", keys)
-    fact = wh.read(FACT_TABLES["MetroPT3"]).withColumn("unit_key", trimmed_upper("unit_id")).withColumn(
-        "_rid", F.col("metro_measurement_id"))
+    load_source(wh, raw, "MetroPT3", ensure_dimensions(wh, raw, ["MetroPT3"]))
+    fact = wh.read(FACT_TABLES["MetroPT3"]).withColumn("unit_key", trimmed_upper("unit_id"))
     intervals = labels.incident_intervals(read_raw(spark, root, "unit_incidents"))
-    updated = labels.label_incidents(fact, intervals).drop("unit_key", "_rid")
+    updated = labels.label_incidents(fact, intervals).drop("unit_key")
     wh.overwrite(FACT_TABLES["MetroPT3"], updated)
     return wh.read(FACT_TABLES["MetroPT3"]).select("unit_id", "event_ts", "time_key", "label_status")
 

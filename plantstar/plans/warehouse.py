@@ -21,18 +21,21 @@ from plantstar.operators.dimensions import (asset_sightings, build_dim_time, cal
                                             register_equipment, registry_keys)
 from plantstar.operators.quality import sensor_text_rejects
 from plantstar.plans import loads
+from plantstar.plans.integrity import violations
 from plantstar.plans.unify import migration_audit, unify
 from plantstar.session import cut_lineage, fresh_dir
 from plantstar.sources.raw import read_positioned, read_raw
 
 # Warehouse table per source fact.
-FACT_TABLES = {"AI4I": "fact_ai4i", "SCANIA": "fact_fleet_events", "MetroPT3": "fact_metropt3", "Pump": "fact_pump"}
-LEGACY_FLEET_TABLE = "fact_scania"
+FACT_TABLES = {"AI4I": "fact_ai4i", "SCANIA": "fact_scania", "MetroPT3": "fact_metropt3", "Pump": "fact_pump"}
+# The migration to the unified table gives the truck fact this name.
+FLEET_EVENTS_TABLE = "fact_fleet_events"
 UNIFIED_TABLE = "fact_sensor_readings"
 QUARANTINE_TABLE = "quarantine_metropt3"
 # YYYYMMDDHH keys are 32-bit integers, so this is the last hour that has one.
 LAST_HOUR_KEY_TIME = dt.datetime(2147, 12, 31, 23)
 SENSOR_REJECTS_TABLE = "fleet_sensor_rejects"
+VIOLATIONS_TABLE = "integrity_violations"
 DIMENSIONS = ["dim_equipment", "dim_time", "dim_failure_type"]
 
 
@@ -277,6 +280,11 @@ def ensure_dimensions(wh: Warehouse, raw: RawSources, sources: list[str]) -> Dat
     return registry_keys(wh.read("dim_equipment"))
 
 
+def fact_table(wh: Warehouse, source: str) -> str:
+    """The table that holds a source's fact; the migration renames that of the trucks."""
+    return FLEET_EVENTS_TABLE if source == "SCANIA" and wh.exists(FLEET_EVENTS_TABLE) else FACT_TABLES[source]
+
+
 def source_fact(raw: RawSources, keys: DataFrame, source: str) -> DataFrame:
     """Fact rows of one source built from its raw table."""
     if source == "AI4I":
@@ -294,7 +302,7 @@ def load_source(wh: Warehouse, raw: RawSources, source: str, keys: DataFrame, re
     The compressor load also quarantines its rejected readings.
     """
     fact = source_fact(raw, keys, source)
-    table = FACT_TABLES[source]
+    table = fact_table(wh, source)
     before = wh.read(table).count() if wh.exists(table) and not replace else 0
     if replace:
         wh.overwrite(table, fact)
@@ -325,8 +333,9 @@ def load_all(wh: Warehouse, raw: RawSources, sources: list[str] | None = None,
     """Run the whole load and return its status rows (kind, item, value).
 
     Dimensions first, then machine, trucks, compressors and pumps, each
-    replacing its own fact. A failing source does not stop the others; after
-    writing the rest the job raises ``LoadFailed`` (unless ``fail_on_error``
+    replacing its own fact. What breaks a declared constraint is then listed in
+    ``integrity_violations``; such rows stay. A failing source does not stop the
+    others; after writing the rest the job raises ``LoadFailed`` (unless ``fail_on_error``
     is false, when the errors are only reported in the status as kind
     ``'error'``).
     """
@@ -344,6 +353,8 @@ def load_all(wh: Warehouse, raw: RawSources, sources: list[str] | None = None,
             load_source(wh, raw, source, keys)
         except Exception as exc:  # each source is isolated; the run fails at the end
             errors[source] = exc
+    if keys is not None:
+        wh.overwrite(VIOLATIONS_TABLE, violations({n: wh.read(n) for n in loaded_tables(wh)}))
     status = load_status(wh)
     if errors and fail_on_error:
         raise LoadFailed(f"sources failed to load: {sorted(errors)}") from next(iter(errors.values()))
@@ -353,10 +364,14 @@ def load_all(wh: Warehouse, raw: RawSources, sources: list[str] | None = None,
     return status
 
 
+def loaded_tables(wh: Warehouse) -> list[str]:
+    """Names of the dimensions and facts that are there."""
+    return [n for n in [*DIMENSIONS, *(fact_table(wh, s) for s in FACT_TABLES)] if wh.exists(n)]
+
+
 def load_status(wh: Warehouse) -> DataFrame:
     """Row counts of the warehouse tables and assets per source in the dimension."""
-    names = [n for n in [*DIMENSIONS, *FACT_TABLES.values()] if wh.exists(n)]
-    rows = wh.row_counts(names).select(F.lit("rows").alias("kind"), F.col("table_name").alias("item"),
+    rows = wh.row_counts(loaded_tables(wh)).select(F.lit("rows").alias("kind"), F.col("table_name").alias("item"),
                                        F.col("row_count").alias("value"))
     assets = (wh.read("dim_equipment").groupBy("source_system").agg(F.count(F.lit(1)).alias("value"))
               .select(F.lit("assets").alias("kind"), F.col("source_system").alias("item"), "value"))
@@ -373,7 +388,7 @@ def migrate_phase2(wh: Warehouse, retire: bool = False) -> DataFrame:
     the next one. Returns the final inventory (table_name, row_count).
     """
     spark = wh.spark
-    wh.rename(LEGACY_FLEET_TABLE, FACT_TABLES["SCANIA"])
+    wh.rename(FACT_TABLES["SCANIA"], FLEET_EVENTS_TABLE)
     if not wh.exists("dim_failure_type"):
         wh.overwrite("dim_failure_type", failure_types(spark))
     present = {s: FACT_TABLES[s] for s in ["AI4I", "MetroPT3", "Pump"] if wh.exists(FACT_TABLES[s])}
@@ -397,7 +412,7 @@ def reload_source(wh: Warehouse, raw: RawSources, source: str) -> DataFrame:
     """
     keys = ensure_dimensions(wh, raw, SOURCE_ORDER)
     load_source(wh, raw, source, keys, replace=True)
-    return wh.read(FACT_TABLES[source])
+    return wh.read(fact_table(wh, source))
 
 
 def append_new_readings(wh: Warehouse, batch: DataFrame, keys: DataFrame) -> None:

@@ -43,6 +43,8 @@ RAW_SCHEMAS: dict[str, T.StructType] = {
                            "pressure_switch", "oil_level", "caudal_impulses"]]),
     "unit_incidents": _schema(("incident_id", L), ("unit_id", S), ("start_ts", TS), ("end_ts", TS),
                               ("failure_kind", S), ("report_text", S)),
+    "depot_incidents": _schema(("incident_id", L), ("unit_id", S), ("start_ts", TS), ("end_ts", TS),
+                               ("failure_kind", S), ("report_text", S)),
     "pump_readings": _schema(("pump_id", L), *[(c, D) for c in ["temperature", "vibration", "pressure",
                                                                  "flow_rate", "rpm", "operational_hours"]],
                              ("maintenance_flag", L)),
