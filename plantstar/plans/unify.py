@@ -17,7 +17,7 @@ UNIFIED_COLUMNS = ["measurement_id", "equipment_key", "time_key", "source_system
                    "pressure_bar", "rpm", "vibration", "current_amps", "torque_nm", "tool_wear_min", "label_binary",
                    "failure_type", "ingested_at"]
 
-_MEASURES = ["temperature_celsius", "pressure_bar", "rpm", "vibration", "current_amps", "torque_nm", "tool_wear_min"]
+MEASURES = ["temperature_celsius", "pressure_bar", "rpm", "vibration", "current_amps", "torque_nm", "tool_wear_min"]
 
 # Measurement ids of the unified table keep each source's own id in the low
 # bits and the source's number above them, so they are distinct without a
@@ -28,7 +28,7 @@ _SOURCE_BITS = 48
 def _conform(df: DataFrame, source_no: int, id_col: str, values: dict[str, F.Column]) -> DataFrame:
     cols = [(F.lit(source_no).cast("long") * F.lit(1 << _SOURCE_BITS) + F.col(id_col)).alias("measurement_id"),
             F.col("equipment_key").cast("int").alias("equipment_key"), F.col("time_key").cast("int").alias("time_key")]
-    for name in ["source_system", *_MEASURES]:
+    for name in ["source_system", *MEASURES]:
         cols.append(values.get(name, F.lit(None).cast("double")).alias(name))
     cols += [values["label_binary"].cast("int").alias("label_binary"),
              values.get("failure_type", F.lit(None).cast("string")).alias("failure_type"),
