@@ -7,10 +7,10 @@ escape (as likely as the number of different bytes seen there suggests) and
 looks at the next shorter one, leaving out the bytes already ruled out. The
 last resort is an even chance for all bytes never seen at all.
 
-All training texts are counted. Contexts and words rarer than one in
-2**20 of what was counted are not shared with every task, so what is broadcast
-has a fixed bound at any corpus size: rare contexts leave their predictions to
-shorter ones, and rare words get their exact counts by a join.
+All training texts are counted, and every count takes part in the scores. Grams
+(a byte with its context) and words that make up at least one in 2**20 of what
+was counted are shared with every task, so what is broadcast has a fixed bound
+at any corpus size. The others are looked up in the full counts by a join.
 
 Words are told apart by 64-bit hashes. A null or empty text is one end mark.
 """
@@ -29,6 +29,7 @@ from plantstar.llm.blocks import TextBlock, text_slices
 from plantstar.session import fresh_dir
 
 CONTEXT = 4
+SHORT = 2  # Grams with so many bytes of context are few enough to share them all.
 SHARE = 2.0**-20
 END_MARK = 10
 END_WORD = 0
@@ -95,11 +96,15 @@ def count_corpus(docs: DataFrame) -> DataFrame:
 
 
 class ByteModel:
-    """Log probabilities of byte grams from the counts of grams with 0 to CONTEXT bytes of context."""
+    """Log probabilities of byte grams from the counts of grams with 0, 1, 2 ... bytes of context.
 
-    def __init__(self, counts: list[tuple[np.ndarray, np.ndarray]]):
-        self.orders = []
-        for order, (grams, n) in enumerate(counts):
+    ``shorter`` is a model of the first orders, which ``counts`` continues. For
+    the contexts that are asked for, the counts must be complete.
+    """
+
+    def __init__(self, counts: list[tuple[np.ndarray, np.ndarray]], shorter: ByteModel | None = None):
+        self.orders = list(shorter.orders) if shorter else []
+        for order, (grams, n) in enumerate(counts, len(self.orders)):
             contexts, first = np.unique(grams >> np.uint64(8), return_index=True)
             kinds = np.diff(np.append(first, len(grams)))
             total = np.add.reduceat(n, first) if len(first) else n
@@ -133,23 +138,65 @@ def _mask(order: int) -> np.uint64:
     return np.uint64((1 << 8 * (order + 1)) - 1)
 
 
-def byte_model(counts: DataFrame) -> ByteModel:
-    """The model of a table from ``count_corpus``, from its grams that are not too rare."""
+def _grams(counts: DataFrame, order: int) -> DataFrame:
+    """``gram`` and ``n`` of all grams with ``order`` bytes of context."""
     grams = counts.where(F.col("kind") == CONTEXT)
-    shorter = F.array(*(F.struct(F.lit(order).alias("order"), F.col("key").bitwiseAND(int(_mask(order))).alias("gram"))
-                        for order in range(CONTEXT + 1)))
-    total = grams.agg(F.sum("n")).first()[0] or 0
-    # At most 1 / SHARE grams of each order have this share of all occurrences.
-    kept = (grams.select("n", F.inline(shorter)).groupBy("order", "gram").agg(F.sum("n").alias("n"))
-            .where(F.col("n") >= F.lit(total * SHARE)).toArrow())
-    order, gram, n = (kept[name].to_numpy() for name in ("order", "gram", "n"))
+    if order == CONTEXT:
+        return grams.select(F.col("key").alias("gram"), "n")
+    return grams.groupBy(F.col("key").bitwiseAND(int(_mask(order))).alias("gram")).agg(F.sum("n").alias("n"))
+
+
+def _by_context(counts: DataFrame, order: int) -> DataFrame:
+    """``context`` and ``grams``, its at most 256 continuations (gram, n)."""
+    return (_grams(counts, order).groupBy(F.shiftright("gram", 8).alias("context"))
+            .agg(F.collect_list(F.struct("gram", "n")).alias("grams")))
+
+
+def byte_model(counts: DataFrame, longest: int = CONTEXT) -> ByteModel:
+    """The model of a table from ``count_corpus`` with contexts of up to ``longest`` bytes, held in memory as a whole."""
     tables = []
-    for k in range(CONTEXT + 1):
-        keys, values = gram[order == k].astype(np.uint64), n[order == k]
-        tables.append((np.sort(keys), values[np.argsort(keys)]))
+    for order in range(longest + 1):
+        table = _grams(counts, order).toArrow()
+        grams, n = table["gram"].to_numpy().astype(np.uint64), table["n"].to_numpy()
+        tables.append((np.sort(grams), n[np.argsort(grams)]))
     return ByteModel(tables)
 
 
+def known_chances(counts: DataFrame) -> DataFrame:
+    """``key``, ``n`` and log10 ``chance`` of every gram that was counted: its context predicts it without an escape."""
+    size = F.aggregate("grams", F.lit(0).cast("long"), lambda total, g: total + g.n + 1)
+    return (_by_context(counts, CONTEXT).select(size.alias("size"), F.inline("grams"))
+            .select(F.col("gram").alias("key"), "n", F.log10(F.col("n") / F.col("size")).alias("chance")))
+
+
+def new_chances(keys: DataFrame, counts: DataFrame) -> DataFrame:
+    """``key`` and log10 ``chance`` of grams that were never counted, from all continuations of their contexts."""
+    orders = range(SHORT + 1, CONTEXT + 1)
+    for order in orders:
+        found = _by_context(counts, order).withColumnRenamed("grams", f"grams_{order}")
+        context = F.shiftright("key", 8).bitwiseAND(int(_mask(order - 1)))
+        keys = keys.join(found, context == F.col("context"), "left").drop("context")
+    shared = keys.sparkSession.sparkContext.broadcast(byte_model(counts, SHORT))
+
+    def rate(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            tables = []
+            for order in orders:
+                found = batch.column(f"grams_{order}").flatten()
+                grams, first = np.unique(found.field("gram").to_numpy().astype(np.uint64), return_index=True)
+                tables.append((grams, found.field("n").to_numpy()[first]))
+            chance = ByteModel(tables, shared.value).log10(batch.column("key").to_numpy().astype(np.uint64))
+            yield pa.RecordBatch.from_arrays([batch.column("key"), pa.array(chance)], ["key", "chance"])
+
+    return keys.mapInArrow(rate, "key long, chance double")
+
+
+def _shared(frequent: pa.Table, value: str) -> tuple[np.ndarray, np.ndarray]:
+    keys = frequent["key"].to_numpy().view(np.uint64)
+    order = np.argsort(keys)
+    return keys[order], frequent[value].to_numpy()[order]
+
+
 def score(docs: DataFrame, training: DataFrame) -> DataFrame:
     """Per document of ``docs``: tokens, those known from ``training``, and the log10 probability by either model."""
     spark = docs.sparkSession
@@ -158,47 +205,61 @@ def score(docs: DataFrame, training: DataFrame) -> DataFrame:
     counts = spark.read.schema("key long, n long, kind long").parquet(table)
     words = counts.where(F.col("kind") == WORDS).select("key", "n")
     n_tokens, n_words = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    # At most 1 / SHARE words have this share of all tokens.
-    frequent = words.where(F.col("n") >= n_tokens * SHARE).toArrow()
-    keys = frequent["key"].to_numpy().view(np.uint64)
-    order = np.argsort(keys)
-    shared = spark.sparkContext.broadcast((byte_model(counts), keys[order], frequent["n"].to_numpy()[order]))
+    n_bytes = counts.where(F.col("kind") == CONTEXT).agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
+    grams = known_chances(counts)
+    # At most 1 / SHARE words have this share of all tokens, and as many grams of all bytes.
+    shared = spark.sparkContext.broadcast((
+        *_shared(grams.where(F.col("n") >= n_bytes * SHARE).toArrow(), "chance"),
+        *_shared(words.where(F.col("n") >= n_tokens * SHARE).toArrow(), "n")))
 
     def rate(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model, common, common_n = shared.value
+        common_grams, chances, common, common_n = shared.value
         number = TaskContext.get().partitionId() << 40
+
+        def lists(keys: np.ndarray, rows: np.ndarray, block: TextBlock) -> pa.Array:
+            ends = np.concatenate(([0], np.cumsum(block.tally(rows)))).astype(np.int32)
+            return pa.ListArray.from_arrays(ends, keys[np.argsort(rows, kind="stable")].view(np.int64))
+
         for batch in text_slices(batches):
             block = TextBlock(batch.column("text"), small_letters=True)
             grams, gram_rows = byte_grams(block)
             distinct, which = np.unique(grams, return_inverse=True)
-            chance = np.bincount(gram_rows, model.log10(distinct)[which], block.rows)
+            at = find(distinct, common_grams)[which]
+            usual = at >= 0
+            chance = np.bincount(gram_rows[usual], chances[at[usual]], block.rows)
             tokens = np.concatenate((block.word_hashes, np.full(block.rows, END_WORD, np.uint64)))
             rows = np.concatenate((block.words[2], np.arange(block.rows)))
             at = find(tokens, common)
             known = at >= 0
             logs = np.bincount(rows[known], np.log10(common_n[at[known]] + 1.0), block.rows)
-            others = tokens[~known][np.argsort(rows[~known], kind="stable")]
-            ends = np.concatenate(([0], np.cumsum(block.tally(rows[~known])))).astype(np.int32)
             yield pa.RecordBatch.from_arrays(
                 [pa.array(number + np.arange(block.rows)), batch.column("doc_id"), pa.array(block.tally(rows)),
-                 pa.array(block.tally(rows[known])), pa.array(logs), pa.array(chance), pa.ListArray.from_arrays(ends, others.view(np.int64))],
-                ["row", "doc_id", "n_tokens", "n_common", "common_logs", "score", "others"])
+                 pa.array(block.tally(rows[known])), pa.array(logs, pa.float64()), pa.array(chance, pa.float64()),
+                 lists(tokens[~known], rows[~known], block), lists(grams[~usual], gram_rows[~usual], block)],
+                ["row", "doc_id", "n_tokens", "n_common", "common_logs", "common_chance", "others", "other_grams"])
             number += block.rows
 
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     rated_table = fresh_dir(spark, "rated-documents")
-    texts.mapInArrow(rate, "row long, doc_id long, n_tokens long, n_common long, common_logs double, score double, "
-                           "others array<long>").write.parquet(rated_table)
+    texts.mapInArrow(rate, "row long, doc_id long, n_tokens long, n_common long, common_logs double, common_chance double, "
+                           "others array<long>, other_grams array<long>").write.parquet(rated_table)
     rated = spark.read.parquet(rated_table)
-    rare = (rated.select("row", F.explode("others").alias("key"))
-            .join(words.where(F.col("n") < n_tokens * SHARE), "key")
-            .groupBy("row").agg(F.count("*").alias("n_rare"), F.sum(F.log10(F.col("n") + 1)).alias("rare_logs")))
+    rare_words = (rated.select("row", F.explode("others").alias("key"))
+                  .join(words.where(F.col("n") < n_tokens * SHARE), "key")
+                  .select("row", F.lit(1).alias("known"), F.log10(F.col("n") + 1).alias("logs"), F.lit(0.0).alias("chance")))
+    other_grams = rated.select("row", F.explode("other_grams").alias("key"))
+    rare = grams.where(F.col("n") < n_bytes * SHARE).select("key", "chance")
+    new = other_grams.select("key").distinct().join(rare, "key", "left_anti")
+    rare_grams = (other_grams.join(rare.unionByName(new_chances(new, counts)), "key")
+                  .select("row", F.lit(0).alias("known"), F.lit(0.0).alias("logs"), "chance"))
+    others = rare_words.unionByName(rare_grams).groupBy("row").agg(
+        F.sum("known").alias("n_rare"), F.sum("logs").alias("rare_logs"), F.sum("chance").alias("rare_chance"))
     each = float(np.log10(n_tokens + n_words + 1))
-    return rated.join(rare, "row", "left").select(
+    return rated.join(others, "row", "left").select(
         "doc_id", "n_tokens", (F.col("n_common") + F.coalesce("n_rare", F.lit(0))).alias("n_known"),
         F.lit(n_tokens).cast("long").alias("train_tokens"),
         (F.col("common_logs") + F.coalesce("rare_logs", F.lit(0.0)) - F.col("n_tokens") * F.lit(each)).alias("base_score"),
-        "score")
+        (F.col("common_chance") + F.coalesce("rare_chance", F.lit(0.0))).alias("score"))
 
 
 def scored_texts(spark: SparkSession, folder: str) -> DataFrame:
