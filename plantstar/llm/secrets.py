@@ -56,6 +56,13 @@ class Rule:
         return [m.span() for m in self.regex.finditer(text) if m.end(self.group) - m.start(self.group) >= self.least]
 
 
+#: From the BEGIN line of a private key to its END line. Where that is missing, to the end of the body: runs of 16 or
+#: more base64 characters and one last run of any length, with white space, quotes or escaped line ends between them.
+_GAP = r"""(?:\\[nrt]|[\s\\"'`,>#*|]|\+(?=\s))*+"""
+PRIVATE_KEY = (r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----"
+               r"(?:(?:(?!-----BEGIN )[\s\S])*?-----END [A-Z ]{0,20}PRIVATE KEY-----"
+               rf"|(?:{_GAP}(?:Proc-Type|DEK-Info):\s?\S+)*(?:(?:{_GAP}[A-Za-z0-9+/=]{{16,}}+)+(?:{_GAP}[A-Za-z0-9+/=]+)?)?)")
+
 #: The first three are the base kinds whose spans are also reported apart.
 BASE = (
     Rule("assign", r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
@@ -64,7 +71,7 @@ BASE = (
     Rule("hex", r"[0-9a-f]+", least=24),
 )
 RULES = BASE + (
-    Rule("private_key", r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----"),
+    Rule("private_key", PRIVATE_KEY),
     Rule("repository_token", r"gh[pousr]_[A-Za-z0-9]{36,}"),
     Rule("chat_token", r"xox[abprs]-[A-Za-z0-9-]{20,}"),
     Rule("cloud_key", r"AIza[A-Za-z0-9_-]{35}"),
