@@ -70,8 +70,10 @@ def segments(block: TextBlock, unit: Unit) -> tuple[np.ndarray, ...]:
 def repeated_segments(docs: DataFrame, unit: Unit) -> DataFrame:
     """Segments whose anchor occurs more than once, written to the shared folder.
 
-    ``first`` marks the earliest segment of each content, ``more`` that later
-    ones follow, and ``contents`` is how many contents the anchor has.
+    ``first`` marks the earliest segment of each content, ``more`` that others
+    follow, and ``contents`` is how many contents the anchor has. ``later``
+    marks those at another place than the earliest; a repeated row of a
+    document has its segments at the same places.
     """
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
@@ -89,6 +91,10 @@ def repeated_segments(docs: DataFrame, unit: Unit) -> DataFrame:
     marked = marked.select("anchor", "content", "doc_id", "start", "windows",
                            (~F.col("content").eqNullSafe(F.col("before"))).alias("first"),
                            F.col("content").eqNullSafe(F.col("after")).alias("more"))
+    place = F.struct("doc_id", "start")
+    earliest = F.last(F.when(F.col("first"), place), ignorenulls=True).over(
+        ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    marked = marked.withColumn("later", place != earliest)
     marked = marked.withColumn("contents", F.sum(F.col("first").cast("long")).over(Window.partitionBy("anchor")))
     table = fresh_dir(docs.sparkSession, "repeated-segments")
     marked.write.parquet(table)

@@ -9,6 +9,9 @@ that streams through it knows at each word how long a match ends there. The
 corpus is its own reference, too large to share with every task; so references
 are sharded by anchor (see ``passages``), and a text meets only those shards
 that can hold a match. A null or empty text has no words and loses nothing.
+
+Rows that repeat a ``doc_id`` with its text are one document: none of them is an
+earlier passage of another, and each loses the same words.
 """
 
 from __future__ import annotations
@@ -76,23 +79,26 @@ class SuffixAutomaton:
 
 def earlier_matches(table: pa.Table) -> list[np.ndarray]:
     """Spans of words in which each text repeats an earlier text of its group."""
-    spans, group, automaton = [], None, SuffixAutomaton()
+    spans, before, automaton = [], (None, None, None), SuffixAutomaton()
     for key, doc, start, text in zip(*(table.column(c).to_pylist() for c in ("group", "doc_id", "start", "text")),
                                      strict=True):
+        if (key, doc, start) == before:
+            continue  # The same passage, from a repeated row.
         words = text.split()
-        if key != group:
-            group, automaton = key, SuffixAutomaton()
+        if key != before[0]:
+            automaton = SuffixAutomaton()
         else:
             spans += [(doc, start + k + 1 - WORDS.width, start + k + 1)
                       for k, length in enumerate(automaton.matches(words)) if length >= WORDS.width]
         automaton.add(words)
+        before = key, doc, start
     return list(np.array(spans, np.int64).reshape(-1, 3).T)
 
 
 def remove_repeats(docs: DataFrame) -> DataFrame:
     """Per document: ``n`` words, ``n_removed``, ``n_spans`` (removed runs) and ``kept``, the words left as UTF-8."""
     repeated = repeated_segments(docs, WORDS)
-    copies = repeated.where(~F.col("first")).select(
+    copies = repeated.where("later").select(
         "doc_id", "start", (F.col("start") + F.col("windows") + WORDS.width - 1).alias("end"))
     to_compare = with_texts(docs, repeated.where(F.col("first") & (F.col("contents") > 1)), WORDS)
     return remove_spans(docs, copies.unionByName(compare_groups(to_compare, earlier_matches)), WORDS)
