@@ -227,9 +227,12 @@ def _links(docs: DataFrame, areas: DataFrame) -> DataFrame:
 
 
 def keep_one_of_each(docs: DataFrame) -> DataFrame:
-    """The documents with all their columns, without those that have a near duplicate of smaller ``doc_id``."""
+    """The documents with all their columns, without those that have a near duplicate of smaller ``doc_id``.
+
+    Of rows that share ``doc_id`` and text, one is kept.
+    """
     repeats = near_duplicates(docs).where(F.col("group_id") < F.col("doc_id")).select("doc_id")
-    return docs.join(repeats, "doc_id", "left_anti").select(docs.columns)
+    return docs.join(repeats, "doc_id", "left_anti").dropDuplicates(["doc_id", "text"]).select(docs.columns)
 
 
 def grouped_documents(spark: SparkSession, folder: str) -> DataFrame:
