@@ -14,8 +14,10 @@ from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 
 SLICE_BYTES = 2 << 20
+LONG_RUN = 1 << 10
 BASE = 0x9E3779B97F4A7C15 | 1
 INVERSE = pow(BASE, -1, 1 << 64)
 SPACES = b"\x20\x09\x0a\x0b\x0c\x0d"
@@ -126,7 +128,7 @@ class TextBlock:
     @cached_property
     def word_hashes(self) -> np.ndarray:
         start, end, _ = self.words
-        return mix(span_hashes(self.prefix, start, end) + (end - start).astype(np.uint64))
+        return self.run_hashes(start, end)
 
     @cached_property
     def word_offsets(self) -> np.ndarray:
@@ -142,8 +144,13 @@ class TextBlock:
         """How often each row occurs in ``rows``."""
         return np.bincount(rows, minlength=self.rows)
 
-    def line_hashes(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
-        return mix(span_hashes(self.prefix, start, end) + (end - start).astype(np.uint64))
+    def run_hashes(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+        """A hash of the bytes of each run, wherever it lies."""
+        hashes = mix(span_hashes(self.prefix, start, end) + (end - start).astype(np.uint64))
+        # Polynomials modulo 2**64 cannot tell some regular strings of this length apart.
+        for k in np.flatnonzero(end - start >= LONG_RUN).tolist():
+            hashes[k] = xxhash.xxh3_64_intdigest(self.data[start[k]:end[k]])
+        return hashes
 
 
 def windows(hashes: np.ndarray, rows: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -32,6 +32,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from plantstar.session import fresh_dir
+
 SPACES = " \t\n\x0b\x0c\r"
 REROLE, DELETE, INSERT, TRUNCATED = 1, 2, 5, 5
 FOREVER = 1 << 60
@@ -286,7 +288,9 @@ def repair_report(conversations: DataFrame, conv_ids: DataFrame) -> DataFrame:
     A conversation without turns needs no repair: its counts are 0, its audit is
     empty and its digest is that of the empty text, as it is where nothing stays.
     """
-    repairs = plan_repairs(conversations)
+    table = fresh_dir(conversations.sparkSession, "conversation-repairs")
+    plan_repairs(conversations).write.parquet(table)
+    repairs = conversations.sparkSession.read.parquet(table)
     digests = repaired_turns(conversations, repairs).mapInArrow(_hash_sorted, "conv_id long, repaired_sha256 string")
     wanted = conv_ids.select(F.col("conv_id").cast("long").alias("wanted_id")).distinct()
 

@@ -72,7 +72,7 @@ def line_features(block: TextBlock) -> Chains:
     doubled = np.cumsum(doubled)
     columns += [(again[words_until[1]] - again[words_until[0]]) / n_words,
                 (doubled[words_until[1]] - doubled[words_until[0]]) / n_words,
-                repeated(rows, block.line_hashes(start, end))[0], np.log1p(n_words) / 5, size / n_words / 10]
+                repeated(rows, block.run_hashes(start, end))[0], np.log1p(n_words) / 5, size / n_words / 10]
     own = np.column_stack(columns) if len(size) else np.zeros((0, OWN))
     lengths = block.tally(rows)
     before, after = np.zeros_like(own), np.zeros_like(own)

@@ -80,10 +80,12 @@ class WordEncoder:
         return self.ids[np.repeat(self.ends[number + 1] - ends, sizes) + np.arange(sizes.sum())], ends
 
     def _encode_word(self, word: str) -> list[int]:
-        if not PLAIN.fullmatch(word) or "<|" in word:
+        small = word.lower()
+        # Some letters of the class have a small form outside it.
+        if not PLAIN.fullmatch(word) or not PLAIN.fullmatch(small) or "<|" in word:
             return self.tokenizer.encode(word, add_special_tokens=False).ids
         ids = []
-        for part in PARTS.findall(word.lower()):
+        for part in PARTS.findall(small):
             if part not in self.parts:
                 stored = part if part.isascii() else part.encode().decode("latin1").translate(BYTE_LETTERS)
                 self.parts[part] = [token.id for token in self.merge(stored)]

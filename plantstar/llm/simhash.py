@@ -38,7 +38,7 @@ WORDS = 3
 SEED = 42
 RADIUS = 3
 SHARD = 2048
-#: After this many splits a shard shares at least 48 of its 64 bits, so it has at most 2**16 members.
+#: After this many splits a shard shares at least 52 of its 64 bits, so it has at most 2**12 members.
 SPLITS = 5
 #: Fingerprints whose trees are built together, and how many of them search at a time.
 FOREST = 32_768
@@ -180,14 +180,9 @@ def _signed(mask: int) -> int:
     return mask - (1 << 64) if mask >> 63 else mask
 
 
-def _split(spark: SparkSession, rows: DataFrame, masks: list[int]) -> tuple[DataFrame, list[int]]:
-    """Every row in the shards below its own; the masks form a table of at most 4**5 rows."""
-    below = [(_signed(m), _signed(part)) for m in masks for part in _parts(m)]
-    table = spark.createDataFrame(below, "mask long, part long")
-    split = rows.join(F.broadcast(table), "mask").select(
-        F.col("part").alias("mask"), F.col("fingerprint").bitwiseAND(F.col("part")).alias("shared"),
-        "fingerprint", "class_id")
-    return split, [part for m in masks for part in _parts(m)]
+def _named(rows: DataFrame) -> DataFrame:
+    """The rows with the bits that name their shard."""
+    return rows.select("mask", F.col("fingerprint").bitwiseAND(F.col("mask")).alias("shared"), "fingerprint", "class_id")
 
 
 def _written(frame: DataFrame, label: str) -> DataFrame:
@@ -198,15 +193,19 @@ def _written(frame: DataFrame, label: str) -> DataFrame:
 
 def shards(classes: DataFrame) -> DataFrame:
     """``mask``, ``shared`` (the bits that name the shard), ``fingerprint`` and ``class_id``, one row per shard of each."""
-    spark, ready = classes.sparkSession, []
-    rows, masks = classes.select(F.lit(0).cast("long").alias("mask"), "fingerprint", "class_id"), [0]
+    masks, ready = _parts(0), []
+    rows = _named(classes.withColumn("mask", F.explode(F.array(*(F.lit(_signed(m)) for m in masks)))))
     for _ in range(SPLITS):
-        rows, masks = _split(spark, rows, masks)
         large = _written(rows.groupBy("mask", "shared").count().where(F.col("count") > SHARD), "large-shards")
         if large.isEmpty():
             break
         ready.append(rows.join(large, ["mask", "shared"], "left_anti"))
-        rows = rows.join(large, ["mask", "shared"], "left_semi")
+        # One row for each mask and part, 4**6 at most.
+        parts = classes.sparkSession.createDataFrame([(_signed(m), _signed(part)) for m in masks for part in _parts(m)],
+                                                     "mask long, part long")
+        split = rows.join(large, ["mask", "shared"], "left_semi").join(F.broadcast(parts), "mask")
+        rows = _named(split.select(F.col("part").alias("mask"), "fingerprint", "class_id"))
+        masks = [part for m in masks for part in _parts(m)]
     return reduce(DataFrame.unionByName, [*ready, rows])
 
 
