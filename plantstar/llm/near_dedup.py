@@ -38,7 +38,7 @@ SIMILAR = 0.8
 BANDS = 25
 BAND_REGISTERS = 5
 REGISTERS = BANDS * BAND_REGISTERS
-TILE_BYTES = 8 << 20
+TILE_BYTES = 2 << 20
 ROW_BYTES = 4 << 10  # What a row of a tile costs besides its text.
 MATRIX_COLUMNS = 4 << 10
 
@@ -113,13 +113,24 @@ def sketch(docs: DataFrame) -> DataFrame:
     return texts.mapInArrow(run, "doc_id long, bag binary, bands array<long>")
 
 
-def overlaps(block: TextBlock, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+def runs_of_texts(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """``word_runs`` of many texts, of which only a slice is taken apart at a time."""
+    parts, at = [(np.zeros(0, np.int64), np.zeros(0, np.uint64), np.zeros(0, np.int64))], 0
+    for part in text_slices([pa.RecordBatch.from_arrays([texts], ["text"])]):
+        row, run, count = word_runs(TextBlock(part.column("text")))
+        parts.append((row + at, run, count))
+        at += part.num_rows
+    row, run, count = map(np.concatenate, zip(*parts, strict=True))
+    return row, run, count
+
+
+def overlaps(texts: pa.Array, left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """Weighted Jaccard similarity of the runs of words, for each row of ``left`` with each row of ``right``."""
-    row, run, count = word_runs(block)
+    row, run, count = runs_of_texts(texts)
     each = np.repeat(np.arange(len(row)), count)
     nth = np.arange(len(each)) - np.repeat(np.cumsum(count) - count, count)
     row = row[each]
-    size = block.tally(row)
+    size = np.bincount(row, minlength=len(texts))
     _, first, item, times = np.unique(mix(run[each] + mix(nth.astype(np.uint64), 9), 10), return_index=True,
                                       return_inverse=True, return_counts=True)
     # Columns are the items of several rows. Those of one text lie together, so a slice of them touches few rows.
@@ -132,9 +143,9 @@ def overlaps(block: TextBlock, left: np.ndarray, right: np.ndarray) -> np.ndarra
     shared = np.zeros((len(left), len(right)), np.float32)
     for at in range(0, int(column[-1]) + 1 if len(column) else 0, MATRIX_COLUMNS):
         here = slice(*np.searchsorted(column, (at, at + MATRIX_COLUMNS)))
-        matrix = np.zeros((block.rows, MATRIX_COLUMNS), np.float32)
+        matrix = np.zeros((len(texts), MATRIX_COLUMNS), np.float32)
         matrix[row[here], column[here] - at] = 1
-        used = block.tally(row[here]) > 0
+        used = np.bincount(row[here], minlength=len(texts)) > 0
         a, b = np.flatnonzero(used[left]), np.flatnonzero(used[right])
         shared[np.ix_(a, b)] += matrix[left[a]] @ matrix[right[b]].T
     return shared / np.maximum(size[left][:, None] + size[right] - shared.astype(float), 1)
@@ -161,7 +172,7 @@ def tile_links(table: pa.Table) -> pa.Table:
     tile, low, high = (table.column(c).to_numpy() for c in ("tile", "low", "high"))
     left, right = np.flatnonzero(tile == low), np.flatnonzero(tile == high)
     similar = np.zeros((len(tile), len(tile)), bool)
-    similar[np.ix_(left, right)] = overlaps(TextBlock(table.column("text")), left, right) >= SIMILAR
+    similar[np.ix_(left, right)] = overlaps(table.column("text").combine_chunks(), left, right) >= SIMILAR
     np.fill_diagonal(similar, False)
     ids = table.column("class_id").to_numpy()
     a, b = (ids[x] for x in spanning_links(similar | similar.T))
@@ -232,7 +243,15 @@ def keep_one_of_each(docs: DataFrame) -> DataFrame:
     Of rows that share ``doc_id`` and text, one is kept.
     """
     repeats = near_duplicates(docs).where(F.col("group_id") < F.col("doc_id")).select("doc_id")
-    return docs.join(repeats, "doc_id", "left_anti").dropDuplicates(["doc_id", "text"]).select(docs.columns)
+    kept = docs.join(repeats, "doc_id", "left_anti").select(docs.columns)
+    # Only rows that share a doc_id are compared by their text, so the others are not shuffled for it.
+    shared = _written(docs.groupBy("doc_id").agg(F.count("*").alias("rows")).where("rows > 1").select("doc_id"), "shared-ids")
+    if shared.isEmpty():
+        return kept
+    same = F.col("doc_id").eqNullSafe(F.col("shared_id"))
+    shared = shared.withColumnRenamed("doc_id", "shared_id")
+    return kept.join(shared, same, "left_anti").unionByName(
+        kept.join(shared, same, "left_semi").dropDuplicates(["doc_id", "text"]))
 
 
 def grouped_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -10,7 +10,6 @@ A null text counts as an empty one, and an empty text fails ``few_words``.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
 from functools import reduce
 
 import numpy as np
@@ -52,40 +51,39 @@ def rules(measured: str) -> dict[str, Column]:
     }
 
 
-def measured_rows(docs: DataFrame) -> tuple[DataFrame, str]:
-    """The documents with all their columns and their measurements in one more, whose name comes second.
+def measures(text: str) -> Column:
+    """The measurements of a column of texts, as a struct.
 
     ``n_dup_lines`` counts lines with a word that equal an earlier line of the
     text, ``n_repeat_words`` the words inside any three-word sequence that the
     text holds at least twice.
     """
-    name = "measured"
-    while name in docs.columns:
-        name += "_"
-    measures = T.StructType([T.StructField(m, T.LongType()) for m in MEASURES])
-    schema = T.StructType([*docs.schema.fields, T.StructField(name, measures)])
-    return docs.mapInArrow(lambda batches: _measure_batches(batches, name), schema), name
-
-
-def _measure_batches(batches: Iterable[pa.RecordBatch], name: str) -> Iterator[pa.RecordBatch]:
-    for batch in text_slices(batches):
-        block = TextBlock(batch.column("text"))
-        _, _, word_rows = block.words
-        in_word = ~block.spaces
-        start, end, line_rows = block.lines
-        words_before = np.concatenate(([0], np.cumsum(in_word)))
-        with_word = words_before[end] > words_before[start]
-        start, end, line_rows = start[with_word], end[with_word], line_rows[with_word]
-        _, later = repeated(line_rows, block.line_hashes(start, end))
-        first, rows, hashes = windows(block.word_hashes, word_rows, 3)
-        first = first[repeated(rows, hashes)[0]]
-        covered = np.zeros(len(word_rows), bool)
-        for k in range(3):
-            covered[first + k] = True
-        columns = [block.tally(word_rows), block.count(in_word & ((block.data & 0xC0) != 0x80)),
-                   block.count(SYMBOLS[block.data]), block.tally(line_rows[later]), block.tally(word_rows[covered]),
-                   block.tally(line_rows), block.count(LETTERS[block.data]), block.count(CAPITALS[block.data])]
-        yield batch.append_column(name, pa.StructArray.from_arrays([pa.array(x, pa.int64()) for x in columns], MEASURES))
+    return F.arrow_udf(_measure, T.StructType([T.StructField(m, T.LongType()) for m in MEASURES]))(F.col(text).cast("string"))
+
+
+def _measure(texts: pa.Array) -> pa.Array:
+    parts = [_measure_block(TextBlock(part.column("text")))
+             for part in text_slices([pa.RecordBatch.from_arrays([texts], ["text"])])]
+    return pa.concat_arrays([pa.StructArray.from_arrays([pa.array([], pa.int64())] * len(MEASURES), MEASURES), *parts])
+
+
+def _measure_block(block: TextBlock) -> pa.StructArray:
+    _, _, word_rows = block.words
+    in_word = ~block.spaces
+    start, end, line_rows = block.lines
+    words_before = np.concatenate(([0], np.cumsum(in_word)))
+    with_word = words_before[end] > words_before[start]
+    start, end, line_rows = start[with_word], end[with_word], line_rows[with_word]
+    _, later = repeated(line_rows, block.run_hashes(start, end))
+    first, rows, hashes = windows(block.word_hashes, word_rows, 3)
+    first = first[repeated(rows, hashes)[0]]
+    covered = np.zeros(len(word_rows), bool)
+    for k in range(3):
+        covered[first + k] = True
+    columns = [block.tally(word_rows), block.count(in_word & ((block.data & 0xC0) != 0x80)),
+               block.count(SYMBOLS[block.data]), block.tally(line_rows[later]), block.tally(word_rows[covered]),
+               block.tally(line_rows), block.count(LETTERS[block.data]), block.count(CAPITALS[block.data])]
+    return pa.StructArray.from_arrays([pa.array(x, pa.int64()) for x in columns], MEASURES)
 
 
 def failures(measured: str) -> Column:
@@ -96,8 +94,8 @@ def failures(measured: str) -> Column:
 
 def ledger(docs: DataFrame) -> DataFrame:
     """``doc_id``, the measurements, and the bits of the failed rules as ``failures``."""
-    rows, measured = measured_rows(docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")))
-    return rows.select("doc_id", f"{measured}.*", failures(measured).alias("failures"))
+    rows = docs.select(F.col("doc_id").cast("long"), measures("text").alias("measured"))
+    return rows.select("doc_id", "measured.*", failures("measured").alias("failures"))
 
 
 def mask(names: tuple[str, ...]) -> int:
@@ -128,9 +126,11 @@ def ablation(entries: DataFrame, policy: str) -> DataFrame:
 
 
 def keep_good(docs: DataFrame, policy: str = CURRENT) -> DataFrame:
-    """The documents that pass a policy, with all their columns."""
-    rows, measured = measured_rows(docs)
-    return rows.where(passes(policy, failures(measured))).select(docs.columns)
+    """The documents that pass a policy, with all their columns; only their texts go to the workers."""
+    measured = "measured"
+    while measured in docs.columns:
+        measured += "_"
+    return docs.withColumn(measured, measures("text")).where(passes(policy, failures(measured))).drop(measured)
 
 
 def judged_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -24,6 +24,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from plantstar.llm.blocks import SMALL_LETTERS, TextBlock, text_slices
 
@@ -208,15 +209,14 @@ def without_spans(text: str, spans: list[tuple[int, int]], mark: str) -> str:
 
 def redact(docs: DataFrame, mark: str = "[removed]", rules: tuple[Rule, ...] = RULES) -> DataFrame:
     """The documents with every secret replaced by ``mark``, and ``n_chars`` counted anew where it exists."""
-    place = docs.columns.index("text")
-
-    def clean(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, found in _scanned(batches, rules):
-            texts = [text and without_spans(text, [(a, b) for a, _, b in spans], mark)
-                     for text, spans in zip(batch.column("text").to_pylist(), found, strict=True)]
-            yield batch.set_column(place, "text", pa.array(texts, batch.schema.field("text").type))
-
-    cleaned = docs.mapInArrow(clean, docs.schema)
+    def clean(texts: pa.Array) -> pa.Array:
+        cleaned = []
+        for batch, found in _scanned([pa.RecordBatch.from_arrays([texts], ["text"])], rules):
+            cleaned += [text and without_spans(text, [(a, b) for a, _, b in spans], mark)
+                        for text, spans in zip(batch.column("text").to_pylist(), found, strict=True)]
+        return pa.array(cleaned, pa.string())
+
+    cleaned = docs.withColumn("text", F.arrow_udf(clean, T.StringType())(F.col("text").cast("string")))
     return cleaned.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else cleaned
 
 
