@@ -85,6 +85,10 @@ MILL_MEASURES = ["air_temperature_k", "process_temperature_k", "rotational_speed
                  "tool_wear_min"]
 
 
+# Truck sensors that are exported as text; all others are doubles.
+TEXT_SENSORS = ["459_8"]
+
+
 def sensor_names() -> list[str]:
     """All 105 truck sensor names (``<family>_<bin>``) in file order."""
     return [f"{family}_{b}" for family, bins in SENSOR_FAMILIES for b in range(bins)]

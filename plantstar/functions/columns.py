@@ -10,9 +10,11 @@ import datetime as dt
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from plantstar.config import MILL_MODES
 
+PLAIN_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
 _TS_SHAPE = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
 
 
@@ -65,6 +67,25 @@ def kelvin_to_celsius(col: str | Column) -> Column:
     return _c(col) - F.lit(273.15)
 
 
+def plain_decimal(col: str | Column) -> Column:
+    """Text to a double where it is a plain decimal number after trimming, else NULL (``5d`` and ``1,5`` are none)."""
+    text = F.trim(_c(col))
+    return F.when(text.rlike(PLAIN_DECIMAL), text.try_cast("double"))
+
+
+def parse_text(col: Column, kind: T.DataType) -> Column:
+    """A value of a CSV file as ``kind``; NULL where it is empty or does not fit.
+
+    Doubles may have an exponent or be ``NaN``; whole numbers may end in ``.0``.
+    """
+    text = F.when(col != "", col)
+    if isinstance(kind, T.DoubleType):
+        return F.when(~text.rlike(r"[0-9.][dDfF]\s*$"), text.try_cast("double"))
+    if isinstance(kind, T.LongType):
+        return F.regexp_replace(text, r"\.0*$", "").try_cast("long")
+    return text.try_cast(kind)
+
+
 def clean_number(col: str | Column) -> Column:
     """Any value to a double; NULL, NaN and text that is not a number give NULL."""
     d = _c(col).try_cast("double")
@@ -128,11 +149,6 @@ def trimmed_upper(col: str | Column) -> Column:
     return F.upper(F.trim(_c(col)))
 
 
-def has_sensor(name: str, bag: str | Column = "sensor_readings") -> Column:
-    """True when the sensor map holds ``name`` with a value (a NULL value does not count)."""
-    return F.try_element_at(_c(bag), F.lit(name)).isNotNull()
-
-
 def sensor_value(name: str, bag: str | Column = "sensor_readings") -> Column:
     """The value of sensor ``name`` in the sensor map (NULL when absent or missing)."""
     return F.try_element_at(_c(bag), F.lit(name))

@@ -181,12 +181,15 @@ def find_equipment(registry: DataFrame, source: str, natural: str) -> DataFrame:
 def asset_sightings(readings: dict[str, DataFrame]) -> DataFrame:
     """Every natural id with its first place in file order, from the readings of one or more source systems.
 
-    The inputs are frames read straight from parquet; first appearance is the
-    smallest (file path, row index).
+    The inputs hold their ``position`` or are read straight from parquet, where
+    first appearance is the smallest (file path, row index).
     """
+    def order(df: DataFrame) -> Column:
+        return F.col("position") if "position" in df.columns else file_order()
+
     ids = {"SCANIA": natural_id("vehicle_id"), "MetroPT3": F.trim(F.col("unit_id")), "Pump": natural_id("pump_id")}
     return reduce(DataFrame.unionByName, [
-        sightings_mill(df, file_order()) if source == "AI4I" else sightings(df, source, ids[source], file_order())
+        sightings_mill(df, order(df)) if source == "AI4I" else sightings(df, source, ids[source], order(df))
         for source, df in readings.items()])
 
 

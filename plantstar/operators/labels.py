@@ -67,6 +67,11 @@ def _by_day(intervals: DataFrame) -> DataFrame:
     return intervals.withColumn("_day", F.explode(F.when(start <= end, F.sequence(start, end))))
 
 
+def days_touched(intervals: DataFrame) -> DataFrame:
+    """The days (YYYYMMDD, as ``day``) of the warehouse calendar that any interval touches."""
+    return _by_day(intervals).select(F.date_format("_day", "yyyyMMdd").cast("int").alias("day")).distinct()
+
+
 def _inside(readings: DataFrame, intervals: DataFrame, how: str) -> DataFrame:
     """Join readings to the intervals of their unit that they lie in.
 

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
-from collections import Counter
+from collections import Counter, defaultdict
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from plantstar.sources.csv import csv_files, read_positional
 
 
 def _union(parts: list[DataFrame]) -> DataFrame:
@@ -97,3 +100,76 @@ def sensor_columns(df: DataFrame, limit: int | None, prefix: str = "sensor_") ->
         return df.sparkSession.createDataFrame([], "position int, sensor string")
     return _with_facts(df, [F.struct(F.lit(i + 1).alias("position"), F.lit(n).alias("sensor"))
                             for i, n in enumerate(names)])
+
+
+NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+WHOLE_NUMBER = r"^[+-]?[0-9]+$"
+MISSING = ["", "NA", "NaN"]
+
+
+def profile_csv(spark: SparkSession, folder: str) -> DataFrame:
+    """Every column of every CSV file in a folder whose schema nobody declared, one row each.
+
+    ``data_type`` is ``int64`` if every value is a whole number, ``float64`` if
+    every value is a number or missing, else ``str``. It is a maximum over all
+    values, so tasks combine their findings and one odd value at the end of a
+    file counts. Files that share a header are read by one scan. A blank header
+    is named by its position; a file without records has type ``str`` throughout.
+    """
+    by_header = defaultdict(list)
+    for file in csv_files(spark, folder):
+        by_header[file.header].append(file)
+    if not by_header:
+        return spark.createDataFrame([], FILE_PROFILE)
+    parts = []
+    for header, files in by_header.items():
+        value = F.col("value")
+        missing = value.isNull() | value.isin(MISSING)
+        kind = F.when(value.rlike(WHOLE_NUMBER), 0).when(missing | value.rlike(NUMBER), 1).otherwise(2)
+        place = F.struct(F.col("_metadata.file_block_start").alias("start"), F.monotonically_increasing_id().alias("nth"))
+        cells = (read_positional(spark, files)
+                 .select(F.col("_metadata.file_name").alias("file_name"), place.alias("place"),
+                         F.array(*(f"c{k}" for k in range(len(header)))).alias("record"))
+                 .select("file_name", "place", F.posexplode("record").alias("column", "value")))
+        found = cells.groupBy("file_name", "column").agg(
+            F.count("*").alias("row_count"), F.count_if(missing).alias("missing"), F.max(kind).alias("kind"),
+            F.min_by(F.struct(F.when(~missing, value).alias("text")), "place").alias("first"))
+        # One row per file and column.
+        names = spark.createDataFrame([(f.name, k, h or f"Unnamed: {k}", len(header), f.size / (1 << 20))
+                                       for f in files for k, h in enumerate(header)],
+                                      "file_name string, column int, column_name string, column_count int, size_mb double")
+        parts.append(names.join(found, ["file_name", "column"], "left"))
+    types = F.element_at(F.array(F.lit("int64"), F.lit("float64"), F.lit("str")), F.coalesce("kind", F.lit(2)) + 1)
+    nothing = F.lit(0).cast("long")
+    return _union(parts).select(
+        "file_name", (F.col("column") + 1).alias("position"), "column_name", types.alias("data_type"),
+        F.coalesce("row_count", nothing).alias("row_count"), "column_count", F.coalesce("missing", nothing).alias("missing"),
+        F.col("first.text").alias("first_value"), "size_mb")
+
+
+FILE_PROFILE = ("file_name string, position int, column_name string, data_type string, row_count long, column_count int, "
+                "missing long, first_value string, size_mb double")
+
+
+def column_totals(tables: dict[str, DataFrame]) -> DataFrame:
+    """Per column: rows, values that are not null, and their total.
+
+    The total is the sum of numbers other than NaN or the count of trues, NULL
+    for other types and where there is no number.
+    """
+    parts = []
+    for name, df in tables.items():
+        aggs = [F.count("*").alias("rows")]
+        for k, f in enumerate(df.schema):
+            value = F.col(f"`{f.name}`")
+            numbers = F.when(~F.isnan(value), value) if isinstance(f.dataType, (T.DoubleType, T.FloatType)) else value
+            if isinstance(f.dataType, T.BooleanType):
+                numbers = value.cast("int")
+            summed = isinstance(f.dataType, (T.NumericType, T.BooleanType))
+            total = F.sum(numbers).cast("double") if summed else F.first(F.lit(None).cast("double"))
+            aggs += [F.count(value).alias(f"filled{k}"), total.alias(f"total{k}")]
+        rows = [F.struct(F.lit(name).alias("table_name"), F.lit(f.name).alias("column_name"), F.col("rows").alias("row_count"),
+                         F.col(f"filled{k}").alias("filled"), F.col(f"total{k}").alias("total"))
+                for k, f in enumerate(df.schema)]
+        parts.append(df.agg(*aggs).select(F.inline(F.array(*rows))))
+    return _union(parts)

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plantstar.config import SOURCE_ORDER, TEXT_WIDTHS, sensor_names
+from plantstar.functions.columns import PLAIN_DECIMAL
 
 
 def _union(parts: list[DataFrame]) -> DataFrame:
@@ -116,16 +117,13 @@ def check_length(tables: dict[str, DataFrame], widths: dict[str, dict[str, int]]
     return _union(parts)
 
 
-_PLAIN_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
-
-
 def value_class(col: Column, is_text: bool) -> Column:
     """'null', 'nan', 'unparseable' or 'parsed' for one sensor value."""
     if not is_text:
         return F.when(col.isNull(), "null").when(F.isnan(col), "nan").otherwise("parsed")
     t = F.trim(col)
     return (F.when(col.isNull(), "null").when(F.lower(t) == "nan", "nan")
-            .when(t.rlike(_PLAIN_DECIMAL), "parsed").otherwise("unparseable"))
+            .when(t.rlike(PLAIN_DECIMAL), "parsed").otherwise("unparseable"))
 
 
 # Columns per aggregate in the wide one-pass summaries. Parquet is columnar, so

@@ -9,12 +9,12 @@ wrote, read back.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from plantstar.config import (CALENDAR_END, CALENDAR_START, FLEET_COUNTERS, MILL_MEASURES, PUMP_MEASURES,
+from plantstar.config import (CALENDAR_END, CALENDAR_START, DEFAULT_SENSOR_LIMIT, FLEET_COUNTERS, MILL_MEASURES, PUMP_MEASURES,
                               SOURCE_ORDER, SYNTHETIC_START, sensor_names)
-from plantstar.functions.columns import clean_number, has_sensor, natural_id, sensor_value, trimmed_upper
+from plantstar.functions.columns import clean_number, natural_id, trimmed_upper
 from plantstar.operators import analytics, dimensions, labels, models, profiling, quality, sequences, sketches
 from plantstar.operators.dimensions import (calendar_for_ranges, find_equipment as find_rows, register_equipment as
                                             register, registry_keys, sightings)
@@ -24,8 +24,8 @@ from plantstar.plans.integrity import fact_references
 from plantstar.plans.unify import (UNIFIED_COLUMNS, failure_type_counts as type_counts_of, migration_audit as audit_of,
                                    unify)
 from plantstar.plans.warehouse import (FACT_TABLES, QUARANTINE_TABLE, LoadFailed, RawSources, Warehouse, check_source,
-                                       ensure_dimensions, load_all, load_source, migrate_phase2, sightings_of)
-from plantstar.sources.raw import RAW_TABLES, read_positioned, read_raw, read_stored
+                                       ensure_dimensions, extend_calendar, load_all, load_source, migrate_phase2, sightings_of)
+from plantstar.sources.raw import RAW_TABLES, first_rows, read_positioned, read_raw, read_stored
 
 
 # ---------------------------------------------------------------------------
@@ -68,12 +68,12 @@ def _outcomes(spark: SparkSession, root: str) -> DataFrame:
 # Loads and the warehouse
 # ---------------------------------------------------------------------------
 
-def _load_one(spark: SparkSession, root: str, source: str) -> DataFrame:
+def _load_one(spark: SparkSession, root: str, source: str, sensors: int | None = DEFAULT_SENSOR_LIMIT) -> DataFrame:
     wh = Warehouse.fresh(spark)
     raw = RawSources(spark, root)
     check_source(raw, source)
     keys = ensure_dimensions(wh, raw, [source])
-    load_source(wh, raw, source, keys, replace=False)
+    load_source(wh, raw, source, keys, replace=False, sensors=sensors)
     return wh.read(FACT_TABLES[source])
 
 
@@ -92,9 +92,9 @@ def load_compressor_fact(spark: SparkSession, root: str) -> DataFrame:
     return _load_one(spark, root, "MetroPT3")
 
 
-def load_fleet_fact(spark: SparkSession, root: str) -> DataFrame:
-    """Truck readouts of all splits, with their own split's outcome and a 14-sensor map."""
-    return _load_one(spark, root, "SCANIA")
+def load_fleet_fact(spark: SparkSession, root: str, limit: int | None = DEFAULT_SENSOR_LIMIT) -> DataFrame:
+    """Truck readouts of all splits, with their own split's outcome and a map of the first ``limit`` sensors (None: all)."""
+    return _load_one(spark, root, "SCANIA", limit)
 
 
 def compressor_rejects(spark: SparkSession, root: str) -> DataFrame:
@@ -120,13 +120,13 @@ def unify_sensor_readings(spark: SparkSession, root: str) -> DataFrame:
     wh = Warehouse.fresh(spark)
     raw = RawSources(spark, root)
     keys = ensure_dimensions(wh, raw, SOURCE_ORDER)
-    unified = unify(loads.mill_fact(raw.mill, keys), loads.compressor_fact(raw.compressor, keys),
+    kept = Observation()
+    unified = unify(loads.mill_fact(raw.mill, keys), loads.compressor_fact(raw.compressor, keys, kept),
                     loads.pump_fact(raw.pump, keys))
     wh.overwrite_partitions("fact_sensor_readings", unified, "source_system")
     written = {r[0]: r[1] for r in wh.read("fact_sensor_readings").groupBy("source_system").count().collect()}
     expected = {"AI4I": raw.mill_rows(), "Pump": raw.pump_rows(),
-                "MetroPT3": loads.compressor_parsed(read_raw(spark, root, "compressor_readings"))
-                .where(F.col("reject_reason").isNull()).count()}
+                "MetroPT3": kept.get["rows"]}
     if any(written.get(s, 0) != n for s, n in expected.items()):
         raise LoadFailed(f"unified rows {written} do not equal the facts' rows {expected}")
     return wh.read("fact_sensor_readings").select(*UNIFIED_COLUMNS)
@@ -155,8 +155,9 @@ def warehouse_inventory(spark: SparkSession, root: str) -> DataFrame:
 
 def calendar_coverage(spark: SparkSession, root: str) -> DataFrame:
     """Coverage of the calendar a whole load writes: the fixed range plus every synthetic hour."""
-    wh = Warehouse.fresh(spark)
-    ensure_dimensions(wh, RawSources(spark, root), SOURCE_ORDER)
+    wh, raw = Warehouse.fresh(spark), RawSources(spark, root)
+    extend_calendar(wh, [(CALENDAR_START, CALENDAR_END), loads.synthetic_range(SYNTHETIC_START, "HOUR", raw.mill_rows()),
+                         loads.synthetic_range(SYNTHETIC_START, "MINUTE", raw.pump_rows())])
     return dimensions.calendar_coverage(wh.read("dim_time"))
 
 
@@ -383,9 +384,7 @@ def count_distinct_assets(spark: SparkSession, root: str) -> DataFrame:
 
 def preview_rows(spark: SparkSession, root: str, n: int | None = 10) -> DataFrame:
     """The first ``n`` compressor rows in file order with their position (all when 0 or None)."""
-    rows = read_positioned(spark, root, "compressor_readings")
-    if n:
-        rows = rows.where(F.col("position") < n)
+    rows = first_rows(spark, root, "compressor_readings", n) if n else read_positioned(spark, root, "compressor_readings")
     return rows.select("position", *[c for c in rows.columns if c != "position"])
 
 
@@ -506,9 +505,10 @@ def _fleet_readings(spark: SparkSession, root: str, limit: int | None) -> DataFr
 
 
 def sensor_bag_lookup(spark: SparkSession, root: str, sensor: str = "459_8") -> DataFrame:
-    """Truck readouts whose full sensor map holds ``sensor`` with a value, and that value."""
-    return (_fleet_readings(spark, root, None).where(has_sensor(sensor))
-            .select("vehicle_id", "time_step_raw", sensor_value(sensor).alias("value")))
+    """Truck readouts that hold ``sensor`` with a value, and that value; only its column is read."""
+    readouts = read_raw(spark, root, "fleet_readouts")
+    return (readouts.select("vehicle_id", F.col("time_step").alias("time_step_raw"), loads.cleaned_sensor(sensor).alias("value"))
+            .where("value is not null"))
 
 
 def export_sensor_bags_json(spark: SparkSession, root: str) -> DataFrame:

@@ -10,13 +10,13 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from plantstar.config import (CALENDAR_END, CALENDAR_START, COMPRESSOR_ANALOG, COMPRESSOR_DIGITAL,
                               DEFAULT_SENSOR_LIMIT, MILL_MACHINE_ID, MILL_MODES, PUMP_MEASURES, SYNTHETIC_START,
-                              sensor_names)
-from plantstar.functions.columns import (clean_number, hour_key, natural_id, ntz_literal, parse_ts,
+                              TEXT_SENSORS, sensor_names)
+from plantstar.functions.columns import (clean_number, hour_key, natural_id, ntz_literal, parse_ts, plain_decimal,
                                          round_half_away, synthetic_time, to_flag)
 from plantstar.operators.dimensions import hours_between, lookup_key
 from plantstar.operators.labels import attach_outcomes, vehicle_outcomes
@@ -115,9 +115,15 @@ def compressor_readings(compressor: DataFrame) -> DataFrame:
     return with_constants(project(parsed, mapping), {"label_status": "unknown"})
 
 
-def compressor_fact(compressor: DataFrame, keys: DataFrame) -> DataFrame:
-    """The compressor fact: kept readings with their unit's equipment key."""
-    rows = lookup_key(compressor_readings(compressor), keys, "MetroPT3", F.col("unit_id"))
+def compressor_fact(compressor: DataFrame, keys: DataFrame, kept: Observation | None = None) -> DataFrame:
+    """The compressor fact: kept readings with their unit's equipment key.
+
+    ``kept`` learns the number of readings (``rows``) while the fact is written.
+    """
+    readings = compressor_readings(compressor)
+    if kept is not None:
+        readings = readings.observe(kept, F.count(F.lit(1)).alias("rows"))
+    rows = lookup_key(readings, keys, "MetroPT3", F.col("unit_id"))
     return rows.select(*COMPRESSOR_FACT_COLUMNS)
 
 
@@ -132,6 +138,11 @@ def calendar_hours() -> int:
     return hours_between(CALENDAR_START, CALENDAR_END)
 
 
+def cleaned_sensor(name: str, prefix: str = "sensor_") -> Column:
+    """The double of one truck sensor; NULL where it is missing, NaN or no plain number."""
+    return plain_decimal(prefix + name) if name in TEXT_SENSORS else clean_number(prefix + name)
+
+
 def sensor_map(limit: int | None = DEFAULT_SENSOR_LIMIT, prefix: str = "sensor_") -> Column:
     """Map of the first ``limit`` sensors (all when None) to cleaned double values.
 
@@ -140,7 +151,7 @@ def sensor_map(limit: int | None = DEFAULT_SENSOR_LIMIT, prefix: str = "sensor_"
     names = sensor_names() if limit is None else sensor_names()[:limit]
     pairs = []
     for n in names:
-        pairs += [F.lit(n), clean_number(F.col(prefix + n))]
+        pairs += [F.lit(n), cleaned_sensor(n, prefix)]
     return F.create_map(*pairs)
 
 

@@ -1,423 +1,14 @@
--- Per truck sensor column: missing, NaN, unparseable and parsed values.
-  SELECT '171_0' AS sensor, count(*) FILTER (WHERE sensor_171_0 IS NULL) AS null_values,
-         count(*) FILTER (WHERE isnan(sensor_171_0)) AS nan_values, CAST(0 AS BIGINT) AS unparseable,
-         count(*) FILTER (WHERE NOT isnan(sensor_171_0)) AS parsed FROM fleet_readouts
-UNION ALL
-  SELECT '666_0' AS sensor, count(*) FILTER (WHERE sensor_666_0 IS NULL) AS null_values,
-         count(*) FILTER (WHERE isnan(sensor_666_0)) AS nan_values, CAST(0 AS BIGINT) AS unparseable,
-         count(*) FILTER (WHERE NOT isnan(sensor_666_0)) AS parsed FROM fleet_readouts
-UNION ALL
-  SELECT '427_0' AS sensor, count(*) FILTER (WHERE sensor_427_0 IS NULL) AS null_values,
-         count(*) FILTER (WHERE isnan(sensor_427_0)) AS nan_values, CAST(0 AS BIGINT) AS unparseable,
-         count(*) FILTER (WHERE NOT isnan(sensor_427_0)) AS parsed FROM fleet_readouts
-UNION ALL
-  SELECT '837_0' AS sensor, count(*) FILTER (WHERE sensor_837_0 IS NULL) AS null_values,
-         count(*) FILTER (WHERE isnan(sensor_837_0)) AS nan_values, CAST(0 AS BIGINT) AS unparseable,
-         count(*) FILTER (WHERE NOT isnan(sensor_837_0)) AS parsed FROM fleet_readouts
-UNION ALL
-  SELECT '167_0' AS sensor, count(*) FILTER (WHERE sensor_167_0 IS NULL) AS null_values,
-         count(*) FILTER (WHERE isnan(sensor_167_0)) AS nan_values, CAST(0 AS BIGINT) AS unparseable,
-         count(*) FILTER (WHERE NOT isnan(sensor_167_0)) AS parsed FROM fleet_readouts
-UNION ALL
-  SELECT '167_1' AS sensor, count(*) FILTER (WHERE sensor_167_1 IS NULL) AS null_values,
-         count(*) FILTER (WHERE isnan(sensor_167_1)) AS nan_values, CAST(0 AS BIGINT) AS unparseable,
-         count(*) FILTER (WHERE NOT isnan(sensor_167_1)) AS parsed FROM fleet_readouts
-UNION ALL
-  SELECT '167_2' AS sensor, count(*) FILTER (WHERE sensor_167_2 IS NULL) AS null_values,
-         count(*) FILTER (WHERE isnan(sensor_167_2)) AS nan_values, CAST(0 AS BIGINT) AS unparseable,
-         count(*) FILTER (WHERE NOT isnan(sensor_167_2)) AS parsed FROM fleet_readouts
-UNION ALL
-  SELECT '167_3' AS sensor, count(*) FILTER (WHERE sensor_167_3 IS NULL) AS null_values,
-         count(*) FILTER (WHERE isnan(sensor_167_3)) AS nan_values, CAST(0 AS BIGINT) AS unparseable,
-         count(*) FILTER (WHERE NOT isnan(sensor_167_3)) AS parsed FROM fleet_readouts
-UNION ALL
-  SELECT '167_4' AS sensor, count(*) FILTER (WHERE sensor_167_4 IS NULL) AS null_values,
-         count(*) FILTER (WHERE isnan(sensor_167_4)) AS nan_values, CAST(0 AS BIGINT) AS unparseable,
-         count(*) FILTER (WHERE NOT isnan(sensor_167_4)) AS parsed FROM fleet_readouts
-UNION ALL
-  SELECT '167_5' AS sensor, count(*) FILTER (WHERE sensor_167_5 IS NULL) AS null_values,
-         count(*) FILTER (WHERE isnan(sensor_167_5)) AS nan_values, CAST(0 AS BIGINT) AS unparseable,
-         count(*) FILTER (WHERE NOT isnan(sensor_167_5)) AS parsed FROM fleet_readouts
-UNION ALL
-  SELECT '167_6' AS sensor, count(*) FILTER (WHERE sensor_167_6 IS NULL) AS null_values,
-         count(*) FILTER (WHERE isnan(sensor_167_6)) AS nan_values, CAST(0 AS BIGINT) AS unparseable,
-         count(*) FILTER (WHERE NOT isnan(sensor_167_6)) AS parsed FROM fleet_readouts
-UNION ALL
-  SELECT '167_7' AS sensor, count(*) FILTER (WHERE sensor_167_7 IS NULL) AS null_values,
-         count(*) FILTER (WHERE isnan(sensor_167_7)) AS nan_values, CAST(0 AS BIGINT) AS unparseable,
-         count(*) FILTER (WHERE NOT isnan(sensor_167_7)) AS parsed FROM fleet_readouts
-UNION ALL
-  SELECT '167_8' AS sensor, count(*) FILTER (WHERE sensor_167_8 IS NULL) AS null_values,
-         count(*) FILTER (WHERE isnan(sensor_167_8)) AS nan_values, CAST(0 AS BIGINT) AS unparseable,
-         count(*) FILTER (WHERE NOT isnan(sensor_167_8)) AS parsed FROM fleet_readouts
-UNION ALL
-  SELECT '167_9' AS sensor, count(*) FILTER (WHERE sensor_167_9 IS NULL) AS null_values,
-         count(*) FILTER (WHERE isnan(sensor_167_9)) AS nan_values, CAST(0 AS BIGINT) AS unparseable,
-         count(*) FILTER (WHERE NOT isnan(sensor_167_9)) AS parsed FROM fleet_readouts
-UNION ALL
-  SELECT '309_0' AS sensor, count(*) FILTER (WHERE sensor_309_0 IS NULL) AS null_values,
-         count(*) FILTER (WHERE isnan(sensor_309_0)) AS nan_values, CAST(0 AS BIGINT) AS unparseable,
-         count(*) FILTER (WHERE NOT isnan(sensor_309_0)) AS parsed FROM fleet_readouts
-UNION ALL
-  SELECT '272_0' AS sensor, count(*) FILTER (WHERE sensor_272_0 IS NULL) AS null_values,
-         count(*) FILTER (WHERE isnan(sensor_272_0)) AS nan_values, CAST(0 AS BIGINT) AS unparseable,
-         count(*) FILTER (WHERE NOT isnan(sensor_272_0)) AS parsed FROM fleet_readouts
-UNION ALL
-  SELECT '272_1' AS sensor, count(*) FILTER (WHERE sensor_272_1 IS NULL) AS null_values,
-         count(*) FILTER (WHERE isnan(sensor_272_1)) AS nan_values, CAST(0 AS BIGINT) AS unparseable,
-         count(*) FILTER (WHERE NOT isnan(sensor_272_1)) AS parsed FROM fleet_readouts
-UNION ALL
-  SELECT '272_2' AS sensor, count(*) FILTER (WHERE sensor_272_2 IS NULL) AS null_values,
-         count(*) FILTER (WHERE isnan(sensor_272_2)) AS nan_values, CAST(0 AS BIGINT) AS unparseable,
-         count(*) FILTER (WHERE NOT isnan(sensor_272_2)) AS parsed FROM fleet_readouts
-UNION ALL
-  SELECT '272_3' AS sensor, count(*) FILTER (WHERE sensor_272_3 IS NULL) AS null_values,
-         count(*) FILTER (WHERE isnan(sensor_272_3)) AS nan_values, CAST(0 AS BIGINT) AS unparseable,
-         count(*) FILTER (WHERE NOT isnan(sensor_272_3)) AS parsed FROM fleet_readouts
-UNION ALL
-  SELECT '272_4' AS sensor, count(*) FILTER (WHERE sensor_272_4 IS NULL) AS null_values,
-         count(*) FILTER (WHERE isnan(sensor_272_4)) AS nan_values, CAST(0 AS BIGINT) AS unparseable,
-         count(*) FILTER (WHERE NOT isnan(sensor_272_4)) AS parsed FROM fleet_readouts
-UNION ALL
-  SELECT '272_5' AS sensor, count(*) FILTER (WHERE sensor_272_5 IS NULL) AS null_values,
-         count(*) FILTER (WHERE isnan(sensor_272_5)) AS nan_values, CAST(0 AS BIGINT) AS unparseable,
-         count(*) FILTER (WHERE NOT isnan(sensor_272_5)) AS parsed FROM fleet_readouts
-UNION ALL
-  SELECT '272_6' AS sensor, count(*) FILTER (WHERE sensor_272_6 IS NULL) AS null_values,
-         count(*) FILTER (WHERE isnan(sensor_272_6)) AS nan_values, CAST(0 AS BIGINT) AS unparseable,
-         count(*) FILTER (WHERE NOT isnan(sensor_272_6)) AS parsed FROM fleet_readouts
-UNION ALL
-  SELECT '272_7' AS sensor, count(*) FILTER (WHERE sensor_272_7 IS NULL) AS null_values,
-         count(*) FILTER (WHERE isnan(sensor_272_7)) AS nan_values, CAST(0 AS BIGINT) AS unparseable,
-         count(*) FILTER (WHERE NOT isnan(sensor_272_7)) AS parsed FROM fleet_readouts
-UNION ALL
-  SELECT '272_8' AS sensor, count(*) FILTER (WHERE sensor_272_8 IS NULL) AS null_values,
-         count(*) FILTER (WHERE isnan(sensor_272_8)) AS nan_values, CAST(0 AS BIGINT) AS unparseable,
-         count(*) FILTER (WHERE NOT isnan(sensor_272_8)) AS parsed FROM fleet_readouts
-UNION ALL
-  SELECT '272_9' AS sensor, count(*) FILTER (WHERE sensor_272_9 IS NULL) AS null_values,
-         count(*) FILTER (WHERE isnan(sensor_272_9)) AS nan_values, CAST(0 AS BIGINT) AS unparseable,
-         count(*) FILTER (WHERE NOT isnan(sensor_272_9)) AS parsed FROM fleet_readouts
-UNION ALL
-  SELECT '835_0' AS sensor, count(*) FILTER (WHERE sensor_835_0 IS NULL) AS null_values,
-         count(*) FILTER (WHERE isnan(sensor_835_0)) AS nan_values, CAST(0 AS BIGINT) AS unparseable,
-         count(*) FILTER (WHERE NOT isnan(sensor_835_0)) AS parsed FROM fleet_readouts
-UNION ALL
-  SELECT '370_0' AS sensor, count(*) FILTER (WHERE sensor_370_0 IS NULL) AS null_values,
-         count(*) FILTER (WHERE isnan(sensor_370_0)) AS nan_values, CAST(0 AS BIGINT) AS unparseable,
-         count(*) FILTER (WHERE NOT isnan(sensor_370_0)) AS parsed FROM fleet_readouts
-UNION ALL
-  SELECT '291_0' AS sensor, count(*) FILTER (WHERE sensor_291_0 IS NULL) AS null_values,
-         count(*) FILTER (WHERE isnan(sensor_291_0)) AS nan_values, CAST(0 AS BIGINT) AS unparseable,
-         count(*) FILTER (WHERE NOT isnan(sensor_291_0)) AS parsed FROM fleet_readouts
-UNION ALL
-  SELECT '291_1' AS sensor, count(*) FILTER (WHERE sensor_291_1 IS NULL) AS null_values,
-         count(*) FILTER (WHERE isnan(sensor_291_1)) AS nan_values, CAST(0 AS BIGINT) AS unparseable,
-         count(*) FILTER (WHERE NOT isnan(sensor_291_1)) AS parsed FROM fleet_readouts
-UNION ALL
-  SELECT '291_2' AS sensor, count(*) FILTER (WHERE sensor_291_2 IS NULL) AS null_values,
-         count(*) FILTER (WHERE isnan(sensor_291_2)) AS nan_values, CAST(0 AS BIGINT) AS unparseable,
-         count(*) FILTER (WHERE NOT isnan(sensor_291_2)) AS parsed FROM fleet_readouts
-UNION ALL
-  SELECT '291_3' AS sensor, count(*) FILTER (WHERE sensor_291_3 IS NULL) AS null_values,
-         count(*) FILTER (WHERE isnan(sensor_291_3)) AS nan_values, CAST(0 AS BIGINT) AS unparseable,
-         count(*) FILTER (WHERE NOT isnan(sensor_291_3)) AS parsed FROM fleet_readouts
-UNION ALL
-  SELECT '291_4' AS sensor, count(*) FILTER (WHERE sensor_291_4 IS NULL) AS null_values,
-         count(*) FILTER (WHERE isnan(sensor_291_4)) AS nan_values, CAST(0 AS BIGINT) AS unparseable,
-         count(*) FILTER (WHERE NOT isnan(sensor_291_4)) AS parsed FROM fleet_readouts
-UNION ALL
-  SELECT '291_5' AS sensor, count(*) FILTER (WHERE sensor_291_5 IS NULL) AS null_values,
-         count(*) FILTER (WHERE isnan(sensor_291_5)) AS nan_values, CAST(0 AS BIGINT) AS unparseable,
-         count(*) FILTER (WHERE NOT isnan(sensor_291_5)) AS parsed FROM fleet_readouts
-UNION ALL
-  SELECT '291_6' AS sensor, count(*) FILTER (WHERE sensor_291_6 IS NULL) AS null_values,
-         count(*) FILTER (WHERE isnan(sensor_291_6)) AS nan_values, CAST(0 AS BIGINT) AS unparseable,
-         count(*) FILTER (WHERE NOT isnan(sensor_291_6)) AS parsed FROM fleet_readouts
-UNION ALL
-  SELECT '291_7' AS sensor, count(*) FILTER (WHERE sensor_291_7 IS NULL) AS null_values,
-         count(*) FILTER (WHERE isnan(sensor_291_7)) AS nan_values, CAST(0 AS BIGINT) AS unparseable,
-         count(*) FILTER (WHERE NOT isnan(sensor_291_7)) AS parsed FROM fleet_readouts
-UNION ALL
-  SELECT '291_8' AS sensor, count(*) FILTER (WHERE sensor_291_8 IS NULL) AS null_values,
-         count(*) FILTER (WHERE isnan(sensor_291_8)) AS nan_values, CAST(0 AS BIGINT) AS unparseable,
-         count(*) FILTER (WHERE NOT isnan(sensor_291_8)) AS parsed FROM fleet_readouts
-UNION ALL
-  SELECT '291_9' AS sensor, count(*) FILTER (WHERE sensor_291_9 IS NULL) AS null_values,
-         count(*) FILTER (WHERE isnan(sensor_291_9)) AS nan_values, CAST(0 AS BIGINT) AS unparseable,
-         count(*) FILTER (WHERE NOT isnan(sensor_291_9)) AS parsed FROM fleet_readouts
-UNION ALL
-  SELECT '291_10' AS sensor, count(*) FILTER (WHERE sensor_291_10 IS NULL) AS null_values,
-         count(*) FILTER (WHERE isnan(sensor_291_10)) AS nan_values, CAST(0 AS BIGINT) AS unparseable,
-         count(*) FILTER (WHERE NOT isnan(sensor_291_10)) AS parsed FROM fleet_readouts
-UNION ALL
-  SELECT '158_0' AS sensor, count(*) FILTER (WHERE sensor_158_0 IS NULL) AS null_values,
-         count(*) FILTER (WHERE isnan(sensor_158_0)) AS nan_values, CAST(0 AS BIGINT) AS unparseable,
-         count(*) FILTER (WHERE NOT isnan(sensor_158_0)) AS parsed FROM fleet_readouts
-UNION ALL
-  SELECT '158_1' AS sensor, count(*) FILTER (WHERE sensor_158_1 IS NULL) AS null_values,
-         count(*) FILTER (WHERE isnan(sensor_158_1)) AS nan_values, CAST(0 AS BIGINT) AS unparseable,
-         count(*) FILTER (WHERE NOT isnan(sensor_158_1)) AS parsed FROM fleet_readouts
-UNION ALL
-  SELECT '158_2' AS sensor, count(*) FILTER (WHERE sensor_158_2 IS NULL) AS null_values,
-         count(*) FILTER (WHERE isnan(sensor_158_2)) AS nan_values, CAST(0 AS BIGINT) AS unparseable,
-         count(*) FILTER (WHERE NOT isnan(sensor_158_2)) AS parsed FROM fleet_readouts
-UNION ALL
-  SELECT '158_3' AS sensor, count(*) FILTER (WHERE sensor_158_3 IS NULL) AS null_values,
-         count(*) FILTER (WHERE isnan(sensor_158_3)) AS nan_values, CAST(0 AS BIGINT) AS unparseable,
-         count(*) FILTER (WHERE NOT isnan(sensor_158_3)) AS parsed FROM fleet_readouts
-UNION ALL
-  SELECT '158_4' AS sensor, count(*) FILTER (WHERE sensor_158_4 IS NULL) AS null_values,
-         count(*) FILTER (WHERE isnan(sensor_158_4)) AS nan_values, CAST(0 AS BIGINT) AS unparseable,
-         count(*) FILTER (WHERE NOT isnan(sensor_158_4)) AS parsed FROM fleet_readouts
-UNION ALL
-  SELECT '158_5' AS sensor, count(*) FILTER (WHERE sensor_158_5 IS NULL) AS null_values,
-         count(*) FILTER (WHERE isnan(sensor_158_5)) AS nan_values, CAST(0 AS BIGINT) AS unparseable,
-         count(*) FILTER (WHERE NOT isnan(sensor_158_5)) AS parsed FROM fleet_readouts
-UNION ALL
-  SELECT '158_6' AS sensor, count(*) FILTER (WHERE sensor_158_6 IS NULL) AS null_values,
-         count(*) FILTER (WHERE isnan(sensor_158_6)) AS nan_values, CAST(0 AS BIGINT) AS unparseable,
-         count(*) FILTER (WHERE NOT isnan(sensor_158_6)) AS parsed FROM fleet_readouts
-UNION ALL
-  SELECT '158_7' AS sensor, count(*) FILTER (WHERE sensor_158_7 IS NULL) AS null_values,
-         count(*) FILTER (WHERE isnan(sensor_158_7)) AS nan_values, CAST(0 AS BIGINT) AS unparseable,
-         count(*) FILTER (WHERE NOT isnan(sensor_158_7)) AS parsed FROM fleet_readouts
-UNION ALL
-  SELECT '158_8' AS sensor, count(*) FILTER (WHERE sensor_158_8 IS NULL) AS null_values,
-         count(*) FILTER (WHERE isnan(sensor_158_8)) AS nan_values, CAST(0 AS BIGINT) AS unparseable,
-         count(*) FILTER (WHERE NOT isnan(sensor_158_8)) AS parsed FROM fleet_readouts
-UNION ALL
-  SELECT '158_9' AS sensor, count(*) FILTER (WHERE sensor_158_9 IS NULL) AS null_values,
-         count(*) FILTER (WHERE isnan(sensor_158_9)) AS nan_values, CAST(0 AS BIGINT) AS unparseable,
-         count(*) FILTER (WHERE NOT isnan(sensor_158_9)) AS parsed FROM fleet_readouts
-UNION ALL
-  SELECT '100_0' AS sensor, count(*) FILTER (WHERE sensor_100_0 IS NULL) AS null_values,
-         count(*) FILTER (WHERE isnan(sensor_100_0)) AS nan_values, CAST(0 AS BIGINT) AS unparseable,
-         count(*) FILTER (WHERE NOT isnan(sensor_100_0)) AS parsed FROM fleet_readouts
-UNION ALL
-  SELECT '459_0' AS sensor, count(*) FILTER (WHERE sensor_459_0 IS NULL) AS null_values,
-         count(*) FILTER (WHERE isnan(sensor_459_0)) AS nan_values, CAST(0 AS BIGINT) AS unparseable,
-         count(*) FILTER (WHERE NOT isnan(sensor_459_0)) AS parsed FROM fleet_readouts
-UNION ALL
-  SELECT '459_1' AS sensor, count(*) FILTER (WHERE sensor_459_1 IS NULL) AS null_values,
-         count(*) FILTER (WHERE isnan(sensor_459_1)) AS nan_values, CAST(0 AS BIGINT) AS unparseable,
-         count(*) FILTER (WHERE NOT isnan(sensor_459_1)) AS parsed FROM fleet_readouts
-UNION ALL
-  SELECT '459_2' AS sensor, count(*) FILTER (WHERE sensor_459_2 IS NULL) AS null_values,
-         count(*) FILTER (WHERE isnan(sensor_459_2)) AS nan_values, CAST(0 AS BIGINT) AS unparseable,
-         count(*) FILTER (WHERE NOT isnan(sensor_459_2)) AS parsed FROM fleet_readouts
-UNION ALL
-  SELECT '459_3' AS sensor, count(*) FILTER (WHERE sensor_459_3 IS NULL) AS null_values,
-         count(*) FILTER (WHERE isnan(sensor_459_3)) AS nan_values, CAST(0 AS BIGINT) AS unparseable,
-         count(*) FILTER (WHERE NOT isnan(sensor_459_3)) AS parsed FROM fleet_readouts
-UNION ALL
-  SELECT '459_4' AS sensor, count(*) FILTER (WHERE sensor_459_4 IS NULL) AS null_values,
-         count(*) FILTER (WHERE isnan(sensor_459_4)) AS nan_values, CAST(0 AS BIGINT) AS unparseable,
-         count(*) FILTER (WHERE NOT isnan(sensor_459_4)) AS parsed FROM fleet_readouts
-UNION ALL
-  SELECT '459_5' AS sensor, count(*) FILTER (WHERE sensor_459_5 IS NULL) AS null_values,
-         count(*) FILTER (WHERE isnan(sensor_459_5)) AS nan_values, CAST(0 AS BIGINT) AS unparseable,
-         count(*) FILTER (WHERE NOT isnan(sensor_459_5)) AS parsed FROM fleet_readouts
-UNION ALL
-  SELECT '459_6' AS sensor, count(*) FILTER (WHERE sensor_459_6 IS NULL) AS null_values,
-         count(*) FILTER (WHERE isnan(sensor_459_6)) AS nan_values, CAST(0 AS BIGINT) AS unparseable,
-         count(*) FILTER (WHERE NOT isnan(sensor_459_6)) AS parsed FROM fleet_readouts
-UNION ALL
-  SELECT '459_7' AS sensor, count(*) FILTER (WHERE sensor_459_7 IS NULL) AS null_values,
-         count(*) FILTER (WHERE isnan(sensor_459_7)) AS nan_values, CAST(0 AS BIGINT) AS unparseable,
-         count(*) FILTER (WHERE NOT isnan(sensor_459_7)) AS parsed FROM fleet_readouts
-UNION ALL
-  SELECT '459_8' AS sensor, count(*) FILTER (WHERE sensor_459_8 IS NULL) AS null_values,
-         count(*) FILTER (WHERE lower(trim(sensor_459_8)) = 'nan') AS nan_values,
-         count(*) FILTER (WHERE sensor_459_8 IS NOT NULL AND lower(trim(sensor_459_8)) <> 'nan'
-                          AND NOT regexp_full_match(trim(sensor_459_8), '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)')) AS unparseable,
-         count(*) FILTER (WHERE regexp_full_match(trim(sensor_459_8), '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)')) AS parsed
-  FROM fleet_readouts
-UNION ALL
-  SELECT '459_9' AS sensor, count(*) FILTER (WHERE sensor_459_9 IS NULL) AS null_values,
-         count(*) FILTER (WHERE isnan(sensor_459_9)) AS nan_values, CAST(0 AS BIGINT) AS unparseable,
-         count(*) FILTER (WHERE NOT isnan(sensor_459_9)) AS parsed FROM fleet_readouts
-UNION ALL
-  SELECT '459_10' AS sensor, count(*) FILTER (WHERE sensor_459_10 IS NULL) AS null_values,
-         count(*) FILTER (WHERE isnan(sensor_459_10)) AS nan_values, CAST(0 AS BIGINT) AS unparseable,
-         count(*) FILTER (WHERE NOT isnan(sensor_459_10)) AS parsed FROM fleet_readouts
-UNION ALL
-  SELECT '459_11' AS sensor, count(*) FILTER (WHERE sensor_459_11 IS NULL) AS null_values,
-         count(*) FILTER (WHERE isnan(sensor_459_11)) AS nan_values, CAST(0 AS BIGINT) AS unparseable,
-         count(*) FILTER (WHERE NOT isnan(sensor_459_11)) AS parsed FROM fleet_readouts
-UNION ALL
-  SELECT '459_12' AS sensor, count(*) FILTER (WHERE sensor_459_12 IS NULL) AS null_values,
-         count(*) FILTER (WHERE isnan(sensor_459_12)) AS nan_values, CAST(0 AS BIGINT) AS unparseable,
-         count(*) FILTER (WHERE NOT isnan(sensor_459_12)) AS parsed FROM fleet_readouts
-UNION ALL
-  SELECT '459_13' AS sensor, count(*) FILTER (WHERE sensor_459_13 IS NULL) AS null_values,
-         count(*) FILTER (WHERE isnan(sensor_459_13)) AS nan_values, CAST(0 AS BIGINT) AS unparseable,
-         count(*) FILTER (WHERE NOT isnan(sensor_459_13)) AS parsed FROM fleet_readouts
-UNION ALL
-  SELECT '459_14' AS sensor, count(*) FILTER (WHERE sensor_459_14 IS NULL) AS null_values,
-         count(*) FILTER (WHERE isnan(sensor_459_14)) AS nan_values, CAST(0 AS BIGINT) AS unparseable,
-         count(*) FILTER (WHERE NOT isnan(sensor_459_14)) AS parsed FROM fleet_readouts
-UNION ALL
-  SELECT '459_15' AS sensor, count(*) FILTER (WHERE sensor_459_15 IS NULL) AS null_values,
-         count(*) FILTER (WHERE isnan(sensor_459_15)) AS nan_values, CAST(0 AS BIGINT) AS unparseable,
-         count(*) FILTER (WHERE NOT isnan(sensor_459_15)) AS parsed FROM fleet_readouts
-UNION ALL
-  SELECT '459_16' AS sensor, count(*) FILTER (WHERE sensor_459_16 IS NULL) AS null_values,
-         count(*) FILTER (WHERE isnan(sensor_459_16)) AS nan_values, CAST(0 AS BIGINT) AS unparseable,
-         count(*) FILTER (WHERE NOT isnan(sensor_459_16)) AS parsed FROM fleet_readouts
-UNION ALL
-  SELECT '459_17' AS sensor, count(*) FILTER (WHERE sensor_459_17 IS NULL) AS null_values,
-         count(*) FILTER (WHERE isnan(sensor_459_17)) AS nan_values, CAST(0 AS BIGINT) AS unparseable,
-         count(*) FILTER (WHERE NOT isnan(sensor_459_17)) AS parsed FROM fleet_readouts
-UNION ALL
-  SELECT '459_18' AS sensor, count(*) FILTER (WHERE sensor_459_18 IS NULL) AS null_values,
-         count(*) FILTER (WHERE isnan(sensor_459_18)) AS nan_values, CAST(0 AS BIGINT) AS unparseable,
-         count(*) FILTER (WHERE NOT isnan(sensor_459_18)) AS parsed FROM fleet_readouts
-UNION ALL
-  SELECT '459_19' AS sensor, count(*) FILTER (WHERE sensor_459_19 IS NULL) AS null_values,
-         count(*) FILTER (WHERE isnan(sensor_459_19)) AS nan_values, CAST(0 AS BIGINT) AS unparseable,
-         count(*) FILTER (WHERE NOT isnan(sensor_459_19)) AS parsed FROM fleet_readouts
-UNION ALL
-  SELECT '397_0' AS sensor, count(*) FILTER (WHERE sensor_397_0 IS NULL) AS null_values,
-         count(*) FILTER (WHERE isnan(sensor_397_0)) AS nan_values, CAST(0 AS BIGINT) AS unparseable,
-         count(*) FILTER (WHERE NOT isnan(sensor_397_0)) AS parsed FROM fleet_readouts
-UNION ALL
-  SELECT '397_1' AS sensor, count(*) FILTER (WHERE sensor_397_1 IS NULL) AS null_values,
-         count(*) FILTER (WHERE isnan(sensor_397_1)) AS nan_values, CAST(0 AS BIGINT) AS unparseable,
-         count(*) FILTER (WHERE NOT isnan(sensor_397_1)) AS parsed FROM fleet_readouts
-UNION ALL
-  SELECT '397_2' AS sensor, count(*) FILTER (WHERE sensor_397_2 IS NULL) AS null_values,
-         count(*) FILTER (WHERE isnan(sensor_397_2)) AS nan_values, CAST(0 AS BIGINT) AS unparseable,
-         count(*) FILTER (WHERE NOT isnan(sensor_397_2)) AS parsed FROM fleet_readouts
-UNION ALL
-  SELECT '397_3' AS sensor, count(*) FILTER (WHERE sensor_397_3 IS NULL) AS null_values,
-         count(*) FILTER (WHERE isnan(sensor_397_3)) AS nan_values, CAST(0 AS BIGINT) AS unparseable,
-         count(*) FILTER (WHERE NOT isnan(sensor_397_3)) AS parsed FROM fleet_readouts
-UNION ALL
-  SELECT '397_4' AS sensor, count(*) FILTER (WHERE sensor_397_4 IS NULL) AS null_values,
-         count(*) FILTER (WHERE isnan(sensor_397_4)) AS nan_values, CAST(0 AS BIGINT) AS unparseable,
-         count(*) FILTER (WHERE NOT isnan(sensor_397_4)) AS parsed FROM fleet_readouts
-UNION ALL
-  SELECT '397_5' AS sensor, count(*) FILTER (WHERE sensor_397_5 IS NULL) AS null_values,
-         count(*) FILTER (WHERE isnan(sensor_397_5)) AS nan_values, CAST(0 AS BIGINT) AS unparseable,
-         count(*) FILTER (WHERE NOT isnan(sensor_397_5)) AS parsed FROM fleet_readouts
-UNION ALL
-  SELECT '397_6' AS sensor, count(*) FILTER (WHERE sensor_397_6 IS NULL) AS null_values,
-         count(*) FILTER (WHERE isnan(sensor_397_6)) AS nan_values, CAST(0 AS BIGINT) AS unparseable,
-         count(*) FILTER (WHERE NOT isnan(sensor_397_6)) AS parsed FROM fleet_readouts
-UNION ALL
-  SELECT '397_7' AS sensor, count(*) FILTER (WHERE sensor_397_7 IS NULL) AS null_values,
-         count(*) FILTER (WHERE isnan(sensor_397_7)) AS nan_values, CAST(0 AS BIGINT) AS unparseable,
-         count(*) FILTER (WHERE NOT isnan(sensor_397_7)) AS parsed FROM fleet_readouts
-UNION ALL
-  SELECT '397_8' AS sensor, count(*) FILTER (WHERE sensor_397_8 IS NULL) AS null_values,
-         count(*) FILTER (WHERE isnan(sensor_397_8)) AS nan_values, CAST(0 AS BIGINT) AS unparseable,
-         count(*) FILTER (WHERE NOT isnan(sensor_397_8)) AS parsed FROM fleet_readouts
-UNION ALL
-  SELECT '397_9' AS sensor, count(*) FILTER (WHERE sensor_397_9 IS NULL) AS null_values,
-         count(*) FILTER (WHERE isnan(sensor_397_9)) AS nan_values, CAST(0 AS BIGINT) AS unparseable,
-         count(*) FILTER (WHERE NOT isnan(sensor_397_9)) AS parsed FROM fleet_readouts
-UNION ALL
-  SELECT '397_10' AS sensor, count(*) FILTER (WHERE sensor_397_10 IS NULL) AS null_values,
-         count(*) FILTER (WHERE isnan(sensor_397_10)) AS nan_values, CAST(0 AS BIGINT) AS unparseable,
-         count(*) FILTER (WHERE NOT isnan(sensor_397_10)) AS parsed FROM fleet_readouts
-UNION ALL
-  SELECT '397_11' AS sensor, count(*) FILTER (WHERE sensor_397_11 IS NULL) AS null_values,
-         count(*) FILTER (WHERE isnan(sensor_397_11)) AS nan_values, CAST(0 AS BIGINT) AS unparseable,
-         count(*) FILTER (WHERE NOT isnan(sensor_397_11)) AS parsed FROM fleet_readouts
-UNION ALL
-  SELECT '397_12' AS sensor, count(*) FILTER (WHERE sensor_397_12 IS NULL) AS null_values,
-         count(*) FILTER (WHERE isnan(sensor_397_12)) AS nan_values, CAST(0 AS BIGINT) AS unparseable,
-         count(*) FILTER (WHERE NOT isnan(sensor_397_12)) AS parsed FROM fleet_readouts
-UNION ALL
-  SELECT '397_13' AS sensor, count(*) FILTER (WHERE sensor_397_13 IS NULL) AS null_values,
-         count(*) FILTER (WHERE isnan(sensor_397_13)) AS nan_values, CAST(0 AS BIGINT) AS unparseable,
-         count(*) FILTER (WHERE NOT isnan(sensor_397_13)) AS parsed FROM fleet_readouts
-UNION ALL
-  SELECT '397_14' AS sensor, count(*) FILTER (WHERE sensor_397_14 IS NULL) AS null_values,
-         count(*) FILTER (WHERE isnan(sensor_397_14)) AS nan_values, CAST(0 AS BIGINT) AS unparseable,
-         count(*) FILTER (WHERE NOT isnan(sensor_397_14)) AS parsed FROM fleet_readouts
-UNION ALL
-  SELECT '397_15' AS sensor, count(*) FILTER (WHERE sensor_397_15 IS NULL) AS null_values,
-         count(*) FILTER (WHERE isnan(sensor_397_15)) AS nan_values, CAST(0 AS BIGINT) AS unparseable,
-         count(*) FILTER (WHERE NOT isnan(sensor_397_15)) AS parsed FROM fleet_readouts
-UNION ALL
-  SELECT '397_16' AS sensor, count(*) FILTER (WHERE sensor_397_16 IS NULL) AS null_values,
-         count(*) FILTER (WHERE isnan(sensor_397_16)) AS nan_values, CAST(0 AS BIGINT) AS unparseable,
-         count(*) FILTER (WHERE NOT isnan(sensor_397_16)) AS parsed FROM fleet_readouts
-UNION ALL
-  SELECT '397_17' AS sensor, count(*) FILTER (WHERE sensor_397_17 IS NULL) AS null_values,
-         count(*) FILTER (WHERE isnan(sensor_397_17)) AS nan_values, CAST(0 AS BIGINT) AS unparseable,
-         count(*) FILTER (WHERE NOT isnan(sensor_397_17)) AS parsed FROM fleet_readouts
-UNION ALL
-  SELECT '397_18' AS sensor, count(*) FILTER (WHERE sensor_397_18 IS NULL) AS null_values,
-         count(*) FILTER (WHERE isnan(sensor_397_18)) AS nan_values, CAST(0 AS BIGINT) AS unparseable,
-         count(*) FILTER (WHERE NOT isnan(sensor_397_18)) AS parsed FROM fleet_readouts
-UNION ALL
-  SELECT '397_19' AS sensor, count(*) FILTER (WHERE sensor_397_19 IS NULL) AS null_values,
-         count(*) FILTER (WHERE isnan(sensor_397_19)) AS nan_values, CAST(0 AS BIGINT) AS unparseable,
-         count(*) FILTER (WHERE NOT isnan(sensor_397_19)) AS parsed FROM fleet_readouts
-UNION ALL
-  SELECT '397_20' AS sensor, count(*) FILTER (WHERE sensor_397_20 IS NULL) AS null_values,
-         count(*) FILTER (WHERE isnan(sensor_397_20)) AS nan_values, CAST(0 AS BIGINT) AS unparseable,
-         count(*) FILTER (WHERE NOT isnan(sensor_397_20)) AS parsed FROM fleet_readouts
-UNION ALL
-  SELECT '397_21' AS sensor, count(*) FILTER (WHERE sensor_397_21 IS NULL) AS null_values,
-         count(*) FILTER (WHERE isnan(sensor_397_21)) AS nan_values, CAST(0 AS BIGINT) AS unparseable,
-         count(*) FILTER (WHERE NOT isnan(sensor_397_21)) AS parsed FROM fleet_readouts
-UNION ALL
-  SELECT '397_22' AS sensor, count(*) FILTER (WHERE sensor_397_22 IS NULL) AS null_values,
-         count(*) FILTER (WHERE isnan(sensor_397_22)) AS nan_values, CAST(0 AS BIGINT) AS unparseable,
-         count(*) FILTER (WHERE NOT isnan(sensor_397_22)) AS parsed FROM fleet_readouts
-UNION ALL
-  SELECT '397_23' AS sensor, count(*) FILTER (WHERE sensor_397_23 IS NULL) AS null_values,
-         count(*) FILTER (WHERE isnan(sensor_397_23)) AS nan_values, CAST(0 AS BIGINT) AS unparseable,
-         count(*) FILTER (WHERE NOT isnan(sensor_397_23)) AS parsed FROM fleet_readouts
-UNION ALL
-  SELECT '397_24' AS sensor, count(*) FILTER (WHERE sensor_397_24 IS NULL) AS null_values,
-         count(*) FILTER (WHERE isnan(sensor_397_24)) AS nan_values, CAST(0 AS BIGINT) AS unparseable,
-         count(*) FILTER (WHERE NOT isnan(sensor_397_24)) AS parsed FROM fleet_readouts
-UNION ALL
-  SELECT '397_25' AS sensor, count(*) FILTER (WHERE sensor_397_25 IS NULL) AS null_values,
-         count(*) FILTER (WHERE isnan(sensor_397_25)) AS nan_values, CAST(0 AS BIGINT) AS unparseable,
-         count(*) FILTER (WHERE NOT isnan(sensor_397_25)) AS parsed FROM fleet_readouts
-UNION ALL
-  SELECT '397_26' AS sensor, count(*) FILTER (WHERE sensor_397_26 IS NULL) AS null_values,
-         count(*) FILTER (WHERE isnan(sensor_397_26)) AS nan_values, CAST(0 AS BIGINT) AS unparseable,
-         count(*) FILTER (WHERE NOT isnan(sensor_397_26)) AS parsed FROM fleet_readouts
-UNION ALL
-  SELECT '397_27' AS sensor, count(*) FILTER (WHERE sensor_397_27 IS NULL) AS null_values,
-         count(*) FILTER (WHERE isnan(sensor_397_27)) AS nan_values, CAST(0 AS BIGINT) AS unparseable,
-         count(*) FILTER (WHERE NOT isnan(sensor_397_27)) AS parsed FROM fleet_readouts
-UNION ALL
-  SELECT '397_28' AS sensor, count(*) FILTER (WHERE sensor_397_28 IS NULL) AS null_values,
-         count(*) FILTER (WHERE isnan(sensor_397_28)) AS nan_values, CAST(0 AS BIGINT) AS unparseable,
-         count(*) FILTER (WHERE NOT isnan(sensor_397_28)) AS parsed FROM fleet_readouts
-UNION ALL
-  SELECT '397_29' AS sensor, count(*) FILTER (WHERE sensor_397_29 IS NULL) AS null_values,
-         count(*) FILTER (WHERE isnan(sensor_397_29)) AS nan_values, CAST(0 AS BIGINT) AS unparseable,
-         count(*) FILTER (WHERE NOT isnan(sensor_397_29)) AS parsed FROM fleet_readouts
-UNION ALL
-  SELECT '397_30' AS sensor, count(*) FILTER (WHERE sensor_397_30 IS NULL) AS null_values,
-         count(*) FILTER (WHERE isnan(sensor_397_30)) AS nan_values, CAST(0 AS BIGINT) AS unparseable,
-         count(*) FILTER (WHERE NOT isnan(sensor_397_30)) AS parsed FROM fleet_readouts
-UNION ALL
-  SELECT '397_31' AS sensor, count(*) FILTER (WHERE sensor_397_31 IS NULL) AS null_values,
-         count(*) FILTER (WHERE isnan(sensor_397_31)) AS nan_values, CAST(0 AS BIGINT) AS unparseable,
-         count(*) FILTER (WHERE NOT isnan(sensor_397_31)) AS parsed FROM fleet_readouts
-UNION ALL
-  SELECT '397_32' AS sensor, count(*) FILTER (WHERE sensor_397_32 IS NULL) AS null_values,
-         count(*) FILTER (WHERE isnan(sensor_397_32)) AS nan_values, CAST(0 AS BIGINT) AS unparseable,
-         count(*) FILTER (WHERE NOT isnan(sensor_397_32)) AS parsed FROM fleet_readouts
-UNION ALL
-  SELECT '397_33' AS sensor, count(*) FILTER (WHERE sensor_397_33 IS NULL) AS null_values,
-         count(*) FILTER (WHERE isnan(sensor_397_33)) AS nan_values, CAST(0 AS BIGINT) AS unparseable,
-         count(*) FILTER (WHERE NOT isnan(sensor_397_33)) AS parsed FROM fleet_readouts
-UNION ALL
-  SELECT '397_34' AS sensor, count(*) FILTER (WHERE sensor_397_34 IS NULL) AS null_values,
-         count(*) FILTER (WHERE isnan(sensor_397_34)) AS nan_values, CAST(0 AS BIGINT) AS unparseable,
-         count(*) FILTER (WHERE NOT isnan(sensor_397_34)) AS parsed FROM fleet_readouts
-UNION ALL
-  SELECT '397_35' AS sensor, count(*) FILTER (WHERE sensor_397_35 IS NULL) AS null_values,
-         count(*) FILTER (WHERE isnan(sensor_397_35)) AS nan_values, CAST(0 AS BIGINT) AS unparseable,
-         count(*) FILTER (WHERE NOT isnan(sensor_397_35)) AS parsed FROM fleet_readouts
+WITH long AS (
+  FROM (SELECT COLUMNS('^sensor_')::VARCHAR FROM fleet_readouts)
+  UNPIVOT INCLUDE NULLS (value FOR name IN (COLUMNS(*)))
+), classed AS (
+  SELECT name[8:] AS sensor, CASE
+    WHEN value IS NULL THEN 'null'
+    WHEN lower(trim(value)) = 'nan' THEN 'nan'
+    WHEN name <> 'sensor_459_8' OR regexp_full_match(trim(value), '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)') THEN 'parsed'
+    ELSE 'unparseable' END AS class
+  FROM long
+)
+SELECT sensor, count(*) FILTER (class = 'null') AS null_values, count(*) FILTER (class = 'nan') AS nan_values,
+  count(*) FILTER (class = 'unparseable') AS unparseable, count(*) FILTER (class = 'parsed') AS parsed
+FROM classed GROUP BY sensor

@@ -22,7 +22,7 @@ MEASURES = ["temperature_celsius", "pressure_bar", "rpm", "vibration", "current_
 # Measurement ids of the unified table keep each source's own id in the low
 # bits and the source's number above them, so they are distinct without a
 # global numbering pass.
-_SOURCE_BITS = 48
+_SOURCE_BITS = 60
 
 
 def _conform(df: DataFrame, source_no: int, id_col: str, values: dict[str, F.Column]) -> DataFrame:
@@ -36,28 +36,35 @@ def _conform(df: DataFrame, source_no: int, id_col: str, values: dict[str, F.Col
     return df.select(*cols)
 
 
-def unify(mill: DataFrame, compressor: DataFrame, pump: DataFrame) -> DataFrame:
-    """Stack the machine, compressor and pump facts into the unified shape."""
-    status, air_leak = status_label("label_status")
-    parts = [
-        _conform(mill, 1, "ai4i_measurement_id", {
+UNIFIED_SOURCES = ["AI4I", "MetroPT3", "Pump"]
+
+
+def unified_rows(source: str, fact: DataFrame) -> DataFrame:
+    """The fact of one source in the unified shape."""
+    if source == "AI4I":
+        return _conform(fact, 1, "ai4i_measurement_id", {
             "source_system": F.lit("AI4I"),
             "temperature_celsius": kelvin_to_celsius("air_temperature_k"),
             "rpm": F.col("rotational_speed_rpm").cast("double"),
             "torque_nm": F.col("torque_nm"), "tool_wear_min": F.col("tool_wear_min").cast("double"),
-            "label_binary": to_label("machine_failure"), "failure_type": mill_failure_type()}),
-        _conform(compressor, 2, "metro_measurement_id", {
+            "label_binary": to_label("machine_failure"), "failure_type": mill_failure_type()})
+    if source == "MetroPT3":
+        status, air_leak = status_label("label_status")
+        return _conform(fact, 2, "metro_measurement_id", {
             "source_system": F.lit("MetroPT3"),
             "temperature_celsius": F.col("oil_temperature_celsius"), "pressure_bar": F.col("tp2_pressure_bar"),
-            "current_amps": F.col("motor_current_amps"), "label_binary": status, "failure_type": air_leak}),
-        _conform(pump, 3, "pump_measurement_id", {
-            "source_system": F.lit("Pump"),
-            "temperature_celsius": F.col("temperature"), "pressure_bar": F.col("pressure"),
-            "rpm": F.col("rpm"), "vibration": F.col("vibration"),
-            "label_binary": to_label("is_failing"),
-            "failure_type": F.when(F.col("is_failing"), F.lit("Pump_Failure"))}),
-    ]
-    return union_sparse(parts)
+            "current_amps": F.col("motor_current_amps"), "label_binary": status, "failure_type": air_leak})
+    return _conform(fact, 3, "pump_measurement_id", {
+        "source_system": F.lit("Pump"),
+        "temperature_celsius": F.col("temperature"), "pressure_bar": F.col("pressure"),
+        "rpm": F.col("rpm"), "vibration": F.col("vibration"),
+        "label_binary": to_label("is_failing"),
+        "failure_type": F.when(F.col("is_failing"), F.lit("Pump_Failure"))})
+
+
+def unify(mill: DataFrame, compressor: DataFrame, pump: DataFrame) -> DataFrame:
+    """Stack the machine, compressor and pump facts into the unified shape."""
+    return union_sparse([unified_rows(s, fact) for s, fact in zip(UNIFIED_SOURCES, (mill, compressor, pump), strict=True)])
 
 
 def migration_audit(unified: DataFrame) -> DataFrame:

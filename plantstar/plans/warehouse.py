@@ -1,7 +1,7 @@
 """The warehouse: parquet tables under one root folder, and the jobs that fill it.
 
-Table ``name`` lives in ``<root>/<name>``; streams add a folder ``batch=<id>``
-for every batch, which is read together with what loads wrote. The equipment
+Table ``name`` lives in ``<root>/<name>``; streams and other parallel writers add
+folders of their own for every batch, which are read together with what loads wrote. The equipment
 dimension only grows, so a key never changes. Facts are appended, or replaced
 per source on a rerun so that a source's fact always holds exactly one load.
 """
@@ -9,21 +9,27 @@ per source on a rerun so that a source's fact always holds exactly one load.
 from __future__ import annotations
 
 import datetime as dt
+import threading
+import time
 import uuid
-from dataclasses import dataclass
-from functools import cached_property
+from collections.abc import Iterator
+from contextlib import contextmanager
+from dataclasses import dataclass, field
+from functools import reduce
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plantstar.config import CALENDAR_END, CALENDAR_START, SOURCE_ORDER, SYNTHETIC_START
+from plantstar.config import CALENDAR_END, CALENDAR_START, DEFAULT_SENSOR_LIMIT, SOURCE_ORDER, SYNTHETIC_START
 from plantstar.operators.dimensions import (asset_sightings, build_dim_time, calendar_for_ranges, failure_types,
                                             register_equipment, registry_keys)
 from plantstar.operators.quality import sensor_text_rejects
 from plantstar.plans import loads
 from plantstar.plans.integrity import violations
-from plantstar.plans.unify import migration_audit, unify
+from plantstar.plans.unify import UNIFIED_COLUMNS, UNIFIED_SOURCES, unified_rows
 from plantstar.session import cut_lineage, fresh_dir
+from plantstar.sources.landing import land
 from plantstar.sources.raw import read_positioned, read_raw
 
 # Warehouse table per source fact.
@@ -36,6 +42,9 @@ QUARANTINE_TABLE = "quarantine_metropt3"
 LAST_HOUR_KEY_TIME = dt.datetime(2147, 12, 31, 23)
 SENSOR_REJECTS_TABLE = "fleet_sensor_rejects"
 VIOLATIONS_TABLE = "integrity_violations"
+#: A lock this old belongs to a writer that was stopped.
+LOCK_SECONDS = 600
+_IN_PROCESS = threading.RLock()
 DIMENSIONS = ["dim_equipment", "dim_time", "dim_failure_type"]
 
 
@@ -105,11 +114,53 @@ class Warehouse:
         self._settle(name)
         self._move(self.path(name), self.path(f"_retired/{name}-{uuid.uuid4().hex[:8]}"))
 
+    # -- several writers --
+    @contextmanager
+    def locked(self, name: str) -> Iterator[None]:
+        """Let one writer at a time change what ``name`` stands for.
+
+        A lock is a file that its writer creates and deletes. One that is older
+        than ``LOCK_SECONDS`` was left by a stopped writer and is moved aside.
+        """
+        fs, jvm = self._fs()
+        path = self.path(f"_locks/{name}")
+        lock = jvm.org.apache.hadoop.fs.Path(path)
+        with _IN_PROCESS:
+            while True:
+                try:
+                    fs.create(lock, False).close()
+                    break
+                except Py4JJavaError:
+                    if not fs.exists(lock):
+                        continue
+                    if time.time() - fs.getFileStatus(lock).getModificationTime() / 1000 > LOCK_SECONDS:
+                        self._move(path, self.path(f"_retired/lock-{uuid.uuid4().hex[:8]}"))
+                    else:
+                        time.sleep(0.2)
+            try:
+                yield
+            finally:
+                fs.delete(lock, False)
+
+    def writer_number(self, writer: str) -> int:
+        """A number from 1 that belongs to ``writer`` alone, the same on every call."""
+        with self.locked("writers"):
+            numbers = {name: int(n) for n, name in (x.split("-", 1) for x in self._folders("_writers"))}
+            if writer not in numbers:
+                fs, jvm = self._fs()
+                numbers[writer] = len(numbers) + 1
+                fs.mkdirs(jvm.org.apache.hadoop.fs.Path(self.path(f"_writers/{numbers[writer]}-{writer}")))
+            return numbers[writer]
+
+    def write_part(self, name: str, df: DataFrame, writer: str, batch: int) -> None:
+        """Write one batch of one writer to ``name``. Repeating it replaces that batch and nothing else."""
+        df.write.mode("overwrite").parquet(f"{self.path(name)}/writer={writer}/batch={batch}")
+
     # -- reads and writes --
     def read(self, name: str) -> DataFrame:
         """All rows of ``name``, whether loads or streams wrote them."""
         self._settle(name)
-        streamed = any(n.startswith("batch=") for n in self._folders(name))
+        streamed = any(n.startswith(("batch=", "writer=")) for n in self._folders(name))
         return self.spark.read.option("recursiveFileLookup", streamed).parquet(self.path(name))
 
     def read_batches(self, name: str) -> DataFrame:
@@ -144,9 +195,9 @@ class Warehouse:
         self._move(staging, self.path(f"_next/{name}"))
         self._settle(name)
 
-    def overwrite_partitions(self, name: str, df: DataFrame, by: str) -> None:
-        """Replace only the partitions of ``name`` (by column ``by``) that ``df`` holds."""
-        (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(by)
+    def overwrite_partitions(self, name: str, df: DataFrame, *by: str) -> None:
+        """Replace only the partitions of ``name`` (by the columns ``by``) that ``df`` holds."""
+        (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*by)
          .parquet(self.path(name)))
 
     def row_counts(self, names: list[str] | None = None) -> DataFrame:
@@ -184,49 +235,74 @@ READINGS = {"AI4I": "mill_readings", "SCANIA": "fleet_readouts", "MetroPT3": "co
 
 @dataclass
 class RawSources:
-    """The raw tables of one load, each opened when it is first used, with file positions on the ordered sources."""
+    """The raw tables of one load, each opened when it is used, with file positions on the ordered sources."""
 
     spark: SparkSession
     root: str
 
-    @cached_property
+    def read(self, table: str) -> DataFrame:
+        """The rows of a raw table."""
+        return read_raw(self.spark, self.root, table)
+
+    def positioned(self, table: str) -> DataFrame:
+        """The rows of a raw table with their ``position`` in file order."""
+        return read_positioned(self.spark, self.root, table)
+
+    @property
     def mill(self) -> DataFrame:
-        return read_positioned(self.spark, self.root, "mill_readings")
+        return self.positioned("mill_readings")
 
-    @cached_property
+    @property
     def fleet(self) -> DataFrame:
-        return read_positioned(self.spark, self.root, "fleet_readouts")
+        return self.positioned("fleet_readouts")
 
-    @cached_property
+    @property
     def compressor(self) -> DataFrame:
-        return read_positioned(self.spark, self.root, "compressor_readings")
+        return self.positioned("compressor_readings")
 
-    @cached_property
+    @property
     def pump(self) -> DataFrame:
-        return read_positioned(self.spark, self.root, "pump_readings")
+        return self.positioned("pump_readings")
 
-    @cached_property
+    @property
     def labels(self) -> DataFrame:
-        return read_raw(self.spark, self.root, "fleet_labels")
+        return self.read("fleet_labels")
 
-    @cached_property
+    @property
     def tte(self) -> DataFrame:
-        return read_raw(self.spark, self.root, "fleet_tte")
+        return self.read("fleet_tte")
 
-    @cached_property
+    @property
     def registry(self) -> DataFrame:
-        return read_raw(self.spark, self.root, "asset_registry")
+        return self.read("asset_registry")
 
     def mill_rows(self) -> int:
-        return read_raw(self.spark, self.root, "mill_readings").count()
+        return self.read("mill_readings").count()
 
     def pump_rows(self) -> int:
-        return read_raw(self.spark, self.root, "pump_readings").count()
+        return self.read("pump_readings").count()
+
+
+@dataclass
+class CsvSources(RawSources):
+    """The same from the published CSV files below ``root``, each landed once; the registry is a table of its own."""
+
+    registry_root: str
+    landed: dict[str, DataFrame] = field(default_factory=dict)
+
+    def read(self, table: str) -> DataFrame:
+        if table == "asset_registry":
+            return read_raw(self.spark, self.registry_root, table)
+        if table not in self.landed:
+            self.landed[table] = land(self.spark, self.root, table)
+        return self.landed[table]
+
+    positioned = read
 
 
 def check_source(raw: RawSources, source: str) -> None:
     """Raise if a source's files cannot be opened, have drifted, or hold more rows than hour keys can number."""
-    read_raw(raw.spark, raw.root, READINGS[source])
+    raw.read(READINGS[source])
     if source in ("AI4I", "Pump"):
         unit, rows = ("HOUR", raw.mill_rows()) if source == "AI4I" else ("MINUTE", raw.pump_rows())
         room = (LAST_HOUR_KEY_TIME - SYNTHETIC_START) // dt.timedelta(**{f"{unit.lower()}s": 1}) + 1
@@ -237,27 +313,39 @@ def check_source(raw: RawSources, source: str) -> None:
 
 def sightings_of(raw: RawSources, sources: list[str]) -> DataFrame:
     """Asset sightings of ``sources``; no other source is read."""
-    return asset_sightings({s: read_raw(raw.spark, raw.root, READINGS[s]) for s in SOURCE_ORDER if s in sources})
+    return asset_sightings({s: raw.read(READINGS[s]) for s in SOURCE_ORDER if s in sources})
 
 
 def add_equipment(wh: Warehouse, seen: DataFrame) -> None:
     """Append the assets of ``seen`` that the equipment dimension lacks; rows it holds are never rewritten."""
-    known = wh.read("dim_equipment")
-    new = register_equipment(known, seen).join(known.select("equipment_key"), "equipment_key", "left_anti")
-    new = cut_lineage(new)
-    if not new.isEmpty():
-        wh.append("dim_equipment", new)
+    with wh.locked("dim_equipment"):
+        known = wh.read("dim_equipment")
+        new = register_equipment(known, seen).join(known.select("equipment_key"), "equipment_key", "left_anti")
+        new = cut_lineage(new)
+        if not new.isEmpty():
+            wh.append("dim_equipment", new)
+
+
+def extend_calendar(wh: Warehouse, ranges: list[tuple[dt.datetime, dt.datetime]]) -> None:
+    """Let the calendar hold every hour of the ranges."""
+    if wh.exists("dim_time"):
+        calendar = wh.read("dim_time")
+        for start, end in ranges:
+            calendar = build_dim_time(wh.spark, start, end, calendar)
+    else:
+        calendar = calendar_for_ranges(wh.spark, ranges)
+    wh.overwrite("dim_time", calendar)
 
 
-def ensure_dimensions(wh: Warehouse, raw: RawSources, sources: list[str]) -> DataFrame:
-    """Write the registry extended with ``sources``' assets, the calendar and the lookup.
+def ensure_dimensions(wh: Warehouse, raw: RawSources, sources: list[str], seen: DataFrame | None = None) -> DataFrame:
+    """Write the registry extended with ``sources``' assets (``seen``, if they are known), the calendar and the lookup.
 
     Returns the equipment keys. Existing keys never change; rerunning adds
     nothing. The calendar covers the fixed range and every synthetic hour of
     the machine and pump files.
     """
     spark = wh.spark
-    seen = sightings_of(raw, sources)
+    seen = sightings_of(raw, sources) if seen is None else seen
     if wh.exists("dim_equipment"):
         add_equipment(wh, seen)
     else:
@@ -268,13 +356,7 @@ def ensure_dimensions(wh: Warehouse, raw: RawSources, sources: list[str]) -> Dat
         ranges.append(loads.synthetic_range(SYNTHETIC_START, "HOUR", raw.mill_rows()))
     if "Pump" in sources:
         ranges.append(loads.synthetic_range(SYNTHETIC_START, "MINUTE", raw.pump_rows()))
-    if wh.exists("dim_time"):
-        calendar = wh.read("dim_time")
-        for start, end in ranges:
-            calendar = build_dim_time(spark, start, end, calendar)
-    else:
-        calendar = calendar_for_ranges(spark, ranges)
-    wh.overwrite("dim_time", calendar)
+    extend_calendar(wh, ranges)
     if not wh.exists("dim_failure_type"):
         wh.overwrite("dim_failure_type", failure_types(spark))
     return registry_keys(wh.read("dim_equipment"))
@@ -285,23 +367,24 @@ def fact_table(wh: Warehouse, source: str) -> str:
     return FLEET_EVENTS_TABLE if source == "SCANIA" and wh.exists(FLEET_EVENTS_TABLE) else FACT_TABLES[source]
 
 
-def source_fact(raw: RawSources, keys: DataFrame, source: str) -> DataFrame:
-    """Fact rows of one source built from its raw table."""
+def source_fact(raw: RawSources, keys: DataFrame, source: str, sensors: int | None = DEFAULT_SENSOR_LIMIT) -> DataFrame:
+    """Fact rows of one source built from its raw table; trucks keep their first ``sensors`` sensors (None: all)."""
     if source == "AI4I":
         return loads.mill_fact(raw.mill, keys)
     if source == "SCANIA":
-        return loads.fleet_fact(raw.fleet, raw.labels, raw.tte, keys)
+        return loads.fleet_fact(raw.fleet, raw.labels, raw.tte, keys, sensors)
     if source == "MetroPT3":
         return loads.compressor_fact(raw.compressor, keys)
     return loads.pump_fact(raw.pump, keys)
 
 
-def load_source(wh: Warehouse, raw: RawSources, source: str, keys: DataFrame, replace: bool = True) -> None:
+def load_source(wh: Warehouse, raw: RawSources, source: str, keys: DataFrame, replace: bool = True,
+                sensors: int | None = DEFAULT_SENSOR_LIMIT) -> None:
     """Write one source's fact. ``replace`` overwrites it, so a rerun never duplicates.
 
     The compressor load also quarantines its rejected readings.
     """
-    fact = source_fact(raw, keys, source)
+    fact = source_fact(raw, keys, source, sensors)
     table = fact_table(wh, source)
     before = wh.read(table).count() if wh.exists(table) and not replace else 0
     if replace:
@@ -312,12 +395,12 @@ def load_source(wh: Warehouse, raw: RawSources, source: str, keys: DataFrame, re
         wh.overwrite(QUARANTINE_TABLE, loads.compressor_rejects(raw.compressor))
         reconcile_compressor(wh, raw, before)
     if source == "SCANIA":
-        wh.overwrite(SENSOR_REJECTS_TABLE, sensor_text_rejects(read_raw(raw.spark, raw.root, "fleet_readouts")))
+        wh.overwrite(SENSOR_REJECTS_TABLE, sensor_text_rejects(raw.read("fleet_readouts")))
 
 
 def reconcile_compressor(wh: Warehouse, raw: RawSources, fact_rows_before: int = 0) -> None:
     """Fail unless every raw compressor row was either loaded or quarantined, exactly once."""
-    rows_in = read_raw(raw.spark, raw.root, "compressor_readings").count()
+    rows_in = raw.read("compressor_readings").count()
     kept = wh.read(FACT_TABLES["MetroPT3"]).count() - fact_rows_before
     rejected = wh.read(QUARANTINE_TABLE).count()
     if kept + rejected != rows_in:
@@ -340,14 +423,15 @@ def load_all(wh: Warehouse, raw: RawSources, sources: list[str] | None = None,
     ``'error'``).
     """
     sources = sources or SOURCE_ORDER
-    errors = {}
+    errors, seen = {}, {}
     for source in sources:
         try:
             check_source(raw, source)
+            seen[source] = cut_lineage(sightings_of(raw, [source]))
         except Exception as exc:  # a source that cannot be read must not keep the others out
             errors[source] = exc
     sources = [s for s in sources if s not in errors]
-    keys = ensure_dimensions(wh, raw, sources) if sources else None
+    keys = ensure_dimensions(wh, raw, sources, reduce(DataFrame.unionByName, seen.values())) if sources else None
     for source in sources:
         try:
             load_source(wh, raw, source, keys)
@@ -378,39 +462,59 @@ def load_status(wh: Warehouse) -> DataFrame:
     return rows.unionByName(assets)
 
 
+def checksum(rows: DataFrame) -> DataFrame:
+    """``source_system``, ``row_count`` and ``total``, a sum over hashes of the rows, which no order changes.
+
+    The time of writing does not count.
+    """
+    values = F.xxhash64(*(c for c in UNIFIED_COLUMNS if c != "ingested_at"))
+    return rows.groupBy("source_system").agg(F.count("*").alias("row_count"),
+                                             F.sum(values.cast("decimal(38, 0)")).alias("total"))
+
+
 def migrate_phase2(wh: Warehouse, retire: bool = False) -> DataFrame:
-    """Create and fill the unified table, rename the truck fact, audit, and retire on request.
+    """Create and fill the unified table, rename the truck fact, and retire facts on request.
 
-    The unified table is partitioned by source and rewritten per source, so a
-    second run replaces rather than duplicates. Old facts are dropped only
-    when ``retire`` is set and the audit's per-source counts equal the source
-    facts' counts; a run that was stopped while dropping them is finished by
-    the next one. Returns the final inventory (table_name, row_count).
+    Every fact that is there replaces its source's rows in the unified table, so
+    a second run changes nothing and a corrected fact is taken over, whichever
+    facts were retired before. A fact is retired only when ``retire`` is set and
+    the unified table holds exactly its values, by a checksum over all rows.
+    Returns the final inventory (table_name, row_count).
     """
-    spark = wh.spark
     wh.rename(FACT_TABLES["SCANIA"], FLEET_EVENTS_TABLE)
     if not wh.exists("dim_failure_type"):
-        wh.overwrite("dim_failure_type", failure_types(spark))
-    present = {s: FACT_TABLES[s] for s in ["AI4I", "MetroPT3", "Pump"] if wh.exists(FACT_TABLES[s])}
-    if len(present) == 3:
-        unified = unify(wh.read(present["AI4I"]), wh.read(present["MetroPT3"]), wh.read(present["Pump"]))
-        wh.overwrite_partitions(UNIFIED_TABLE, unified, "source_system")
-    if retire and present and wh.exists(UNIFIED_TABLE):
-        audit = {r["source_system"]: r["row_count"] for r in migration_audit(wh.read(UNIFIED_TABLE)).collect()}
-        facts = {s: wh.read(t).count() for s, t in present.items()}
-        if all(audit.get(s, 0) == n for s, n in facts.items()):
-            for t in present.values():
-                wh.retire(t)
+        wh.overwrite("dim_failure_type", failure_types(wh.spark))
+    present = {s: FACT_TABLES[s] for s in UNIFIED_SOURCES if wh.exists(FACT_TABLES[s])}
+    if not present:
+        return wh.row_counts()
+    rows = reduce(DataFrame.unionByName, (unified_rows(s, wh.read(t)) for s, t in present.items()))
+    wh.overwrite_partitions(UNIFIED_TABLE, rows, "source_system")
+    if retire:
+        expected, written = ({r["source_system"]: (r["row_count"], r["total"]) for r in checksum(df).collect()}
+                             for df in (rows, wh.read(UNIFIED_TABLE)))
+        for source, table in present.items():
+            if expected.get(source) == written.get(source):
+                wh.retire(table)
     return wh.row_counts()
 
 
+def correct_source(wh: Warehouse, raw: RawSources, source: str) -> DataFrame:
+    """Replace a source's readings by a corrected delivery, also where they were migrated and their fact retired.
+
+    Returns the unified table. Taking in the same delivery again, or after a stop, changes nothing.
+    """
+    reload_source(wh, raw, source)
+    migrate_phase2(wh, retire=True)
+    return wh.read(UNIFIED_TABLE).select(*UNIFIED_COLUMNS)
+
+
 def reload_source(wh: Warehouse, raw: RawSources, source: str) -> DataFrame:
     """Rerun one source's load so its fact holds exactly one load; other facts stay untouched.
 
     Safe after a complete, partial or repeated load, and after a stop: the
     dimension step adds only unseen assets and the fact is replaced whole.
     """
-    keys = ensure_dimensions(wh, raw, SOURCE_ORDER)
+    keys = ensure_dimensions(wh, raw, [source])
     load_source(wh, raw, source, keys, replace=True)
     return wh.read(fact_table(wh, source))
 

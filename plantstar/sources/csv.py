@@ -9,16 +9,50 @@ readouts are only ever paired with labels of their own split.
 
 from __future__ import annotations
 
+from collections import defaultdict
+from csv import reader as parsed_lines
+from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from plantstar.functions.columns import parse_text
 from plantstar.operators.labels import attach_outcomes, vehicle_outcomes
 from plantstar.sources.raw import RAW_SCHEMAS
 
 
+@dataclass(frozen=True)
+class CsvFile:
+    """A headed CSV file: where it is, its size in bytes and its header as written."""
+
+    path: str
+    name: str
+    size: int
+    header: tuple[str, ...]
+
+
+def csv_files(spark: SparkSession, folder: str) -> list[CsvFile]:
+    """The ``*.csv`` files of a folder in name order. Only their first lines are read."""
+    jvm = spark.sparkContext._jvm
+    pattern = jvm.org.apache.hadoop.fs.Path(f"{folder.rstrip('/')}/*.csv")
+    fs = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found = []
+    for status in fs.globStatus(pattern) or []:
+        lines = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(fs.open(status.getPath()), "UTF-8"))
+        header = tuple(next(parsed_lines([(lines.readLine() or "").lstrip("\ufeff")]), []))
+        lines.close()
+        found.append(CsvFile(status.getPath().toString(), status.getPath().getName(), status.getLen(), header))
+    return sorted(found, key=lambda file: file.name)
+
+
+def read_positional(spark: SparkSession, files: list[CsvFile]) -> DataFrame:
+    """Records of files that share a header, as text in columns ``c0``, ``c1``, ... in the order of the header."""
+    schema = ", ".join(f"c{k} string" for k in range(len(files[0].header)))
+    return spark.read.schema(schema).option("header", True).option("enforceSchema", True).csv([f.path for f in files])
+
+
 def _without(schema: T.StructType, drop: str) -> T.StructType:
     return T.StructType([f for f in schema.fields if f.name != drop])
 
@@ -38,22 +72,29 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None,
     missing = [f.name for f in schema if f.name not in rows.columns]
     if missing:
         raise ValueError(f"{path} has no column {', '.join(missing)}")
-    return rows.select(*(F.col(f"`{f.name}`").try_cast(f.dataType).alias(f.name) for f in schema))
+    return rows.select(*(parse_text(F.col(f"`{f.name}`"), f.dataType).alias(f.name) for f in schema))
 
 
 def read_family(spark: SparkSession, folder: str, fragment: str, schema: T.StructType) -> DataFrame:
     """Rows of every ``*.csv`` file in ``folder`` whose name contains ``fragment`` (any case).
 
-    Adds ``split``: the file name up to its first underscore. Each file is
-    read by its own header.
+    Adds ``split``: the file name up to its first underscore. Files that share a
+    header are read by one scan, however many they are.
     """
-    name = F.substring_index("path", "/", -1)
-    files = (spark.read.format("binaryFile").load(f"{folder.rstrip('/')}/*.csv")
-             .where(F.lower(name).contains(fragment.lower()))
-             .select("path", F.substring_index(F.lower(name), "_", 1)).orderBy("path").collect())
-    if not files:
+    by_header = defaultdict(list)
+    for file in csv_files(spark, folder):
+        if fragment.lower() in file.name.lower():
+            by_header[file.header].append(file)
+    if not by_header:
         raise ValueError(f"{folder} has no file named *{fragment}*.csv")
-    parts = [read_csv(spark, path, schema).withColumn("split", F.lit(split)) for path, split in files]
+    parts = []
+    for header, files in by_header.items():
+        missing = [f.name for f in schema if f.name not in header]
+        if missing:
+            raise ValueError(f"{files[0].path} has no column {', '.join(missing)}")
+        split = F.substring_index(F.lower("_metadata.file_name"), "_", 1).alias("split")
+        parts.append(read_positional(spark, files).select(
+            *(parse_text(F.col(f"c{header.index(f.name)}"), f.dataType).alias(f.name) for f in schema), split))
     return reduce(DataFrame.unionByName, parts)
 
 

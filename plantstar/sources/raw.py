@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from plantstar.config import sensor_names
+from plantstar.config import TEXT_SENSORS, sensor_names
 
 L, D, S, I = T.LongType(), T.DoubleType(), T.StringType(), T.IntegerType()
 TS = T.TimestampNTZType()
@@ -27,7 +27,7 @@ def _schema(*cols: tuple[str, T.DataType]) -> T.StructType:
 
 
 def fleet_readouts_schema() -> T.StructType:
-    sensors = [(f"sensor_{s}", S if s == "459_8" else D) for s in sensor_names()]
+    sensors = [(f"sensor_{s}", S if s in TEXT_SENSORS else D) for s in sensor_names()]
     return _schema(("vehicle_id", L), ("split", S), ("time_step", D), *sensors)
 
 
@@ -111,3 +111,18 @@ def with_position(df: DataFrame, name: str = "position") -> DataFrame:
     # uses the position.
     return (tagged.join(F.broadcast(offsets), "_file", "left")
             .select(*df.columns, (F.col("_offset") + F.col("_row")).alias(name)))
+
+
+def first_rows(spark: SparkSession, root: str, name: str, n: int) -> DataFrame:
+    """The first ``n`` rows of a table in file order, with their position; files behind them are not opened for it."""
+    path = F.col("_metadata.file_path").alias("file")
+    counts = read_raw(spark, root, name).select(path).groupBy("file").agg(F.count(F.lit(1)).alias("rows"))
+    earlier = F.coalesce(F.sum("rows").over(Window.orderBy("file").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    # At most n files, as each has a row.
+    files = counts.select("file", earlier.alias("earlier")).where(F.col("earlier") < n).collect()
+    if not files:
+        return read_positioned(spark, root, name)
+    starts = F.create_map(*(F.lit(x) for r in files for x in (r["file"], r["earlier"])))
+    rows = spark.read.schema(RAW_SCHEMAS[name]).parquet(*(r["file"] for r in files))
+    position = F.element_at(starts, F.col("_metadata.file_path")) + F.col("_metadata.row_index")
+    return rows.select("*", position.alias("position")).where(F.col("position") < n)
