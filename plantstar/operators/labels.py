@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from plantstar.config import CALENDAR_END, CALENDAR_START
 from plantstar.functions.columns import trimmed_upper
-from plantstar.operators.sequences import prefix_max
+from plantstar.operators.sequences import prefix_max, with_blocks
 
 
 def vehicle_outcomes(labels: DataFrame, tte: DataFrame) -> DataFrame:
@@ -126,6 +126,7 @@ def merge_intervals(intervals: DataFrame) -> DataFrame:
     """
     end = F.struct(F.col("interval_end").isNull().alias("open"), F.col("interval_end").alias("at"))
     rows = intervals.withColumn("_o", F.struct("interval_start", "incident_id")).withColumn("_end", end)
+    rows = with_blocks(rows, ["unit_key"], ["_o"])
     reach = prefix_max(rows, ["unit_key"], "_o", "_end", "_reach", include_current=False)
     starts = reach.withColumn("_new", F.col("_reach").isNull()
                               | (~F.col("_reach.open") & (F.col("interval_start") > F.col("_reach.at"))))

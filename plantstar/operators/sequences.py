@@ -2,36 +2,64 @@
 
 A window ``PARTITION BY asset ORDER BY time`` sends all rows of an asset to
 one task; if one pump or truck holds a third of the data, that task holds a
-third of the data. These operators first cut the data into *blocks*: range
-partitions of (asset, order), so a hot asset spreads over many blocks while
+third of the data. These operators first cut the large assets into *blocks*,
+ranges of the order column, so a hot asset spreads over many tasks while
 each block stays one task's worth of rows. Windows then run per (asset,
 block); the few values that cross a block boundary (row counts, the last
 row, a running maximum) come from a small table with one row per (asset,
 block), which is itself processed with a window per asset over its blocks.
+
+A row's block follows from its own values, so a recomputed task puts it into
+the same one and nothing has to be stored in between.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, Window
+from pyspark.ml.feature import Bucketizer
+from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
-
-from plantstar.session import cut_lineage
+from pyspark.sql import types as T
 
 BLOCK = "_blk"
 
 
+def _as_number(df: DataFrame, column: str) -> F.Column:
+    """A double that never falls where ``column`` (a number, a time, or a struct that begins with one) rises."""
+    kind, value = df.schema[column].dataType, F.col(column)
+    while isinstance(kind, T.StructType):
+        kind, value = kind[0].dataType, value.getField(kind[0].name)
+    if isinstance(kind, T.TimestampNTZType):
+        value = F.timestamp_diff("MICROSECOND", F.lit("1970-01-01").cast("timestamp_ntz"), value)
+    # NULL sorts first.
+    return F.coalesce(value.cast("double"), F.lit(float("-inf")))
+
+
 def with_blocks(df: DataFrame, keys: list[str], order: list[str], blocks: int | None = None) -> DataFrame:
-    """Tag rows with ``_blk``, a block number increasing with (keys, order).
+    """Tag rows with ``_blk``, a block number that rises with ``order`` within each key.
 
-    The frame is range-partitioned on (keys, order) and the partition number
-    becomes the block. It is checkpointed so the blocks are fixed even if
-    tasks are recomputed.
+    A key with more than its share of the rows (one part in ``blocks``, by
+    default the number of shuffle partitions) is cut at quantiles of the first
+    ``order`` column; there are fewer such keys than blocks. All others are one
+    block each. A frame that has its blocks already keeps them.
     """
+    if BLOCK in df.columns:
+        return df
     n = blocks or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n, *keys, *order).withColumn(BLOCK, F.spark_partition_id())
-    return cut_lineage(ranged)
+    seen = Observation()
+    sizes = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).observe(seen, F.sum("_n").alias("rows"))
+    largest = sizes.orderBy(F.desc("_n")).limit(n).collect()
+    hot = [tuple(r)[:-1] for r in largest if r["_n"] * n > seen.get["rows"]]
+    if not hot or n == 1:
+        return df.withColumn(BLOCK, F.lit(0))
+    marks = df.sparkSession.createDataFrame(hot, df.select(*keys).schema).withColumn("_hot", F.lit(True))
+    tagged = df.withColumn("_at", _as_number(df, order[0])).join(F.broadcast(marks), keys, "left")
+    cuts = tagged.where("_hot").agg(F.percentile_approx("_at", [i / n for i in range(1, n)], max(10_000, 10 * n))).first()[0]
+    splits = [-float("inf"), *sorted({c for c in cuts if abs(c) < float("inf")} or {0.0}), float("inf")]
+    # NaN sorts last and gets the last block.
+    cut = Bucketizer(splits=splits, inputCol="_at", outputCol="_cut", handleInvalid="keep").transform(tagged)
+    return cut.select(*df.columns, F.when(F.col("_hot"), F.col("_cut").cast("int")).otherwise(0).alias(BLOCK))
 
 
 def _block_window(keys: list[str], order: list[str]):
@@ -74,10 +102,15 @@ def runs(df: DataFrame, keys: list[str], order: str, flag: str) -> DataFrame:
     within a run, rank among all rows minus rank among flagged rows is
     constant.
     """
+    on = F.count_if(F.col(flag))
     blocked = with_blocks(df.select(*keys, order, flag), keys, [order])
-    ranked = with_rank(blocked, keys, [order], "_all")
-    flagged = with_rank(ranked.where(F.col(flag)), keys, [order], "_on")
-    return (flagged.groupBy(*keys, (F.col("_all") - F.col("_on")).alias("_island"))
+    w = _block_window(keys, [order]).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    # Rows less flagged rows: constant along a run.
+    off = blocked.select("*", (F.count(F.lit(1)).over(w) - on.over(w)).alias("_off")).where(F.col(flag))
+    before = (blocked.groupBy(*keys, BLOCK).agg((F.count(F.lit(1)) - on).alias("_n"))
+              .select(*keys, BLOCK, F.coalesce(F.sum("_n").over(Window.partitionBy(*keys).orderBy(BLOCK).rowsBetween(
+                  Window.unboundedPreceding, -1)), F.lit(0)).alias("_before")))
+    return (off.join(before, [*keys, BLOCK]).groupBy(*keys, (F.col("_before") + F.col("_off")).alias("_island"))
             .agg(F.min(order).alias("start"), F.max(order).alias("end"), F.count(F.lit(1)).alias("length"))
             .drop("_island"))
 
@@ -112,6 +145,7 @@ def _prefix(df: DataFrame, keys: list[str], order: str, value: str | F.Column, n
     """
     v = F.col(value) if isinstance(value, str) else value
     blocked = with_blocks(df.withColumn("_v", v), keys, [order])
+    added = [] if BLOCK in df.columns else [BLOCK]
     upper = Window.currentRow if include_current else -1
     w = _block_window(keys, [order]).rowsBetween(Window.unboundedPreceding, upper)
     local = blocked.withColumn("_run", fold("_v").over(w))
@@ -119,7 +153,7 @@ def _prefix(df: DataFrame, keys: list[str], order: str, value: str | F.Column, n
     before = per_block.select(*keys, BLOCK, fold("_all").over(
         Window.partitionBy(*keys).orderBy(BLOCK).rowsBetween(Window.unboundedPreceding, -1)).alias("_prior"))
     return (local.join(before, [*keys, BLOCK], "left")
-            .withColumn(name, join("_run", "_prior")).drop("_run", "_prior", "_v", BLOCK))
+            .withColumn(name, join("_run", "_prior")).drop("_run", "_prior", "_v", *added))
 
 
 def prefix_max(df: DataFrame, keys: list[str], order: str, value: str | F.Column, name: str,
@@ -153,6 +187,22 @@ def latest(df: DataFrame, keys: list[str], order: str, cols: list[str]) -> DataF
                                                                      for c in [order, *cols]])
 
 
+def fill_forward(df: DataFrame, keys: list[str], order: str, cols: list[str]) -> DataFrame:
+    """Replace each NULL in ``cols`` by the column's latest value in the key's earlier rows, however far back.
+
+    Rows without an earlier value keep their NULL. Rows that share key and ``order`` must be equal.
+    """
+    blocked = with_blocks(df, keys, [order])
+    w = _block_window(keys, [order]).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    others = [c for c in blocked.columns if c not in cols]
+    local = blocked.select(*others, *[F.last(c, ignorenulls=True).over(w).alias(c) for c in cols])
+    ends = blocked.groupBy(*keys, BLOCK).agg(*[
+        F.max_by(c, F.when(F.col(c).isNotNull(), F.col(order))).alias(c) for c in cols])
+    earlier = Window.partitionBy(*keys).orderBy(BLOCK).rowsBetween(Window.unboundedPreceding, -1)
+    carried = ends.select(*keys, BLOCK, *[F.last(c, ignorenulls=True).over(earlier).alias(f"_p_{c}") for c in cols])
+    filled = {c: F.coalesce(c, f"_p_{c}") for c in cols}
+    return local.join(carried, [*keys, BLOCK], "left").select(*[filled.get(c, F.col(c)).alias(c) for c in df.columns])
+
 
 def next_flagged(df: DataFrame, keys: list[str], order: str, flag: str, name: str = "next_flagged") -> DataFrame:
     """Add ``name``: the smallest ``order`` at or after each row (same key) among rows where ``flag`` is true.

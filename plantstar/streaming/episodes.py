@@ -1,21 +1,18 @@
 """Pump failure episodes tracked over a stream of pump reading files.
 
-Readings get the pump load's synthetic times: one minute apart in global
-arrival order (earlier batches first, then file name, then row). Each
-micro-batch
-
-1. records its row count in ``stream_rows/batch=<id>``, so the next batch
-   knows how many rows came before it;
-2. finds the failing runs inside the batch (the skew-safe ``runs``);
-3. joins the runs to the episodes left open by the previous batch: a run
-   that starts at a pump's first reading of the batch continues that pump's
-   open episode; an open episode whose pump's first reading is not failing
-   closes; a pump without readings keeps its episode open;
-4. writes the closed episodes to ``pump_episodes/batch=<id>`` and the
-   still-open ones to ``episode_state/batch=<id>``.
-
-Every write replaces its batch's folder, so a batch replayed after a
-restart gives the same tables.
+Readings have no time of their own: as in the pump load, they lie one minute
+apart in file order, files in name order. Files may arrive in any order,
+though, so a reading's time is known only once all files before it are there.
+Each micro-batch therefore stores what does not depend on other files:
+
+- ``pump_files``: the rows of each file;
+- ``pump_runs``: each pump's runs of failing readings within a file, by row, and
+  whether a run holds the pump's first or last reading of the file. A pump
+  without failing readings has one row without readings, as it ends an episode.
+
+``current_episodes`` puts the files in order and joins the runs that continue
+across them. It reads runs, not readings. Every batch replaces its own folders,
+so a batch replayed after a restart gives the same tables.
 """
 
 from __future__ import annotations
@@ -25,103 +22,83 @@ from pyspark.sql import functions as F
 
 from plantstar.config import SYNTHETIC_START
 from plantstar.functions.columns import synthetic_time, to_flag
-from plantstar.operators.sequences import runs
+from plantstar.operators.sequences import prefix_max, runs, with_blocks, with_previous
 from plantstar.plans.warehouse import Warehouse
-from plantstar.session import cut_lineage, fresh_dir
+from plantstar.session import fresh_dir
 from plantstar.streaming.loads import read_stream
 
+EPISODE_SCHEMA = "pump_id long, start_ts timestamp_ntz, end_ts timestamp_ntz, readings long"
 EPISODE_COLUMNS = ["pump_id", "start_ts", "end_ts", "readings"]
 
 
-def _batches(wh: Warehouse, table: str, before: int) -> DataFrame | None:
-    if not wh.exists(table):
-        return None
-    df = wh.read_batches(table)
-    return df.where(F.col("batch") < before)
-
-
-def _rows_before(wh: Warehouse, batch_id: int) -> int:
-    done = _batches(wh, "stream_rows", batch_id)
-    return 0 if done is None else (done.agg(F.sum("rows")).collect()[0][0] or 0)
+def store_runs(wh: Warehouse, batch: DataFrame, batch_id: int) -> None:
+    """Store the files of one micro-batch of raw pump rows (with ``_file`` and ``_row``) and their failing runs."""
+    rows = batch.select("_file", "_row", "pump_id", to_flag("maintenance_flag").alias("_failing")).persist()
+    pump = ["_file", "pump_id"]
+    bounds = rows.groupBy(*pump).agg(F.min("_row").alias("_first"), F.max("_row").alias("_last"))
+    found = bounds.join(runs(rows, pump, "_row", "_failing"), pump, "left").select(
+        *pump, F.coalesce("start", "_first").alias("first_row"), F.coalesce("end", "_first").alias("last_row"),
+        F.coalesce("length", F.lit(0)).alias("readings"),
+        F.coalesce(F.col("start") == F.col("_first"), F.lit(False)).alias("from_first"),
+        F.coalesce(F.col("end") == F.col("_last"), F.lit(False)).alias("to_last"))
+    found.write.mode("overwrite").parquet(f"{wh.path('pump_runs')}/batch={batch_id}")
+    # Written last: a file counts once its runs are stored.
+    (rows.groupBy("_file").agg(F.count(F.lit(1)).alias("rows"))
+     .write.mode("overwrite").parquet(f"{wh.path('pump_files')}/batch={batch_id}"))
+    rows.unpersist()
+
+
+def _episodes(wh: Warehouse) -> DataFrame:
+    """All episodes so far; ``is_open`` where the pump's latest reading still fails."""
+    earlier = Window.orderBy("_file").rowsBetween(Window.unboundedPreceding, -1)
+    # One row per file.
+    files = wh.read_batches("pump_files").select("_file", F.coalesce(F.sum("rows").over(earlier), F.lit(0)).alias("_off"))
+    stored = wh.read_batches("pump_runs").join(files, "_file").select(
+        "pump_id", (F.col("_off") + F.col("first_row")).alias("start"), (F.col("_off") + F.col("last_row")).alias("end"),
+        "readings", "from_first", "to_last")
+    linked = with_previous(with_blocks(stored, ["pump_id"], ["start"]), ["pump_id"], "start", ["to_last"])
+    continues = F.col("from_first") & F.coalesce("prev_to_last", F.lit(False))
+    marked = prefix_max(linked, ["pump_id"], "start", F.when(~continues, F.col("start")), "_episode")
+    latest = stored.groupBy("pump_id").agg(F.max("start").alias("_latest"))
+    episodes = marked.where(F.col("readings") > 0).groupBy("pump_id", "_episode").agg(
+        F.max("start").alias("_last_run"), F.max("end").alias("_end"), F.sum("readings").alias("readings"),
+        F.max_by("to_last", "start").alias("_to_last"))
+    return episodes.join(latest, "pump_id").select(
+        "pump_id", synthetic_time("_episode", "MINUTE", SYNTHETIC_START).alias("start_ts"),
+        synthetic_time("_end", "MINUTE", SYNTHETIC_START).alias("end_ts"), "readings",
+        (F.col("_to_last") & (F.col("_last_run") == F.col("_latest"))).alias("is_open"))
 
 
-EPISODE_SCHEMA = "pump_id long, start_ts timestamp_ntz, end_ts timestamp_ntz, readings long"
+def current_episodes(wh: Warehouse) -> DataFrame:
+    """Closed episodes plus the ones still open after the files that have arrived."""
+    if not wh.exists("pump_files"):
+        return wh.spark.createDataFrame([], EPISODE_SCHEMA)
+    return _episodes(wh).select(*EPISODE_COLUMNS)
 
 
-def _state_of(wh: Warehouse, batch_id: int) -> DataFrame | None:
-    """Episodes open after ``batch_id`` (possibly none), or None when that batch left no state."""
-    path = f"{wh.path('episode_state')}/batch={batch_id}"
-    fs, jvm = wh._fs()
-    if batch_id < 0 or not fs.exists(jvm.org.apache.hadoop.fs.Path(path)):
-        return None
-    return wh.spark.read.schema(EPISODE_SCHEMA).parquet(path)
-
-
-def advance_episodes(wh: Warehouse, batch: DataFrame, batch_id: int) -> None:
-    """Process one micro-batch of raw pump rows (with ``_file`` and ``_row``)."""
-    spark = wh.spark
-    per_file = batch.groupBy("_file").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = per_file.select("_file", F.coalesce(F.sum("_n").over(
-        Window.orderBy("_file").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_off"))
-    # One row per file of the batch.
-    rows = cut_lineage(batch.join(F.broadcast(offsets), "_file").select(
-        "pump_id", (F.col("_off") + F.col("_row")).alias("_idx"), "maintenance_flag"))
-    n = rows.count()
-    spark.createDataFrame([(n,)], "rows long").write.mode("overwrite").parquet(
-        f"{wh.path('stream_rows')}/batch={batch_id}")
-    before = _rows_before(wh, batch_id)
-    readings = rows.select("pump_id", synthetic_time(F.col("_idx") + F.lit(before), "MINUTE", SYNTHETIC_START)
-                           .alias("event_ts"), to_flag("maintenance_flag").alias("is_failing"))
-    bounds = readings.groupBy("pump_id").agg(F.min("event_ts").alias("_first"), F.max("event_ts").alias("_last"))
-    found = runs(readings, ["pump_id"], "event_ts", "is_failing").join(bounds, "pump_id")
-    # Micro-batch ids are consecutive, so the open episodes to continue are those after the previous id.
-    state = _state_of(wh, batch_id - 1)
-    if state is None:
-        state = spark.createDataFrame([], EPISODE_SCHEMA)
-    s = state.select("pump_id", F.col("start_ts").alias("_s_start"), F.col("end_ts").alias("_s_end"),
-                     F.col("readings").alias("_s_n"))
-    continues = found.join(s, (found["pump_id"] == s["pump_id"]) & (found["start"] == found["_first"]), "left")
-    merged = continues.select(
-        found["pump_id"], F.coalesce("_s_start", "start").alias("start_ts"), F.col("end").alias("end_ts"),
-        (F.col("length") + F.coalesce("_s_n", F.lit(0))).alias("readings"),
-        (F.col("end") == F.col("_last")).alias("_open"))
-    starts = found.where(F.col("start") == F.col("_first")).select("pump_id").withColumn("_cont", F.lit(True))
-    st = (state.join(bounds.select("pump_id", F.lit(True).alias("_seen")), "pump_id", "left")
-          .join(starts, "pump_id", "left"))
-    closed_state = st.where(F.col("_seen") & F.col("_cont").isNull()).select(*EPISODE_COLUMNS)
-    carried = st.where(F.col("_seen").isNull()).select(*EPISODE_COLUMNS)
-    closed = merged.where(~F.col("_open")).select(*EPISODE_COLUMNS).unionByName(closed_state)
-    still_open = merged.where(F.col("_open")).select(*EPISODE_COLUMNS).unionByName(carried)
-    closed.write.mode("overwrite").parquet(f"{wh.path('pump_episodes')}/batch={batch_id}")
-    still_open.write.mode("overwrite").parquet(f"{wh.path('episode_state')}/batch={batch_id}")
+def publish_episodes(wh: Warehouse) -> None:
+    """Write the closed episodes to the table ``pump_episodes``."""
+    if wh.exists("pump_files"):
+        wh.overwrite("pump_episodes", _episodes(wh).where(~F.col("is_open")).select(*EPISODE_COLUMNS))
 
 
 def episode_stream(spark: SparkSession, folder: str, wh: Warehouse, checkpoint: str, files_per_batch: int = 1,
                    trigger: dict | None = None):
-    """Run the episode tracker over the pump files arriving in ``folder``.
+    """Track the pump files arriving in ``folder``.
 
-    By default it processes everything available and stops; pass e.g.
-    ``{"processingTime": "1 minute"}`` to keep it running.
+    By default it processes everything available, publishes the closed episodes
+    and stops. With e.g. ``{"processingTime": "1 minute"}`` it keeps running;
+    call ``publish_episodes`` as often as the table should be brought up to date.
     """
     stream = read_stream(spark, folder, "pump_readings", files_per_batch)
-    query = (stream.writeStream.foreachBatch(lambda df, bid: advance_episodes(wh, df, bid))
+    query = (stream.writeStream.foreachBatch(lambda df, bid: store_runs(wh, df, bid))
              .option("checkpointLocation", checkpoint).trigger(**(trigger or {"availableNow": True})).start())
     if trigger is None:
         query.awaitTermination()
+        publish_episodes(wh)
     return query
 
 
-def current_episodes(wh: Warehouse) -> DataFrame:
-    """Closed episodes plus the ones still open after the latest batch."""
-    if not wh.exists("stream_rows"):
-        return wh.spark.createDataFrame([], EPISODE_SCHEMA)
-    last = wh.read_batches("stream_rows").agg(F.max("batch")).collect()[0][0]
-    closed = wh.spark.read.schema(EPISODE_SCHEMA + ", batch int").parquet(wh.path("pump_episodes"))
-    state = _state_of(wh, last)
-    closed = closed.select(*EPISODE_COLUMNS)
-    return closed if state is None else closed.unionByName(state)
-
-
 def stream_pump_failure_episodes(spark: SparkSession, root: str) -> DataFrame:
     """Pump failure episodes tracked over the pump reading stream."""
     wh = Warehouse.fresh(spark, "stream-episodes")

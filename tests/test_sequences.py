@@ -1,11 +1,13 @@
 """Block-split ordered operators against plain single-key computations, with a hot key."""
 
 import random
+from pathlib import Path
 
 import pandas as pd
 from pyspark.sql import functions as F
 
 from plantstar.operators import sequences as S
+from plantstar.session import checkpoint_root
 
 
 def _frame(spark, n=400, seed=3):
@@ -60,6 +62,26 @@ def test_previous_row_crosses_blocks(spark):
         last[k] = t
 
 
+def test_fill_forward_reaches_back_over_blocks(spark):
+    rows, df = _frame(spark)
+    sparse = df.select("k", "t", "f", F.when(F.col("t") % 23 == 0, F.col("v")).alias("v"))
+    blocked = S.with_blocks(sparse, ["k"], ["t"], blocks=9)
+    got = {r["t"]: (r["f"], r["v"]) for r in S.fill_forward(blocked, ["k"], "t", ["f", "v"]).collect()}
+    last = {}
+    for k, t, f, v in rows:
+        before = last.get(k, (None, None))
+        last[k] = (before[0] if f is None else f, before[1] if v is None or t % 23 else v)
+        assert got[t] == last[k]
+
+
+def test_blocks_need_no_stored_copy(spark):
+    _, df = _frame(spark)
+    folder = Path(checkpoint_root(spark).removeprefix("file:"))
+    before = set(folder.rglob("*"))
+    assert S.runs(df, ["k"], "t", "f").count() > 0
+    assert set(folder.rglob("*")) == before
+
+
 def test_late_rows(spark):
     data = [(1, 0, 10), (1, 1, 20), (1, 2, 15), (2, 3, 5), (1, 4, 25), (1, 5, 19), (2, 6, 4)]
     df = spark.createDataFrame(data, "k long, pos long, ts long")

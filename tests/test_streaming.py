@@ -53,6 +53,29 @@ def test_pump_episodes_across_batches_and_restart(spark, tmp_path):
     assert sorted(tuple(r) for r in episodes.current_episodes(wh).collect()) == _expected(spark, rows)
 
 
+def test_pump_files_may_arrive_in_any_order(spark, tmp_path):
+    folder, late = str(tmp_path / "in"), str(tmp_path / "late")
+    os.makedirs(folder)
+    os.makedirs(late)
+    rnd = random.Random(5)
+    rows = _pump_files(late, 0, 1, rnd) + _pump_files(folder, 1, 2, rnd)
+    # The second of the two files is the older one.
+    os.utime(f"{folder}/pump_readings-002.parquet", (1_000_000, 1_000_000))
+    wh, ck = Warehouse(spark, str(tmp_path / "wh")), str(tmp_path / "ck")
+    episodes.episode_stream(spark, folder, wh, ck)
+    # The first file arrives last and moves all times.
+    os.rename(f"{late}/pump_readings-000.parquet", f"{folder}/pump_readings-000.parquet")
+    episodes.episode_stream(spark, folder, wh, ck)
+    want = _expected(spark, rows)
+    assert sorted(tuple(r) for r in episodes.current_episodes(wh).collect()) == want
+    last = {r[0]: i for i, r in enumerate(rows)}
+    minute = F.timestamp_diff("MINUTE", F.lit("2024-01-01").cast("timestamp_ntz"), F.col("end_ts"))
+    closed = {tuple(r)[:4] for r in wh.read("pump_episodes").collect()}
+    still_open = {tuple(r)[:4] for r in episodes.current_episodes(wh).withColumn("at", minute).collect()
+                  if last[r["pump_id"]] == r["at"]}
+    assert still_open and closed == set(want) - still_open
+
+
 def test_stream_compressor_hourly_matches_batch(spark, data_dir):
     from plantstar.plans import jobs
     root = f"{data_dir}/sf0.01"
