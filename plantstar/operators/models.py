@@ -7,7 +7,7 @@ the fitted model parameters.
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier, LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import Imputer, OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
@@ -53,14 +53,26 @@ def _all_null_safe(df: DataFrame, cols: list[str]) -> DataFrame:
     return df
 
 
-def fit_and_score(train: DataFrame, score: DataFrame, numeric: list[str], categorical: list[str] | None = None,
-                  keep: list[str] | None = None, depth: int = 4, rounds: int = 60, kind: str = "gbt") -> DataFrame:
-    """Fit on ``train`` (needs ``label``) and return ``keep`` columns plus ``probability`` for ``score``."""
+def fit(train: DataFrame, numeric: list[str], categorical: list[str] | None = None, depth: int = 4, rounds: int = 60,
+        kind: str = "gbt") -> PipelineModel:
+    """A failure model learnt from ``train``, which needs ``label``."""
     # Boosting rounds rescan the training rows: keep them cached instead of recomputing their lineage.
     train = _all_null_safe(train, numeric).persist()
-    model = _classifier(numeric, categorical, depth, rounds, kind).fit(train)
-    scored = model.transform(score)
-    return scored.select(*(keep or []), vector_to_array("probability")[1].alias("probability"))
+    try:
+        return _classifier(numeric, categorical, depth, rounds, kind).fit(train)
+    finally:
+        train.unpersist()
+
+
+def score(model: PipelineModel, rows: DataFrame, keep: list[str]) -> DataFrame:
+    """The ``keep`` columns of ``rows`` and each row's ``probability`` of failure."""
+    return model.transform(rows).select(*keep, vector_to_array("probability")[1].alias("probability"))
+
+
+def fit_and_score(train: DataFrame, unseen: DataFrame, numeric: list[str], categorical: list[str] | None = None,
+                  keep: list[str] | None = None, depth: int = 4, rounds: int = 60, kind: str = "gbt") -> DataFrame:
+    """Fit on ``train`` (needs ``label``) and return ``keep`` columns plus ``probability`` for ``unseen``."""
+    return score(fit(train, numeric, categorical, depth, rounds, kind), unseen, keep or [])
 
 
 def mill_features(mill: DataFrame) -> DataFrame:
