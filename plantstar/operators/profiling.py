@@ -18,9 +18,14 @@ def _union(parts: list[DataFrame]) -> DataFrame:
     return out
 
 
+def _text(value: str) -> str:
+    """A SQL string literal."""
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 # Columns per aggregate: parquet is columnar, so narrower scans read the same
 # bytes as one wide scan while each generated aggregate stays small.
-COLUMNS_PER_PASS = 24
+COLUMNS_PER_PASS = 48
 
 
 def profile_table(name: str, df: DataFrame) -> DataFrame:
@@ -33,14 +38,12 @@ def profile_table(name: str, df: DataFrame) -> DataFrame:
     parts = []
     for start in range(0, len(fields), COLUMNS_PER_PASS):
         group = list(enumerate(fields))[start:start + COLUMNS_PER_PASS]
-        aggs = [F.count(F.lit(1)).alias("_rows")] + [F.count_if(F.col(f"`{f.name}`").isNull()).alias(f"_n{i}")
-                                                     for i, f in group]
-        rows = F.array(*[F.struct(F.lit(name).alias("table_name"), F.lit(f.name).alias("column_name"),
-                                  F.lit(i + 1).alias("position"), F.lit(f.dataType.simpleString()).alias("data_type"),
-                                  F.col("_rows").alias("row_count"), F.lit(len(fields)).alias("column_count"),
-                                  F.col(f"_n{i}").alias("null_count")) for i, f in group])
-        parts.append(df.agg(*aggs).select(F.inline(rows)))
-    return _union(parts)
+        aggs = [F.count(F.lit(1)).alias("_rows")] + [F.count(f"`{f.name}`").alias(f"_n{i}") for i, f in group]
+        rows = ", ".join(f"struct({_text(f.name)} AS column_name, {i + 1} AS position, "
+                         f"{_text(f.dataType.simpleString())} AS data_type, _rows - _n{i} AS null_count)" for i, f in group)
+        parts.append(df.agg(*aggs).selectExpr("_rows", f"inline(array({rows}))"))
+    return _union(parts).select(F.lit(name).alias("table_name"), "column_name", "position", "data_type",
+                                F.col("_rows").alias("row_count"), F.lit(len(fields)).alias("column_count"), "null_count")
 
 
 def profile_tables(tables: dict[str, DataFrame]) -> DataFrame:

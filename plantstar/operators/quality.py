@@ -129,34 +129,35 @@ def value_class(col: Column, is_text: bool) -> Column:
 # Columns per aggregate in the wide one-pass summaries. Parquet is columnar, so
 # several narrower scans read the same bytes as one wide scan, while each
 # generated aggregate stays small enough to compile quickly.
-COLUMNS_PER_PASS = 16
+COLUMNS_PER_PASS = 36
 
 
 def sensor_text_rejects(readouts: DataFrame, sensors: list[str] | None = None) -> DataFrame:
     """Per truck sensor column (all, or ``sensors``): null, NaN, unparseable and parsed value counts.
 
     Sensors are counted in groups of columns, one aggregate (and one
-    column-pruned scan) per group.
+    column-pruned scan) per group. Present, NaN and parsed values are counted;
+    the other two counts follow from them.
     """
     types = {f.name: f.dataType.simpleString() for f in readouts.schema.fields}
     names = sensors or sensor_names()
     parts = []
     for start in range(0, len(names), COLUMNS_PER_PASS):
         group = names[start:start + COLUMNS_PER_PASS]
-        aggs = []
+        counts, rows = [F.expr("count(*) AS n")], []
         for i, s in enumerate(group):
-            c = F.col(f"sensor_{s}")
-            if types[f"sensor_{s}"] == "string":
-                cls = value_class(c, True)
-                aggs += [F.count_if(cls == k).alias(f"{k}{i}") for k in ("null", "nan", "unparseable", "parsed")]
+            col = f"sensor_{s}"
+            counts.append(F.expr(f"count({col}) AS present{i}"))
+            if types[col] == "string":
+                kind = value_class(F.col(col), True)
+                counts += [F.count_if(kind == "nan").alias(f"nan{i}"), F.count_if(kind == "parsed").alias(f"parsed{i}")]
+                parsed = f"parsed{i}"
             else:
-                aggs += [F.count_if(c.isNull()).alias(f"null{i}"), F.count_if(F.isnan(c)).alias(f"nan{i}"),
-                         F.lit(0).cast("long").alias(f"unparseable{i}"),
-                         F.count_if(c.isNotNull() & ~F.isnan(c)).alias(f"parsed{i}")]
-        rows = F.array(*[F.struct(F.lit(s).alias("sensor"), F.col(f"null{i}").alias("null_values"),
-                                  F.col(f"nan{i}").alias("nan_values"), F.col(f"unparseable{i}").alias("unparseable"),
-                                  F.col(f"parsed{i}").alias("parsed")) for i, s in enumerate(group)])
-        parts.append(readouts.agg(*aggs).select(F.inline(rows)))
+                counts.append(F.expr(f"count_if(isnan({col})) AS nan{i}"))
+                parsed = f"present{i} - nan{i}"
+            rows.append(f"struct('{s}' AS sensor, n - present{i} AS null_values, nan{i} AS nan_values, "
+                        f"present{i} - nan{i} - ({parsed}) AS unparseable, {parsed} AS parsed)")
+        parts.append(readouts.agg(*counts).selectExpr(f"inline(array({', '.join(rows)}))"))
     return _union(parts)
 
 
