@@ -28,6 +28,10 @@ EDIT_SHARE = 0.05
 PART_CHARS = 400
 #: Characters of benchmark text that one pass over the documents carries to every task.
 SHARD_CHARS = 4_000_000
+#: Shared q-grams that are counted at a time.
+HITS = 1 << 20
+#: No character has this code point.
+OUTSIDE = 0xFFFFFFFF
 FOUND = "doc_id long, item_id long, start long, end long, edits long"
 
 
@@ -72,22 +76,35 @@ class PartIndex:
         self.width = np.array([p.edits + 1 for p in parts])
         self.shared = np.array([p.shared for p in parts])
 
-    def candidates(self, letters: np.ndarray, rows: np.ndarray) -> list[tuple[int, int, int]]:
+    def candidates(self, letters: np.ndarray, rows: np.ndarray) -> Iterator[tuple[int, int, int]]:
         """(part, first diagonal, row) of every band with enough shared q-grams in one row."""
         grams = gram_hashes(letters)
         at = np.flatnonzero(self.bits[grams >> np.uint64(42)])
         at = at[rows[at] == rows[at + Q - 1]]
         first, last = (np.searchsorted(self.hashes, grams[at], side) for side in ("left", "right"))
         times = last - first
-        hit = np.repeat(first - np.cumsum(times) + times, times) + np.arange(times.sum())
-        at = np.repeat(at, times)
-        part = self.part[hit]
-        band = (at - self.position[hit]) // self.width[part]
-        # A band is two widths wide and starts at every width, so each hit lies in two.
-        keys = np.column_stack((np.tile(part, 2), np.concatenate((band, band - 1)), np.tile(rows[at], 2)))
-        bands, n = np.unique(keys, axis=0, return_counts=True)
-        bands = bands[n >= self.shared[bands[:, 0]]]
-        return [(p, b * int(self.width[p]), r) for p, b, r in bands.tolist()]
+        known = times > 0
+        at, first, times = at[known], first[known], times[known]
+        # Every band of every part and row has a number of its own.
+        n_rows, n_bands = int(rows[-1]) + 1 if len(rows) else 1, len(letters) + 2 * PART_CHARS
+        bands, shared = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+        # Repeated characters share q-grams at every place, so the hits are counted in steps of bounded size.
+        for step in np.split(np.arange(len(at)), np.flatnonzero(np.diff(np.cumsum(times) // HITS)) + 1):
+            n = times[step]
+            hit = np.repeat(first[step] - np.cumsum(n) + n, n) + np.arange(n.sum())
+            place, part = np.repeat(at[step], n), self.part[hit]
+            band = (place - self.position[hit]) // self.width[part] + PART_CHARS
+            number = (part * n_bands + band) * n_rows + rows[place]
+            # A band is two widths wide and starts at every width, so each hit lies in two.
+            found, count = np.unique(np.concatenate((number, number - n_rows)), return_counts=True)
+            bands.append(found)
+            shared.append(count)
+        found, which = np.unique(np.concatenate(bands), return_inverse=True)
+        part = found // n_rows // n_bands
+        enough = np.bincount(which, np.concatenate(shared), len(found)) >= self.shared[part]
+        found, part = found[enough], part[enough]
+        diagonal = (found // n_rows % n_bands - PART_CHARS) * self.width[part]
+        return zip(part.tolist(), diagonal.tolist(), (found % n_rows).tolist(), strict=True)
 
 
 def gram_hashes(letters: np.ndarray) -> np.ndarray:
@@ -95,27 +112,30 @@ def gram_hashes(letters: np.ndarray) -> np.ndarray:
     return mix(span_hashes(prefix_hashes(letters), at, at + Q))
 
 
-def align(part: np.ndarray, text: np.ndarray, first: int, width: int) -> tuple[int, int, int]:
-    """Fewest edits between the part and any stretch of the text near the diagonals first .. first + width.
+def surroundings(text: np.ndarray, start: int, end: int) -> np.ndarray:
+    """The letters from ``start`` to ``end``, with a mark that equals none at places outside the text."""
+    inside = text[max(start, 0):max(end, 0)]
+    before = min(max(-start, 0), end - start)
+    return np.pad(inside, (before, end - start - before - len(inside)), constant_values=OUTSIDE)
 
-    Returns (edits, start, end). Only cells up to ``width`` diagonals outside
-    the band are filled. A cell holds edits * SCALE + the diagonal it began on.
+
+def align(part: np.ndarray, near: np.ndarray) -> tuple[int, int, int]:
+    """Fewest edits between the part and any stretch of the letters ``near`` it, with that stretch's start and end.
+
+    ``near`` is longer than the part by the number of diagonals, and only their
+    cells are filled. A cell holds edits * SCALE + the diagonal it began on.
     """
     scale = 1 << 40
-    diagonal = np.arange(first - width, first + 2 * width + 1)
-    padded = np.concatenate((text, [0xFFFFFFFF]))
-    steps = np.arange(len(diagonal)) * scale
-    cells = diagonal + (1 << 20)
+    diagonals = len(near) - len(part)
+    steps = np.arange(diagonals) * scale
+    cells = np.arange(diagonals)
     for k, letter in enumerate(part):
-        place = diagonal + k
-        other = padded[np.where((place >= 0) & (place < len(text)), place, len(text))] != letter
         skipped = np.append(cells[1:], scale << 20) + scale
-        cells = np.minimum(cells + other * scale, skipped)
+        cells = np.minimum(cells + (near[k:k + diagonals] != letter) * scale, skipped)
         cells = np.minimum.accumulate(cells - steps) + steps
     best = int(np.argmin(cells))
     edits, began = divmod(int(cells[best]), scale)
-    start = max(0, began - (1 << 20))
-    return edits, start, min(len(text), int(diagonal[best]) + len(part))
+    return edits, began, best + len(part)
 
 
 def find_items(docs: DataFrame, items: DataFrame) -> DataFrame:
@@ -151,13 +171,23 @@ def _find_parts(docs: DataFrame, parts: list[Part]) -> DataFrame:
             ends = np.cumsum(sizes)
             ids = batch.column("doc_id").to_pylist()
             regions: dict[tuple, tuple] = {}
+            # Repeated text looks the same at many places and is aligned once.
+            aligned: dict[tuple[int, bytes], tuple[int, int, int]] = {}
             for number, diagonal, row in index.candidates(letters, np.repeat(np.arange(block.rows), sizes)):
                 part, before = index.parts[number], int(ends[row] - sizes[row])
-                edits, start, end = align(part.letters, letters[before:ends[row]], diagonal - before, part.edits + 1)
+                width, size = part.edits + 1, int(sizes[row])
+                # One width on either side of the band, whose ends both count.
+                first = diagonal - before - width
+                near = surroundings(letters[before:ends[row]], first, first + 3 * width + 1 + len(part.letters))
+                look = number, near.tobytes()
+                if look not in aligned:
+                    aligned[look] = align(part.letters, near)
+                edits, start, end = aligned[look]
                 if edits <= part.edits:
+                    region = edits, max(0, first + start), min(size, first + end)
                     # Overlapping bands find the same region.
-                    key = (row, part.item_id, number, end // len(part.letters))
-                    regions[key] = min(regions.get(key, (edits, start, end)), (edits, start, end))
+                    key = (row, part.item_id, number, region[2] // len(part.letters))
+                    regions[key] = min(regions.get(key, region), region)
             found = [(ids[row], item, start, end, edits) for (row, item, *_), (edits, start, end) in regions.items()]
             if found:
                 yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in zip(*found, strict=True)],
