@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from plantstar.llm.blocks import TextBlock, mix, prefix_hashes, span_hashes, text_slices
+from plantstar.llm.blocks import TextBlock, mix, prefix_hashes, repeated, span_hashes, text_slices
 from plantstar.session import fresh_dir
 
 #: Different contents around one anchor that are compared in one task; more are compared in blocks.
@@ -67,30 +67,51 @@ def segments(block: TextBlock, unit: Unit) -> tuple[np.ndarray, ...]:
     return row[first], first - offsets[row[first]], windows, grams[anchor[first]], content, anchor[first] - first
 
 
-def repeated_segments(docs: DataFrame, unit: Unit) -> DataFrame:
+def _joined(row: np.ndarray, start: np.ndarray, windows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Segments that follow each other without a gap as one."""
+    if not len(row):
+        return row, start, windows
+    first = np.flatnonzero(np.append(True, (row[1:] != row[:-1]) | (start[1:] != start[:-1] + windows[:-1])))
+    return row[first], start[first], np.add.reduceat(windows, first)
+
+
+def repeated_segments(docs: DataFrame, unit: Unit, every: bool) -> DataFrame:
     """Segments whose anchor occurs more than once, written to the shared folder.
 
     ``first`` marks the earliest segment of each content, ``more`` that others
     follow, and ``contents`` is how many contents the anchor has. ``later``
     marks those at another place than the earliest; a repeated row of a
     document has its segments at the same places.
+
+    What a document repeats of itself is found where it is read, so a text of
+    one phrase over and over sends each segment once. Its repeats come as long
+    segments marked ``own``: all of them with ``every``, else all but the first.
     """
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
             row, start, windows, anchor, content, _ = segments(TextBlock(batch.column("text")), unit)
+            again, later = repeated(row, content)
+            own_row, own_start, own_windows = _joined(*(x[again if every else later] for x in (row, start, windows)))
+            row, start, windows, anchor, content = (x[~later] for x in (row, start, windows, anchor, content))
+            docs = batch.column("doc_id").take(pa.array(np.concatenate((row, own_row))))
+            # Own repeats meet no other segment; their place spreads them over the tasks.
+            spread = mix(mix(own_start.astype(np.uint64), 2) + docs[len(row):].fill_null(0).to_numpy().astype(np.uint64))
             yield pa.RecordBatch.from_arrays(
-                [pa.array(anchor.view(np.int64)), pa.array(content.view(np.int64)),
-                 batch.column("doc_id").take(pa.array(row)), pa.array(start), pa.array(windows)],
+                [pa.array(np.concatenate((anchor, spread)).view(np.int64)),
+                 pa.array(np.append(content.view(np.int64), np.zeros_like(own_row)),
+                          mask=np.arange(len(docs)) >= len(row)),
+                 docs, pa.array(np.concatenate((start, own_start))), pa.array(np.concatenate((windows, own_windows)))],
                 ["anchor", "content", "doc_id", "start", "windows"])
 
     found = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(cut, SEGMENT)
     ordered = Window.partitionBy("anchor").orderBy("content", "doc_id", "start")
     before, after = F.lag("content").over(ordered), F.lead("content").over(ordered)
     marked = (found.select("*", before.alias("before"), after.alias("after"))
-              .where("before is not null or after is not null"))
-    marked = marked.select("anchor", "content", "doc_id", "start", "windows",
-                           (~F.col("content").eqNullSafe(F.col("before"))).alias("first"),
-                           F.col("content").eqNullSafe(F.col("after")).alias("more"))
+              .where("before is not null or after is not null or content is null"))
+    own = F.col("content").isNull()
+    marked = marked.select("anchor", "content", "doc_id", "start", "windows", own.alias("own"),
+                           (~own & ~F.col("content").eqNullSafe(F.col("before"))).alias("first"),
+                           (~own & F.col("content").eqNullSafe(F.col("after"))).alias("more"))
     place = F.struct("doc_id", "start")
     earliest = F.last(F.when(F.col("first"), place), ignorenulls=True).over(
         ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow))

@@ -97,8 +97,8 @@ def earlier_matches(table: pa.Table) -> list[np.ndarray]:
 
 def remove_repeats(docs: DataFrame) -> DataFrame:
     """Per document: ``n`` words, ``n_removed``, ``n_spans`` (removed runs) and ``kept``, the words left as UTF-8."""
-    repeated = repeated_segments(docs, WORDS)
-    copies = repeated.where("later").select(
+    repeated = repeated_segments(docs, WORDS, every=False)
+    copies = repeated.where("own or later").select(
         "doc_id", "start", (F.col("start") + F.col("windows") + WORDS.width - 1).alias("end"))
     to_compare = with_texts(docs, repeated.where(F.col("first") & (F.col("contents") > 1)), WORDS)
     return remove_spans(docs, copies.unionByName(compare_groups(to_compare, earlier_matches)), WORDS)

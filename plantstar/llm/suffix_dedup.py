@@ -118,8 +118,8 @@ def _joined(doc: np.ndarray, start: np.ndarray, end: np.ndarray) -> list[np.ndar
 
 def remove_repeated_strings(docs: DataFrame) -> DataFrame:
     """Per document: ``n`` bytes, ``n_removed``, ``n_spans`` (maximal removed runs) and ``kept``, the bytes left."""
-    repeated = repeated_segments(docs, BYTES)
-    copies = repeated.where(~F.col("first") | F.col("more")).select(
+    repeated = repeated_segments(docs, BYTES, every=True)
+    copies = repeated.where("own or more or not first").select(
         "doc_id", "start", (F.col("start") + F.col("windows") + BYTES.width - 1).alias("end"))
     to_compare = with_texts(docs, repeated.where(F.col("first") & (F.col("contents") > 1)), BYTES)
     return remove_spans(docs, copies.unionByName(compare_groups(to_compare, repeated_strings)), BYTES)
