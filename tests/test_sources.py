@@ -52,3 +52,13 @@ def test_csv_columns_are_matched_by_header(spark, tmp_path):
         (17, 3, "validation"), (18, None, "validation"), (19, 4, "test")}
     with pytest.raises(ValueError, match="class_label"):
         read_csv(spark, f"{tmp_path}/train_tte.csv", schema)
+
+
+def test_profile_of_columns_with_odd_names(spark):
+    from plantstar.operators.profiling import profile_table
+
+    df = spark.createDataFrame([(1, None, "x"), (None, None, "y")], "`it's` int, `a\\b c` string, `dotted.name` string")
+    rows = profile_table("odd 'table'", df).orderBy("position").collect()
+    assert [(r["table_name"], r["column_name"], r["row_count"], r["null_count"]) for r in rows] == [
+        ("odd 'table'", "it's", 2, 1), ("odd 'table'", "a\\b c", 2, 2), ("odd 'table'", "dotted.name", 2, 0)]
+    assert [r["null_count"] for r in profile_table("none", df.limit(0)).collect()] == [0, 0, 0]
