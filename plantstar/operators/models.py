@@ -15,6 +15,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from plantstar.session import fresh_dir
+
 SEED = 17
 
 
@@ -59,9 +61,15 @@ def fit(train: DataFrame, numeric: list[str], categorical: list[str] | None = No
     # Boosting rounds rescan the training rows: keep them cached instead of recomputing their lineage.
     train = _all_null_safe(train, numeric).persist()
     try:
-        return _classifier(numeric, categorical, depth, rounds, kind).fit(train)
+        model = _classifier(numeric, categorical, depth, rounds, kind).fit(train)
     finally:
         train.unpersist()
+    if kind != "logistic":
+        return model
+    # A fitted logistic regression holds on to its session, which cannot be sent to tasks; the stored model does not.
+    folder = fresh_dir(train.sparkSession, "failure-model")
+    model.save(folder)
+    return PipelineModel.load(folder)
 
 
 def score(model: PipelineModel, rows: DataFrame, keep: list[str]) -> DataFrame:
