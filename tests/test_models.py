@@ -1,5 +1,6 @@
 import random
 
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from plantstar.operators import models, sketches
@@ -35,3 +36,13 @@ def test_heavy_hitters_and_distinct(spark):
     assert hh == {"A": 0.5, "B": 0.3}
     est = {r["s"]: r["approx_vehicles"] for r in sketches.distinct_by_group(df, "s", "u", "all").collect()}
     assert est == {"x": 22, "all": 22}
+
+
+def test_logistic_model_scores_in_a_session_that_observed_a_query(spark):
+    seen = Observation()
+    spark.range(3).observe(seen, F.count(F.lit(1)).alias("n")).collect()
+    assert seen.get == {"n": 3}
+    rows = spark.createDataFrame([(float(i), float(i > 5)) for i in range(12)], "x double, label double")
+    scored = models.fit_and_score(rows, rows, ["x"], keep=["x"], kind="logistic")
+    chance = {r["x"]: r["probability"] for r in scored.collect()}
+    assert len(chance) == 12 and chance[0.0] < 0.5 < chance[11.0]
