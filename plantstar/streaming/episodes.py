@@ -82,7 +82,7 @@ def publish_episodes(wh: Warehouse) -> None:
         wh.overwrite("pump_episodes", _episodes(wh).where(~F.col("is_open")).select(*EPISODE_COLUMNS))
 
 
-def episode_stream(spark: SparkSession, folder: str, wh: Warehouse, checkpoint: str, files_per_batch: int = 1,
+def episode_stream(spark: SparkSession, folder: str, wh: Warehouse, checkpoint: str, files_per_batch: int | None = None,
                    trigger: dict | None = None):
     """Track the pump files arriving in ``folder``.
 

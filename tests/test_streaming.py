@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from plantstar.operators.sequences import runs
 from plantstar.plans.warehouse import Warehouse
+from plantstar.sources.raw import RAW_SCHEMAS
 from plantstar.streaming import episodes
 from plantstar.streaming import loads as streams
 
@@ -82,3 +83,20 @@ def test_stream_compressor_hourly_matches_batch(spark, data_dir):
     got = sorted(tuple(r) for r in streams.stream_compressor_hourly_stats(spark, root).collect())
     want = sorted(tuple(r) for r in jobs.compressor_hourly_profile(spark, root).collect())
     assert [r[:3] for r in got] == [r[:3] for r in want]
+
+
+def _small_files(spark, tmp_path, table, key):
+    """Five files of made-up rows that hold the keys 0 to 19 twice each."""
+    rows = spark.range(40).repartition(5).select((F.col("id") % 20).alias(key))
+    rows.write.parquet(f"{tmp_path}/in/{table}.parquet")
+    wh = Warehouse(spark, f"{tmp_path}/wh")
+    wh.overwrite("dim_equipment", spark.createDataFrame([], RAW_SCHEMAS["asset_registry"]))
+    return f"{tmp_path}/in", wh, f"{tmp_path}/ck"
+
+
+def _batches(query):
+    return sum(p["numInputRows"] > 0 for p in query.recentProgress)
+
+
+def test_hourly_statistics_take_small_files_together(spark, tmp_path):
+    assert _batches(streams.hourly_stats_stream(spark, *_small_files(spark, tmp_path, "compressor_readings", "row_no"))) == 1
