@@ -100,3 +100,9 @@ def _batches(query):
 
 def test_hourly_statistics_take_small_files_together(spark, tmp_path):
     assert _batches(streams.hourly_stats_stream(spark, *_small_files(spark, tmp_path, "compressor_readings", "row_no"))) == 1
+
+
+def test_deduplication_takes_small_files_together(spark, tmp_path):
+    folder, wh, ck = _small_files(spark, tmp_path, "compressor_readings", "row_no")
+    assert _batches(streams.dedupe_stream(spark, folder, wh, ck)) == 1
+    assert sorted(r["row_no"] for r in wh.read("compressor_deduplicated").collect()) == list(range(20))
