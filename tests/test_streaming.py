@@ -106,3 +106,8 @@ def test_deduplication_takes_small_files_together(spark, tmp_path):
     folder, wh, ck = _small_files(spark, tmp_path, "compressor_readings", "row_no")
     assert _batches(streams.dedupe_stream(spark, folder, wh, ck)) == 1
     assert sorted(r["row_no"] for r in wh.read("compressor_deduplicated").collect()) == list(range(20))
+
+
+def test_compressor_load_takes_small_files_together(spark, tmp_path):
+    folder, wh, ck = _small_files(spark, tmp_path, "compressor_readings", "row_no")
+    assert _batches(streams.compressor_load_stream(spark, folder, wh, ck)) == 1
