@@ -111,3 +111,10 @@ def test_deduplication_takes_small_files_together(spark, tmp_path):
 def test_compressor_load_takes_small_files_together(spark, tmp_path):
     folder, wh, ck = _small_files(spark, tmp_path, "compressor_readings", "row_no")
     assert _batches(streams.compressor_load_stream(spark, folder, wh, ck)) == 1
+
+
+def test_fleet_load_takes_small_files_together(spark, tmp_path):
+    folder, wh, ck = _small_files(spark, tmp_path, "fleet_readouts", "vehicle_id")
+    labels, tte = (spark.createDataFrame([], RAW_SCHEMAS[t]) for t in ("fleet_labels", "fleet_tte"))
+    assert _batches(streams.fleet_load_stream(spark, folder, labels, tte, wh, ck)) == 1
+    assert wh.read("fact_scania").count() == 40
