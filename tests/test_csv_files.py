@@ -75,6 +75,20 @@ def test_profile_of_undeclared_files(spark, tmp_path):
     assert len(found) == 12
 
 
+def test_a_file_in_parts_is_one_file(spark, data_dir, published):
+    root, ending = f"{data_dir}/sf0.001", PUBLISHED["compressor_readings"][0]
+    whole = {tuple(r) for r in profile_csv(spark, str(published)).collect()}
+    header, *lines = (published / ending).read_text().splitlines(keepends=True)
+    (published / ending).rename(published / "whole.txt")
+    (published / ending).mkdir()
+    for k, at in enumerate(range(0, len(lines), 100)):
+        (published / ending / f"part-{k:05d}.csv").write_text("".join([header, *lines[at:at + 100]]))
+    assert {tuple(r) for r in profile_csv(spark, str(published)).collect()} == whole
+    rows, expected = (df.select("position", "row_no", "tp2") for df in (
+        land(spark, str(published), "compressor_readings"), read_positioned(spark, root, "compressor_readings")))
+    assert sorted(map(str, rows.collect())) == sorted(map(str, expected.collect()))
+
+
 def test_only_plain_decimals_are_numbers(spark):
     texts = ["5d", "Infinity", "1,5", " 2.5 ", "-.5", "", None, "1e3", "NaN"]
     rows = spark.createDataFrame([(t,) for t in texts], "t string").select(plain_decimal(F.col("t")).alias("n")).collect()
