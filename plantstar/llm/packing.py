@@ -29,28 +29,65 @@ from plantstar.session import fresh_dir
 
 CAPACITY = 2048
 SEPARATOR = 0
-#: Words whose ids a worker remembers; then it starts anew.
-REMEMBERED = 500_000
+#: Parts of words whose ids a worker remembers; then it starts anew.
+REMEMBERED = 1_000_000
 #: Groups that share the ranking of one length.
 RANK_GROUPS = 256
 
 #: Composed Latin letters, digits and ASCII punctuation but for the apostrophe, which the tokenizer treats apart.
 LETTERS = "A-Za-zÀ-ÖØ-öø-įı-ɏ"
 PLAIN = re.compile(rf"[{LETTERS}0-9!-&(-/:-@\[-`{{-~]+")
-PARTS = re.compile(rf"[{LETTERS}]+|[0-9]|[^{LETTERS}0-9]+")
+ODD, LETTER, DIGIT, MARK = range(4)
 
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 PIECE_TYPES = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64()]
 
 
+def _kinds() -> np.ndarray:
+    """The kind of each code point below 0x250. Some letters of the class have a small form outside it: they are odd."""
+    letters = [chr(n) for n in range(0x250)]
+    return np.array([ODD if not PLAIN.fullmatch(c) or not PLAIN.fullmatch(c.lower()) else
+                     LETTER if c.isalpha() else DIGIT if c.isdigit() else MARK for c in letters], np.uint8)
+
+
+KINDS = _kinds()
+
+
+def word_parts(block: TextBlock) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start and end of every part of every word, and whether its word is plain.
+
+    A part is a run of letters, one digit or a run of punctuation; a word that is not plain is one part.
+    """
+    data, (start, end, _) = block.data, block.words
+    if not len(start):
+        return start, end, np.zeros(0, bool)
+    kind = np.where(data < 128, KINDS[data & 127], np.uint8(ODD))
+    lead = np.flatnonzero((data >= 0xC2) & (data <= 0xC9))
+    point = (data[lead].astype(np.int64) & 31) << 6 | data[lead + 1] & 63
+    kind[lead] = kind[lead + 1] = np.where(point < len(KINDS), KINDS[np.minimum(point, len(KINDS) - 1)], ODD)
+    odd = (kind == ODD) & ~block.spaces
+    odd[:-1] |= (data[:-1] == ord("<")) & (data[1:] == ord("|"))  # May begin a special token.
+    word = np.searchsorted(start, np.flatnonzero(odd), "right") - 1
+    plain = np.ones(len(start), bool)
+    plain[word] = False
+    begins = np.zeros(len(data), bool)
+    begins[1:] = (kind[1:] != kind[:-1]) | (kind[1:] == DIGIT)
+    begins &= np.repeat(np.append(False, np.stack((plain, np.zeros_like(plain)), 1)),
+                        np.diff(np.concatenate(([0], np.stack((start, end), 1).ravel(), [len(data)]))))
+    begins[start] = True
+    first = np.flatnonzero(begins)
+    word = np.searchsorted(start, first, "right") - 1
+    return first, np.minimum(np.append(first[1:], len(data)), end[word]), plain[word]
+
+
 class WordEncoder:
-    """Token ids of words, remembered between texts.
+    """Token ids of words, whose parts are remembered between texts by their hashes.
 
     The tokenizer splits at white space, between letters and punctuation and
     around each digit, so a text's ids are those of its words in order, and
     "word," has the ids of "word" and of ",". In words of plain Latin letters,
     digits and punctuation its normalisation only lowers letters, so their
-    parts go straight to its merge table.
+    parts go straight to its merge table. All other words go through all of it.
     """
 
     def __init__(self, spec: str):
@@ -61,36 +98,43 @@ class WordEncoder:
         self._forget()
 
     def _forget(self) -> None:
-        self.number: dict[bytes, int] = {}
-        self.parts: dict[str, list[int]] = {}
+        self.known, self.number = np.zeros(0, np.uint64), np.zeros(0, np.int64)
         self.ids, self.ends = np.zeros(0, np.uint32), np.zeros(1, np.int64)
 
-    def encode(self, words: list[bytes], which: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Ids of the words numbered ``which``, one after the other, and where each word's ids end."""
-        if len(self.number) > REMEMBERED:
+    def encode(self, block: TextBlock) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all words, one after the other, and where each row's ids begin, their number last."""
+        start, end, plain = word_parts(block)
+        hashes, first, which = np.unique(block.run_hashes(start, end), return_index=True, return_inverse=True)
+        if len(self.known) > REMEMBERED:
             self._forget()
-        new = [self._encode_word(word.decode()) for word in words if word not in self.number]
-        for word in words:
-            self.number.setdefault(word, len(self.number))
-        self.ids = np.concatenate((self.ids, np.array([k for ids in new for k in ids], np.uint32)))
-        self.ends = np.concatenate((self.ends, self.ends[-1] + np.cumsum([len(ids) for ids in new], dtype=np.int64)))
-        number = np.fromiter(map(self.number.__getitem__, words), np.int64, len(words))[which]
+        at = np.searchsorted(self.known, hashes)
+        new = np.append(self.known, np.uint64(0))[at] != hashes
+        new |= at == len(self.known)
+        self._learn(block.data.tobytes(), *(x[first[new]].tolist() for x in (start, end, plain)))
+        self.number = np.insert(self.number, at[new], len(self.known) + np.arange(new.sum()))
+        self.known = np.insert(self.known, at[new], hashes[new])
+        number = self.number[np.searchsorted(self.known, hashes)][which]
         sizes = self.ends[number + 1] - self.ends[number]
         ends = np.cumsum(sizes)
-        return self.ids[np.repeat(self.ends[number + 1] - ends, sizes) + np.arange(sizes.sum())], ends
+        ids = self.ids[np.repeat(self.ends[number + 1] - ends, sizes) + np.arange(sizes.sum())]
+        return ids, np.append(0, ends)[np.searchsorted(start, block.offsets)]
+
+    def _learn(self, data: bytes, start: list[int], end: list[int], plain: list[bool]) -> None:
+        ids, ends = [], []
+        for a, b, simple in zip(start, end, plain, strict=True):
+            part = data[a:b].decode()
+            if simple:
+                part = part.lower()
+                stored = part if part.isascii() else part.encode().decode("latin1").translate(BYTE_LETTERS)
+                ids += [token.id for token in self.merge(stored)]
+            else:
+                ids += self.tokenizer.encode(part, add_special_tokens=False).ids
+            ends.append(len(ids))
+        self.ids = np.append(self.ids, np.array(ids, np.uint32))
+        self.ends = np.append(self.ends, self.ends[-1] + np.array(ends, np.int64))
 
     def _encode_word(self, word: str) -> list[int]:
-        small = word.lower()
-        # Some letters of the class have a small form outside it.
-        if not PLAIN.fullmatch(word) or not PLAIN.fullmatch(small) or "<|" in word:
-            return self.tokenizer.encode(word, add_special_tokens=False).ids
-        ids = []
-        for part in PARTS.findall(small):
-            if part not in self.parts:
-                stored = part if part.isascii() else part.encode().decode("latin1").translate(BYTE_LETTERS)
-                self.parts[part] = [token.id for token in self.merge(stored)]
-            ids += self.parts[part]
-        return ids
+        return self.encode(TextBlock(pa.array([word])))[0].tolist()
 
 
 def _byte_letters() -> dict[int, str]:
@@ -120,12 +164,8 @@ def tokenised_pieces(docs: DataFrame, tokenizer_json: str, capacity: int = CAPAC
         encoder = _encoder(shared.value)
         for batch in text_slices(batches):
             block = TextBlock(batch.column("text"))
-            start, end, _ = block.words
-            _, first, which = np.unique(block.word_hashes, return_index=True, return_inverse=True)
-            data = block.data.tobytes()
-            ids, ends = encoder.encode([data[a:b] for a, b in zip(start[first].tolist(), end[first].tolist(),
-                                                                  strict=True)], which)
-            bounds = np.concatenate(([0], ends))[block.word_offsets].tolist()
+            ids, bounds = encoder.encode(block)
+            bounds = bounds.tolist()
             rows = []
             for k, doc in enumerate(batch.column("doc_id").to_pylist()):
                 text = np.append(ids[bounds[k]:bounds[k + 1]], np.uint32(SEPARATOR)).astype("<u4")
