@@ -15,29 +15,34 @@ from plantstar.llm.near_dedup import keep_one_of_each
 from plantstar.llm.packing import pack_documents
 from plantstar.llm.quality_rules import keep_good
 from plantstar.llm.secrets import redact
-from plantstar.session import fresh_dir
+from plantstar.session import fresh_dir, in_small_batches
 
 
+@in_small_batches
 def drop_poor_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Without the documents that fail a quality rule."""
     return keep_good(docs)
 
 
+@in_small_batches
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each group of near duplicates, that of the smallest ``doc_id``."""
     return keep_one_of_each(docs)
 
 
+@in_small_batches
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Without the documents that hold an item of ``<folder>/benchmark.parquet``."""
     return without_benchmark(docs, spark.read.parquet(f"{folder}/benchmark.parquet"))
 
 
+@in_small_batches
 def remove_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """All documents, with a mark in place of every secret."""
     return redact(docs)
 
 
+@in_small_batches
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The place of every piece of every document among the training sequences."""
     return pack_documents(docs)
