@@ -4,9 +4,9 @@ A byte is removed if a string of ``BYTES`` bytes that covers it also starts
 anywhere else in the corpus. Strings never run across documents, and all
 occurrences go, the first included.
 
-Sorted suffixes bring equal strings together. Two suffixes are compared by
-their longest common extension, which binary search finds with prefix hashes in
-few steps; a merge sort runs over all groups of suffixes at once. Neighbours
+Sorted suffixes bring equal strings together. They are sorted by a few bytes at
+a time, over all groups of suffixes at once; what tied suffixes have in common
+is skipped, and binary search finds its length with prefix hashes. Neighbours
 that agree by hash are compared byte by byte before anything is removed. Only
 suffixes that can match are sorted together (see ``passages``).
 
@@ -24,6 +24,8 @@ from plantstar.llm.blocks import TextBlock, prefix_hashes, span_hashes
 from plantstar.llm.passages import Unit, compare_groups, remove_spans, repeated_segments, segments, with_texts
 
 BYTES = Unit(words=False, width=200, gram=32)
+#: Bytes by which suffixes are sorted at a time.
+KEY = 8
 
 
 class Suffixes:
@@ -46,35 +48,32 @@ class Suffixes:
             low[open_[same]], high[open_[~same]] = middle[same], middle[~same] - 1
         return low
 
-    def compare(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-        """Negative, zero or positive as a sorts before, with or after b."""
-        common = self.common(a, b)
-        ends = common == self.width
-        step = np.where(ends, 0, common)
-        return np.where(ends, 0, self.data[a + step].astype(np.int64) - self.data[b + step])
-
     def sort(self, suffix: np.ndarray, bucket: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The suffixes by bucket, then by text, and their buckets: a merge sort over all buckets at once."""
+        """The suffixes by bucket, then by text, and their buckets.
+
+        Each round sorts the undecided suffixes of all buckets by eight bytes.
+        Those that still tie continue behind what all of them have in common.
+        """
         order = np.argsort(bucket, kind="stable")
         suffix, bucket = suffix[order], bucket[order]
-        starts = np.flatnonzero(np.append(True, bucket[1:] != bucket[:-1])) if len(bucket) else bucket
-        sizes = np.diff(np.append(starts, len(bucket)))
-        first, size = np.repeat(starts, sizes), np.repeat(sizes, sizes)
-        place, run = np.arange(len(suffix)) - first, 1
-        while run < sizes.max(initial=0):
-            own = place // run
-            other = first + (own ^ 1) * run
-            low, high = other.copy(), np.minimum(other + run, first + size)
-            while (open_ := np.flatnonzero(low < high)).size:
-                middle = (low[open_] + high[open_]) // 2
-                sign = self.compare(suffix[middle], suffix[open_])
-                # Of equal suffixes, those of the left run stay in front.
-                ahead = (sign < 0) | ((sign == 0) & (own[open_] % 2 == 1))
-                low[open_[ahead]], high[open_[~ahead]] = middle[ahead] + 1, middle[~ahead]
-            passed = np.where(other < first + size, low - other, 0)
-            merged = np.empty_like(suffix)
-            merged[first + own // 2 * 2 * run + place - own * run + passed] = suffix
-            suffix, run = merged, 2 * run
+        eight = np.lib.stride_tricks.sliding_window_view(self.data, KEY)
+        place, tie, depth = np.arange(len(suffix)), bucket, np.zeros_like(suffix)
+        while place.size:
+            own = suffix[place]
+            key = eight[own + depth].view(">u8").ravel().astype(np.uint64)
+            order = np.lexsort((key, tie))
+            own, key = own[order], key[order]
+            suffix[place] = own
+            begins = np.append(True, (tie[1:] != tie[:-1]) | (key[1:] != key[:-1]))
+            tied = ~begins | ~np.append(begins[1:], True)
+            place, own, first = place[tied], own[tied], np.flatnonzero(begins[tied])
+            if not len(first):
+                break
+            sizes = np.diff(np.append(first, len(own)))
+            common = np.minimum.reduceat(self.common(np.repeat(own[first], sizes), own), first)
+            tie, common = np.repeat(first, sizes), np.repeat(common, sizes)
+            differ = common < self.width
+            place, tie, depth = place[differ], tie[differ], np.minimum(common[differ], self.width - KEY)
         return suffix, bucket
 
     def equal(self, a: np.ndarray, b: np.ndarray, step: int = 1 << 15) -> np.ndarray:
