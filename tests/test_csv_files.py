@@ -75,6 +75,16 @@ def test_profile_of_undeclared_files(spark, tmp_path):
     assert len(found) == 12
 
 
+def test_a_profile_sorts_no_cells(spark, tmp_path):
+    (tmp_path / "log.csv").mkdir()
+    (tmp_path / "log.csv" / "part-0.csv").write_text("a,b,c\n")
+    (tmp_path / "log.csv" / "part-1.csv").write_text('a,b,c\n\n"x, ""y""",NA,3\nz,1,2\n')
+    profile = profile_csv(spark, str(tmp_path))
+    assert "SortAggregate" not in profile._jdf.queryExecution().executedPlan().toString()
+    read = spark.read.option("header", True).csv(f"{tmp_path}/log.csv/part-1.csv").first()
+    assert [r["first_value"] for r in profile.orderBy("position").collect()] == [read["a"], None, "3"]
+
+
 def test_a_file_in_parts_is_one_file(spark, data_dir, published):
     root, ending = f"{data_dir}/sf0.001", PUBLISHED["compressor_readings"][0]
     whole = {tuple(r) for r in profile_csv(spark, str(published)).collect()}
