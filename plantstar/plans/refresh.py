@@ -6,7 +6,9 @@ and with them synthetic times, go on from the rows before it, also when it is
 taken in again. Its fact rows and reports lie in folders of their own, which a
 repetition replaces.
 
-The unified table is partitioned by source and day. Only days with new readings
+The unified table is partitioned by source and period: a day of compressor
+readings, a month of pump readings (one a minute), a year of machine readings (one
+an hour), so that no period holds only a few rows. Only periods with new readings
 and, for compressors, days that a new report touches are written again, each from
 the facts and all reports known by then. Everything that is replaced can be
 derived again, so after a stop the delivery is simply taken in once more.
@@ -14,7 +16,7 @@ derived again, so after a stop the delivery is simply taken in once more.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plantstar.config import SYNTHETIC_START
@@ -28,12 +30,15 @@ from plantstar.sources.raw import RAW_SCHEMAS
 
 DELIVERIES = "deliveries"
 REPORTS = "incident_reports"
-UNIFIED_BY_DAY = "sensor_readings_by_day"
+UNIFIED_BY_PERIOD = "sensor_readings_by_period"
+#: What an hour key (YYYYMMDDHH) is divided by for its year, month or day.
+PERIODS = {"AI4I": 1_000_000, "Pump": 10_000, "MetroPT3": 100}
 
 
-def _day() -> Column:
-    """The day of an hour key, as YYYYMMDD."""
-    return F.floor(F.col("time_key") / 100).cast("int").alias("day")
+def _by_period(rows: DataFrame, source: str, *by: str) -> DataFrame:
+    """``rows`` with their ``period``; the hint gives each one as many tasks and files as its size needs."""
+    period = F.floor(F.col("time_key") / PERIODS[source]).cast("int")
+    return rows.withColumn("period", period).hint("rebalance", *by, "period")
 
 
 class _Shifted(RawSources):
@@ -76,30 +81,29 @@ def take_delivery(wh: Warehouse, raw: RawSources, delivery: str, incidents: Data
     keys = ensure_dimensions(wh, shifted, UNIFIED_SOURCES)
     extend_calendar(wh, [loads.synthetic_range(SYNTHETIC_START, unit, sum(place[s])) for s, unit in (("AI4I", "HOUR"), ("Pump", "MINUTE"))])
     for source in UNIFIED_SOURCES:
-        _write_own(wh, FACT_TABLES[source], source_fact(shifted, keys, source).withColumn("day", _day()), delivery, "day")
+        _write_own(wh, FACT_TABLES[source], _by_period(source_fact(shifted, keys, source), source), delivery, "period")
     _write_own(wh, QUARANTINE_TABLE, loads.compressor_rejects(raw.read(READINGS["MetroPT3"])), delivery)
     if incidents is not None:
         _write_own(wh, REPORTS, incidents.select(RAW_SCHEMAS["unit_incidents"].names), delivery)
     for source in UNIFIED_SOURCES:
-        _rewrite_days(wh, source, delivery, incidents)
+        _rewrite_periods(wh, source, delivery, incidents)
     return unified_readings(wh)
 
 
-def _rewrite_days(wh: Warehouse, source: str, delivery: str, incidents: DataFrame | None) -> None:
-    """Write the days of one source that a delivery changes."""
+def _rewrite_periods(wh: Warehouse, source: str, delivery: str, incidents: DataFrame | None) -> None:
+    """Write the periods of one source that a delivery changes."""
     fact = wh.read(FACT_TABLES[source])
-    days = fact.where(F.col("delivery") == delivery).select("day").distinct()
+    periods = fact.where(F.col("delivery") == delivery).select("period").distinct()
     if source == "MetroPT3" and incidents is not None:
-        days = days.union(days_touched(incident_intervals(incidents))).distinct()
+        periods = periods.union(days_touched(incident_intervals(incidents))).distinct()
     # At most one value for each day of the calendar; as literals they select the partitions that are read.
-    rows = fact.where(F.col("day").isin([r["day"] for r in days.collect()]))
+    rows = fact.where(F.col("period").isin([r["period"] for r in periods.collect()]))
     if source == "MetroPT3" and wh.exists(REPORTS):
         rows = label_incidents(rows.withColumn("unit_key", trimmed_upper("unit_id")), incident_intervals(wh.read(REPORTS)))
-    # The hint gives each day as many tasks and files as its size needs.
-    unified = unified_rows(source, rows).withColumn("day", _day()).hint("rebalance", "source_system", "day")
-    wh.overwrite_partitions(UNIFIED_BY_DAY, unified, "source_system", "day")
+    unified = _by_period(unified_rows(source, rows), source, "source_system")
+    wh.overwrite_partitions(UNIFIED_BY_PERIOD, unified, "source_system", "period")
 
 
 def unified_readings(wh: Warehouse) -> DataFrame:
     """The unified table."""
-    return wh.read(UNIFIED_BY_DAY).select(*UNIFIED_COLUMNS)
+    return wh.read(UNIFIED_BY_PERIOD).select(*UNIFIED_COLUMNS)

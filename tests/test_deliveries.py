@@ -56,6 +56,20 @@ def test_two_deliveries_equal_one(spark, data_dir):
     assert ids.distinct().count() == ids.count()
 
 
+def test_hourly_machine_readings_share_files(spark):
+    """A hundred made-up machine readings cover five days of one year."""
+    folder = fresh_dir(spark, "hourly")
+    spark.createDataFrame([], RAW_SCHEMAS["asset_registry"]).write.parquet(f"{folder}/asset_registry.parquet")
+    for table in READINGS:
+        values = [F.lit("2020-02-02 00:00:00" if f.name == "reading_ts" else 1).cast(f.dataType).alias(f.name) for f in RAW_SCHEMAS[table]]
+        spark.range(0, 100, numPartitions=1).select(*values).write.parquet(f"{folder}/{table}.parquet")
+    wh = Warehouse.fresh(spark)
+    unified = take_delivery(wh, RawSources(spark, folder), "first").where("source_system = 'AI4I'")
+    assert unified.count() == 100
+    assert len(wh.read(FACT_TABLES["AI4I"]).inputFiles()) == 1
+    assert sum("source_system=AI4I" in f for f in unified.inputFiles()) == 1
+
+
 def test_a_correction_replaces_migrated_readings(spark, data_dir):
     """Both deliveries have equally many rows."""
     root = f"{data_dir}/sf0.001"
