@@ -3,15 +3,17 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from plantstar.config import CALENDAR_END, CALENDAR_START
 from plantstar.functions.columns import ntz_literal
-from plantstar.operators.sequences import BLOCK, fill_forward, prefix_sum, with_blocks
+from plantstar.operators.sequences import BLOCK, fill_forward, with_blocks
 from plantstar.session import cut_lineage
 
 MICROS_PER_HOUR = 3_600_000_000
@@ -71,15 +73,96 @@ def _hour_of(moment) -> int:
     return int((moment - CALENDAR_START).total_seconds() // 3600)
 
 
-def split_drift(rows: DataFrame, columns: list[str], base: str, others: list[str], ordered: bool) -> DataFrame:
+#: About as many rows of a column are compared in one group.
+RANGE_ROWS = 1 << 20
+_PIECE = ["i", "part", "split", "below", "present", "missing", "numbers", "times"]
+_COUNTS = ["train_values", "split_values", "train_missing", "split_missing"]
+
+
+def split_drift(rows: DataFrame, columns: list[str], base: str, others: list[str], ordered: bool,
+                key: list[str] | None = None) -> DataFrame:
     """How far the values of each column in the splits ``others`` differ from those in the split ``base``.
 
-    For ``ordered`` values the greatest distance between the two cumulative
-    distributions, else half the sum of the differences in share. NULLs are
-    counted as missing. Only distinct values with their counts are sorted, and
-    the sums are whole numbers, so equal distributions give exactly 0.
+    For ``ordered`` values, which are numbers, the greatest distance between
+    the two cumulative distributions, else half the sum of the differences in
+    share. Equal distributions give exactly 0. NULLs are counted as missing,
+    and so are NaNs among numbers. Rows that agree in ``key`` count once.
+    """
+    single = (rows.dropDuplicates(key) if key else rows).select("split", *columns)
+    if ordered:
+        return _number_drift(single, columns, base, others, _even_cuts(rows, columns))
+    return _word_drift(single, columns, base, others)
+
+
+def _even_cuts(rows: DataFrame, columns: list[str]) -> list[list[float]]:
+    """For each column, numbers that cut it into ranges of about ``RANGE_ROWS`` rows."""
+    parts = -(-rows.count() // RANGE_ROWS)
+    if parts < 2:
+        return [[] for _ in columns]
+    shares = [k / parts for k in range(1, parts)]
+    found = rows.agg(*[F.percentile_approx(c, shares, 10 * parts).alias(c) for c in columns]).first()
+    return [sorted({float(c) for c in cuts or [] if c == c}) for cuts in found]
+
+
+def _number_drift(rows: DataFrame, columns: list[str], base: str, others: list[str], cuts: list[list[float]]) -> DataFrame:
+    """Greatest distance between cumulative distributions, found range by range.
+
+    Each batch of rows is sorted column by column and cut at ``cuts``. A piece
+    holds its distinct numbers with their counts, and says how many numbers of
+    its batch lie below it and how many there are in all, so every range is
+    compared without the others.
     """
-    values = rows.select("split", *columns).unpivot("split", columns, "column_name", "value")
+    def cut_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            pieces = []
+            for split in (base, *others):
+                for i, column in enumerate(batch.filter(pc.equal(batch["split"], split)).columns[1:]):
+                    values = column.to_numpy(zero_copy_only=False).astype(float)
+                    numbers, times = np.unique(values[~np.isnan(values)], return_counts=True)
+                    upto = np.concatenate([[0], np.cumsum(times)])
+                    ends = [0, *np.searchsorted(numbers, cuts[i], side="right"), len(numbers)]
+                    pieces += [(i, part, split, upto[start], upto[-1], len(values) - upto[-1],
+                                numbers[start:end].tobytes(), times[start:end].tobytes())
+                               for part, (start, end) in enumerate(pairwise(ends))]
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in zip(*pieces, strict=True)], names=_PIECE)
+
+    def compare(pieces: pa.Table) -> pa.Table:
+        numbers, times = (np.frombuffer(b"".join(pieces[name].to_pylist()), kind)
+                          for name, kind in (("numbers", np.float64), ("times", np.int64)))
+        order = np.argsort(numbers)
+        numbers, times = numbers[order], times[order]
+        splits = np.array(pieces["split"].to_pylist())
+        origin = np.repeat(np.arange(len(splits)), pc.binary_length(pieces["numbers"]).to_numpy() // numbers.itemsize)[order]
+        # Equal numbers are one step of the distribution.
+        last = np.append(numbers[1:] != numbers[:-1], True)[:len(numbers)]
+
+        def side(split: str) -> tuple[int, int, np.ndarray]:
+            own = splits == split
+            below, present, missing = (int(pieces[n].to_numpy()[own].sum()) for n in ("below", "present", "missing"))
+            return present, missing, below + np.cumsum(np.where(own[origin], times, 0))[last]
+
+        train_values, train_missing, train_upto = side(base)
+        counts, far = [], []
+        for other in others:
+            values, missing, upto = side(other)
+            counts.append((train_values, values, train_missing, missing))
+            far.append(np.abs(train_upto / train_values - upto / values).max()
+                       if train_values and values and len(numbers) else None)
+        return pa.table({"i": [pieces["i"][0].as_py()] * len(others), "split": others,
+                         **dict(zip(_COUNTS, zip(*counts, strict=True), strict=True)), "drift": pa.array(far, pa.float64())})
+
+    ranges = rows.mapInArrow(
+        cut_batches, "i long, part long, split string, below long, present long, missing long, numbers binary, times binary"
+    ).groupBy("i", "part").applyInArrow(compare, f"i long, split string, {', '.join(f'{c} long' for c in _COUNTS)}, drift double")
+    # Every range of a column reports the same counts.
+    names = F.array(*[F.lit(c) for c in columns])
+    return ranges.groupBy("i", "split").agg(*[F.max(m).alias(m) for m in (*_COUNTS, "drift")]).select(
+        "split", F.get(names, F.col("i").cast("int")).alias("column_name"), *_COUNTS, "drift")
+
+
+def _word_drift(rows: DataFrame, columns: list[str], base: str, others: list[str]) -> DataFrame:
+    """Half the sum of the differences in share; the sums are whole numbers."""
+    values = rows.unpivot("split", columns, "column_name", "value")
     counts = cut_lineage(values.groupBy("column_name", "value").agg(
         *[F.count_if(F.col("split") == s).alias(s) for s in (base, *others)]))
     sides = F.inline(F.array(*[F.struct(F.lit(s).alias("split"), F.col(base).alias("_a"), F.col(s).alias("_b"))
@@ -95,18 +178,12 @@ def split_drift(rows: DataFrame, columns: list[str], base: str, others: list[str
         return F.col(name).cast("decimal(19,0)")
 
     gap = (whole("_a") * whole("split_values") - whole("_b") * whole("train_values")).cast("decimal(38,0)")
-    # One row per column and split.
-    gaps = pairs.where(known).join(F.broadcast(totals), ["split", "column_name"]).select(
-        "split", "column_name", "value", gap.alias("_gap"))
     key = ["split", "column_name"]
-    if ordered:
-        summed = prefix_sum(gaps, key, "value", "_gap", "_sum").groupBy(*key).agg(F.max(F.abs("_sum")).alias("_far"))
-    else:
-        summed = gaps.groupBy(*key).agg((F.sum(F.abs("_gap")) / 2).alias("_far"))
+    # One row per column and split.
+    summed = pairs.where(known).join(F.broadcast(totals), key).groupBy(*key).agg((F.sum(F.abs(gap)) / 2).alias("_far"))
     most = F.col("train_values").cast("double") * F.col("split_values")
     return totals.join(summed, key, "left").select(
-        *key, "train_values", "split_values", "train_missing", "split_missing",
-        F.try_divide(F.col("_far").cast("double"), most).alias("drift"))
+        *key, *_COUNTS, F.try_divide(F.col("_far").cast("double"), most).alias("drift"))
 
 
 _SUMS = ["n", "a", "b", "aa", "bb", "ab"]

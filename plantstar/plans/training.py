@@ -61,9 +61,9 @@ def compressor_forecast_table(spark: SparkSession, root: str) -> DataFrame:
 
 def fleet_split_drift(spark: SparkSession, root: str) -> DataFrame:
     """How far validation and test trucks differ from training trucks, per sensor and specification."""
-    readouts = _clean_readouts(spark, root).dropDuplicates(["vehicle_id", "split", "time_step"])
     others = ["validation", "test"]
-    drift = features.split_drift(readouts, SENSORS, "train", others, ordered=True).unionByName(
+    readout = ["vehicle_id", "split", "time_step"]
+    drift = features.split_drift(_clean_readouts(spark, root), SENSORS, "train", others, ordered=True, key=readout).unionByName(
         features.split_drift(_clean_specs(spark, root), SPECS, "train", others, ordered=False))
     every = spark.range(1).select(F.explode(F.array(*map(F.lit, others))).alias("split")).select(
         "split", F.explode(F.array(*map(F.lit, [*SENSORS, *SPECS]))).alias("column_name"))

@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from plantstar.operators import features
 from plantstar.operators.features import filled_readouts, forecast_rows, pair_correlations, split_drift
 
 
@@ -65,3 +66,28 @@ def test_drift_of_equal_and_different_values(spark, ordered, far):
         "moved", F.when(F.col("split") == "test", F.when(F.col("moved") < 3, 3).otherwise(9)).otherwise(F.col("moved")))
     got = {r["column_name"]: r["drift"] for r in split_drift(df, ["same", "moved", "gone"], "train", ["test"], ordered).collect()}
     assert got == {"same": 0.0, "moved": far, "gone": None}
+
+
+def test_drift_of_numbers_compared_range_by_range(spark, monkeypatch):
+    monkeypatch.setattr(features, "RANGE_ROWS", 40)
+    # There can be as many distinct numbers as cells, so no copy of them is stored.
+    monkeypatch.setattr(features, "cut_lineage", None)
+    rnd = random.Random(5)
+    rows = []
+    for i in range(600):
+        split = ("train", "train", "test", "validation", "other")[i % 5]
+        shift = split == "test"
+        rows.append((i, split, rnd.gauss(shift, 1), rnd.choice([0.0, 0.0, 0.0, -0.0, 1.0 + shift, float("inf")]),
+                     rnd.choice([None, float("nan"), rnd.random()]), None if shift else 1.0))
+    # Every third row is stored twice.
+    df = spark.createDataFrame(rows + rows[::3], "id int, split string, a double, b double, c double, d double").repartition(5)
+    got = {(r["split"], r["column_name"]): r for r in split_drift(
+        df, list("abcd"), "train", ["validation", "test"], ordered=True, key=["id"]).collect()}
+    assert len(got) == 8
+    for (split, column), r in got.items():
+        base, other = (np.array([x["abcd".index(column) + 2] for x in rows if x[1] == s], float) for s in ("train", split))
+        x, y = base[~np.isnan(base)], other[~np.isnan(other)]
+        assert (r["train_values"], r["split_values"]) == (len(x), len(y))
+        assert (r["train_missing"], r["split_missing"]) == (len(base) - len(x), len(other) - len(y))
+        far = max(abs((x <= v).mean() - (y <= v).mean()) for v in [*x, *y]) if len(y) else None
+        assert r["drift"] == (far if far is None else pytest.approx(far, abs=1e-12))
